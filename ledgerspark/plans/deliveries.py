@@ -430,3 +430,10 @@ SELECT delivery_uuid, COUNT(*) AS copies, COUNT(DISTINCT last_delivery_status) A
        COUNT(DISTINCT ({_COLS_SQL})) = 1 AS identical
 FROM delivery_dwh GROUP BY delivery_uuid HAVING COUNT(*) > 1
 """
+
+
+def delivery_duration_model(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted minutes of held-out delivered deliveries."""
+    from ledgerspark.operators.models import delivery_duration_model as model
+
+    return model(current_deliveries(spark, root))

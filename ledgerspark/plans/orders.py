@@ -428,3 +428,17 @@ GROUP BY 1, 2, 3
 def order_detail_customer_mismatch(spark: SparkSession, root: str) -> DataFrame:
     """Item rows whose customer differs from their order's customer."""
     return ops.order_detail_customer_mismatch(_purchases(spark, root), _details(spark, root))
+
+
+def return_propensity_model(spark: SparkSession, root: str) -> DataFrame:
+    """Return probability of held-out sold/returned item rows."""
+    from ledgerspark.operators.models import return_propensity_model as model
+
+    return model(_purchases(spark, root), _details(spark, root))
+
+
+def customer_kmeans_segments(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Converged k-means segments of customers by revenue, orders and returns."""
+    from ledgerspark.operators.models import customer_kmeans_segments as model
+
+    return model(_purchases(spark, root), _details(spark, root), k)
