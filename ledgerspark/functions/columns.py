@@ -104,3 +104,16 @@ def exact_status(status, wanted: str) -> Column:
 def digits_only(text) -> Column:
     """Every character except ASCII digits removed."""
     return F.regexp_replace(col(text), "[^0-9]", "")
+
+
+def with_computed(df, **columns):
+    """``df`` plus ``columns``, each evaluated once per row.
+
+    Catalyst inlines a projected expression into every later expression and
+    pushed-down filter that reads it, so an expensive expression (a JSON
+    parse, a Variant cast) read in many places is evaluated many times. A
+    one-element ``inline`` generator is an optimizer barrier: the columns it
+    produces are plain attributes to everything above it.
+    """
+    fields = [expr.alias(name) for name, expr in columns.items()]
+    return df.select("*", F.inline(F.array(F.struct(*fields))))

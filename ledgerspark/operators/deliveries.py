@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerspark.functions.columns import with_computed
 from ledgerspark.sources.tables import DELIVERY_COLUMNS, DELIVERY_FIELDS, MONEY
 
 MAX_BODY_BYTES = 104_857_600
@@ -33,30 +34,35 @@ PAGE_KEYS = ["request_id", "run_id", "start_date", "end_date", "page", "fetched_
 
 
 def decode_pages(reports: DataFrame) -> DataFrame:
-    """Report pages plus ``doc`` (the body as a Variant) and ``page_reason``:
-    NULL for an accepted page, else the first failed check in the order
+    """Report pages (without their body) plus ``doc`` (the body as a
+    Variant), ``elements`` (its top-level array) and ``page_reason``: NULL
+    for an accepted page, else the first failed check in the order
     http_status, too_large, invalid_utf8, invalid_json, empty_report,
-    header_mismatch."""
-    size = F.octet_length("body")
-    fits = size <= MAX_BODY_BYTES
+    header_mismatch. The body is decoded and parsed once per page."""
+    fits = F.octet_length("body") <= MAX_BODY_BYTES
     text = F.when(fits, F.try_validate_utf8(F.col("body").cast("string")))
-    decoded = reports.withColumn("text_ok", text.isNotNull()).withColumn("doc", F.try_parse_json(text))
-    doc = F.col("doc")
-    elements = F.try_variant_get(doc, "$", "array<variant>")
-    header = F.try_variant_get(doc, "$[0]", "array<string>")
-    header_ok = F.coalesce(header == F.array(*[F.lit(n) for n in DELIVERY_COLUMNS]), F.lit(False))
-    header_types_ok = F.forall(
-        F.try_variant_get(doc, "$[0]", "array<variant>"), lambda x: F.schema_of_variant(x) == "STRING"
+    step = with_computed(reports, _fits=fits, _text=text).drop("body")
+    step = with_computed(step, doc=F.try_parse_json("_text"), _text_ok=F.col("_text").isNotNull()).drop("_text")
+    step = with_computed(
+        step,
+        elements=F.try_variant_get("doc", "$", "array<variant>"),
+        _header=F.try_variant_get("doc", "$[0]", "array<variant>"),
+    )
+    header_text = F.transform("_header", lambda x: F.try_variant_get(x, "$", "string"))
+    header_ok = F.coalesce(
+        F.forall("_header", lambda x: F.schema_of_variant(x) == "STRING")
+        & (header_text == F.array(*[F.lit(n) for n in DELIVERY_COLUMNS])),
+        F.lit(False),
     )
     reason = (
         F.when(F.col("status_code") != 200, "http_status")
-        .when(~fits, "too_large")
-        .when(~F.col("text_ok"), "invalid_utf8")
-        .when(doc.isNull(), "invalid_json")
-        .when(elements.isNull() | (F.size(elements) == 0), "empty_report")
-        .when(~(header_ok & F.coalesce(header_types_ok, F.lit(False))), "header_mismatch")
+        .when(~F.col("_fits"), "too_large")
+        .when(~F.col("_text_ok"), "invalid_utf8")
+        .when(F.col("doc").isNull(), "invalid_json")
+        .when(F.col("elements").isNull() | (F.size("elements") == 0), "empty_report")
+        .when(~header_ok, "header_mismatch")
     )
-    return decoded.withColumn("page_reason", reason).drop("text_ok")
+    return step.withColumn("page_reason", reason).drop("_fits", "_text_ok", "_header")
 
 
 def _cell_type(c: Column) -> Column:
@@ -92,29 +98,24 @@ def _convert(name: str, c: Column) -> tuple[Column, Column]:
 def report_rows(decoded: DataFrame) -> DataFrame:
     """Every element after the header of every accepted page, with
     ``row_number`` (1 = first row after the header), the typed 21 columns
-    and ``row_reason`` (NULL for a good row, else cell_count or bad_value)."""
+    and ``row_reason`` (NULL for a good row, else cell_count or bad_value).
+    Each cell is converted once; the reason only reads the results."""
     pages = decoded.where(F.col("page_reason").isNull())
-    exploded = pages.select(
-        *PAGE_KEYS,
-        F.posexplode(F.try_variant_get("doc", "$", "array<variant>")).alias("pos", "element"),
-    ).where(F.col("pos") > 0)
-    cells = F.try_variant_get("element", "$", "array<variant>")
-    rows = exploded.select(
-        *PAGE_KEYS,
-        F.col("pos").cast("int").alias("row_number"),
-        cells.alias("cells"),
-    )
+    as_cells = F.transform("elements", lambda e: F.try_variant_get(e, "$", "array<variant>"))
+    rows = pages.select(*PAGE_KEYS, F.posexplode(as_cells).alias("pos", "cells")).where(F.col("pos") > 0)
     count_ok = F.coalesce(F.size("cells") == len(DELIVERY_COLUMNS), F.lit(False))
-    values, oks = [], []
+    converted = {}
     for i, (name, _) in enumerate(DELIVERY_FIELDS):
         value, ok = _convert(name, F.get(F.col("cells"), i))
-        values.append(F.when(count_ok, value).alias(name))
-        oks.append(ok)
-    all_ok = oks[0]
-    for ok in oks[1:]:
-        all_ok = all_ok & ok
-    reason = F.when(~count_ok, "cell_count").when(~F.coalesce(all_ok, F.lit(False)), "bad_value")
-    return rows.select(*PAGE_KEYS, "row_number", *values, reason.alias("row_reason"))
+        converted[name] = value
+        converted[f"_ok{i}"] = ok
+    typed = with_computed(rows.withColumn("_count_ok", count_ok), **converted)
+    all_ok = F.lit(True)
+    for i in range(len(DELIVERY_FIELDS)):
+        all_ok = all_ok & F.coalesce(F.col(f"_ok{i}"), F.lit(False))
+    reason = F.when(~F.col("_count_ok"), "cell_count").when(~all_ok, "bad_value")
+    values = [F.when(F.col("_count_ok"), F.col(n)).alias(n) for n in DELIVERY_COLUMNS]
+    return typed.select(*PAGE_KEYS, F.col("pos").cast("int").alias("row_number"), *values, reason.alias("row_reason"))
 
 
 def parsed_rows(reports: DataFrame) -> DataFrame:

@@ -97,9 +97,23 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer partitions than the cluster has task slots.
+
+    Parquet splits by row group, so a small file of large rows (report
+    bodies) becomes one task however heavy its parsing is. A large table
+    already has at least one split per slot and is returned unchanged; a
+    small one is redistributed round-robin (deterministic on retry, since
+    Spark sorts rows before a round-robin repartition)."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one raw table from ``root`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    return spread(spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name)))
 
 
 def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
