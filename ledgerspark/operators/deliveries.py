@@ -33,13 +33,14 @@ HAS_OFFSET = r"(Z|[+-][0-9]{2}:?[0-9]{2})$"
 PAGE_KEYS = ["request_id", "run_id", "start_date", "end_date", "page", "fetched_at"]
 
 
-def decode_pages(reports: DataFrame) -> DataFrame:
+def decode_pages(reports: DataFrame, max_bytes: int = MAX_BODY_BYTES) -> DataFrame:
     """Report pages (without their body) plus ``doc`` (the body as a
     Variant), ``elements`` (its top-level array) and ``page_reason``: NULL
     for an accepted page, else the first failed check in the order
     http_status, too_large, invalid_utf8, invalid_json, empty_report,
-    header_mismatch. The body is decoded and parsed once per page."""
-    fits = F.octet_length("body") <= MAX_BODY_BYTES
+    header_mismatch. The size cap counts bytes and a body of exactly
+    ``max_bytes`` passes. The body is decoded and parsed once per page."""
+    fits = F.octet_length("body") <= F.lit(max_bytes)
     text = F.when(fits, F.try_validate_utf8(F.col("body").cast("string")))
     step = with_computed(reports, _fits=fits, _text=text).drop("body")
     step = with_computed(step, doc=F.try_parse_json("_text"), _text_ok=F.col("_text").isNotNull()).drop("_text")
@@ -95,27 +96,44 @@ def _convert(name: str, c: Column) -> tuple[Column, Column]:
     return ts, null | F.coalesce(ok, F.lit(False))
 
 
-def report_rows(decoded: DataFrame) -> DataFrame:
-    """Every element after the header of every accepted page, with
-    ``row_number`` (1 = first row after the header), the typed 21 columns
-    and ``row_reason`` (NULL for a good row, else cell_count or bad_value).
-    Each cell is converted once; the reason only reads the results."""
-    pages = decoded.where(F.col("page_reason").isNull())
+def report_entries(decoded: DataFrame) -> DataFrame:
+    """One pass over decoded pages: one entry per rejected page (row_number
+    NULL) and one per element after the header of every accepted page, with
+    the typed 21 columns and ``reason`` (NULL for a good row; else the page
+    reason, cell_count or bad_value). Each cell is converted once."""
     as_cells = F.transform("elements", lambda e: F.try_variant_get(e, "$", "array<variant>"))
-    rows = pages.select(*PAGE_KEYS, F.posexplode(as_cells).alias("pos", "cells")).where(F.col("pos") > 0)
+    source = F.when(F.col("page_reason").isNull(), as_cells)
+    entries = decoded.select(*PAGE_KEYS, "page_reason", F.posexplode_outer(source).alias("pos", "cells")).where(
+        (F.col("page_reason").isNotNull() & F.col("pos").isNull())
+        | (F.col("page_reason").isNull() & (F.col("pos") > 0))
+    )
     count_ok = F.coalesce(F.size("cells") == len(DELIVERY_COLUMNS), F.lit(False))
     converted = {}
     for i, (name, _) in enumerate(DELIVERY_FIELDS):
         value, ok = _convert(name, F.get(F.col("cells"), i))
         converted[name] = value
         converted[f"_ok{i}"] = ok
-    typed = with_computed(rows.withColumn("_count_ok", count_ok), **converted)
+    typed = with_computed(entries.withColumn("_count_ok", count_ok), **converted)
     all_ok = F.lit(True)
     for i in range(len(DELIVERY_FIELDS)):
         all_ok = all_ok & F.coalesce(F.col(f"_ok{i}"), F.lit(False))
-    reason = F.when(~F.col("_count_ok"), "cell_count").when(~all_ok, "bad_value")
-    values = [F.when(F.col("_count_ok"), F.col(n)).alias(n) for n in DELIVERY_COLUMNS]
-    return typed.select(*PAGE_KEYS, F.col("pos").cast("int").alias("row_number"), *values, reason.alias("row_reason"))
+    reason = (
+        F.when(F.col("page_reason").isNotNull(), F.col("page_reason"))
+        .when(~F.col("_count_ok"), "cell_count")
+        .when(~all_ok, "bad_value")
+    )
+    good = F.col("page_reason").isNull() & F.col("_count_ok")
+    values = [F.when(good, F.col(n)).alias(n) for n in DELIVERY_COLUMNS]
+    return typed.select(*PAGE_KEYS, F.col("pos").cast("int").alias("row_number"), *values, reason.alias("reason"))
+
+
+def report_rows(decoded: DataFrame) -> DataFrame:
+    """Entries of accepted pages only, with ``row_reason``."""
+    return (
+        report_entries(decoded)
+        .where(F.col("row_number").isNotNull())
+        .withColumnRenamed("reason", "row_reason")
+    )
 
 
 def parsed_rows(reports: DataFrame) -> DataFrame:
@@ -131,13 +149,7 @@ def delivery_parse(reports: DataFrame) -> DataFrame:
 def rejects_of(decoded: DataFrame) -> DataFrame:
     """Rejected pages (row_number NULL) and rejected rows of accepted pages,
     with page keys and reason."""
-    pages = decoded.where(F.col("page_reason").isNotNull()).select(
-        *PAGE_KEYS, F.lit(None).cast("int").alias("row_number"), F.col("page_reason").alias("reason")
-    )
-    rows = report_rows(decoded).where(F.col("row_reason").isNotNull()).select(
-        *PAGE_KEYS, "row_number", F.col("row_reason").alias("reason")
-    )
-    return pages.unionByName(rows)
+    return report_entries(decoded).where(F.col("reason").isNotNull()).select(*PAGE_KEYS, "row_number", "reason")
 
 
 def delivery_rejects(reports: DataFrame) -> DataFrame:

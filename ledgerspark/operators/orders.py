@@ -118,22 +118,23 @@ def running_customer_revenue(purchases: DataFrame) -> DataFrame:
 def first_threshold_crossing(purchases: DataFrame, threshold=100) -> DataFrame:
     """Earliest purchase time at which a customer's running revenue exceeds
     ``threshold`` (strictly). Customers crossing only on undated rows get a
-    NULL date; customers who never cross are absent."""
+    NULL date; customers who never cross are absent.
+
+    Qualifying dated times and qualifying undated customers (whose full
+    total exceeds the threshold) meet in one aggregate: ``min`` skips the
+    NULL date of the undated candidate unless it is the only one."""
     limit = F.lit(threshold).cast(SUM_TYPE)
     dated = (
         dated_running_totals(purchases)
         .where(F.col("running_revenue") > limit)
-        .groupBy("customer_id")
-        .agg(F.min("purchase_date").alias("date"))
+        .select("customer_id", F.col("purchase_date").alias("date"))
     )
     undated = (
         customer_totals(purchases)
         .where(F.col("has_undated") & (F.col("total_revenue") > limit))
-        .select("customer_id")
-        .join(dated.select("customer_id"), "customer_id", "left_anti")
         .select("customer_id", F.lit(None).cast("timestamp_ntz").alias("date"))
     )
-    return dated.unionByName(undated)
+    return dated.unionByName(undated).groupBy("customer_id").agg(F.min("date").alias("date"))
 
 
 def customers_over_threshold(purchases: DataFrame, threshold=100) -> DataFrame:

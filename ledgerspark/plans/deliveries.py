@@ -10,13 +10,15 @@ report row, one chosen version per delivery_uuid
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.operators import deliveries as ops
 from ledgerspark.operators import delivery_analytics as an
-from ledgerspark.session import work_dir
+from ledgerspark.session import remove_own_folder, work_dir
 from ledgerspark.sinks.batches import BatchTable
 from ledgerspark.sources.tables import DELIVERY, DELIVERY_COLUMNS, read_table
 
@@ -61,16 +63,21 @@ def warehouse_duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
 
 def delivery_upsert_latest(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
     """Merge every received version into the warehouse and publish the
-    result as the table's new snapshot (one row per delivery); rejects are
-    written beside it. Returns the published snapshot."""
-    reports = _reports(spark, root)
+    result as the table's new snapshot (one row per delivery); rejected
+    pages and rows are written beside it, not merged. Report pages are
+    parsed once: the entries are staged, then split into merge input and
+    rejects. Returns the published snapshot."""
     path = table_path or work_dir(spark, "delivery_current")
-    decoded = ops.decode_pages(reports)
-    good = ops.report_rows(decoded).where(F.col("row_reason").isNull())
-    merged = ops.latest_versions(good, _warehouse(spark, root))
+    staging = f"{path}/_staging/{uuid.uuid4().hex[:12]}"
+    ops.report_entries(ops.decode_pages(_reports(spark, root))).write.parquet(staging)
+    staged = spark.read.parquet(staging)
+    staged.where(F.col("reason").isNotNull()).select(*ops.PAGE_KEYS, "row_number", "reason").write.mode(
+        "overwrite"
+    ).parquet(f"{path}/_rejects")
+    merged = ops.latest_versions(staged.where(F.col("reason").isNull()), _warehouse(spark, root))
     table = BatchTable(spark, path, DELIVERY)
     table.replace(merged)
-    ops.rejects_of(decoded).write.mode("overwrite").parquet(f"{path}/_rejects")
+    remove_own_folder(spark, staging)
     return table.read_latest()
 
 
@@ -91,11 +98,14 @@ def delivery_warehouse(spark: SparkSession, path: str, initial: DataFrame | None
 def load_delivery_batches(table: BatchTable, reports: DataFrame, first, last) -> DataFrame:
     """Load the daily batch of every run date from ``first`` to ``last``.
 
-    All windows are validated and parsed in one distributed job; each run
-    date is one batch that becomes visible whole when its commit record is
-    written. Published run dates are skipped, so a restarted backfill loads
-    no batch twice. Rejected pages and rows of the chosen runs are written to
-    ``<table>/_rejects`` partitioned by run date.
+    The pages of the chosen runs of all pending run dates are decoded and
+    typed in one distributed pass and staged once (a written table cuts the
+    lineage, so nothing is parsed twice and a lost executor costs only its
+    own tasks). From the staged entries each run date becomes one batch,
+    visible whole when its commit record is written, and its rejected pages
+    and rows go to ``<table>/_rejects`` partitioned by run date. Published
+    run dates are skipped, so a restarted backfill loads no batch twice; the
+    staging folder of this run is removed afterwards.
 
     Returns one row per run date: as_of, status, pages, rows_loaded,
     rows_rejected.
@@ -107,39 +117,39 @@ def load_delivery_batches(table: BatchTable, reports: DataFrame, first, last) ->
         F.explode(F.sequence(F.lit(first_d), F.lit(last_d))).alias("as_of")
     ).select("as_of", F.date_sub("as_of", 2).alias("start_date"), F.date_sub("as_of", 1).alias("end_date"))
     chosen = ops.chosen_runs(reports).join(dates, ["start_date", "end_date"])
-    pages = reports.join(chosen.select("run_id", "start_date", "end_date", "as_of"), ["run_id", "start_date", "end_date"])
-    decoded = ops.decode_pages(pages).withColumn("as_of", F.col("end_date") + F.lit(1))
-    rows = ops.report_rows(decoded.drop("as_of")).withColumn("as_of", F.col("end_date") + F.lit(1))
-
-    batch_ids = [r["as_of"].isoformat() for r in chosen.select("as_of").distinct().collect()]
+    # One id per run date: metadata bounded by the length of the range.
+    batch_ids = sorted(r["as_of"].isoformat() for r in chosen.select("as_of").collect())
     published_before = set(table.published_ids())
     todo = [b for b in batch_ids if b not in published_before]
     if todo:
-        rejects = ops.rejects_of(decoded.drop("as_of")).withColumn("as_of", (F.col("end_date") + F.lit(1)).cast("string"))
+        pending = chosen.where(F.col("as_of").cast("string").isin(todo)).select("run_id", "start_date", "end_date")
+        pages = reports.join(pending, ["run_id", "start_date", "end_date"])
+        entries = ops.report_entries(ops.decode_pages(pages)).withColumn(
+            "as_of", (F.col("end_date") + F.lit(1)).cast("string")
+        )
+        staging = f"{table.path}/_staging/{uuid.uuid4().hex[:12]}"
+        entries.write.mode("errorifexists").partitionBy("as_of").parquet(staging)
+        staged = spark.read.parquet(staging)
         (
-            rejects.where(F.col("as_of").isin(todo))
+            staged.where(F.col("reason").isNotNull())
+            .select("request_id", "row_number", "reason", "as_of")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("as_of")
             .parquet(f"{table.path}/_rejects")
         )
-        good = rows.where(F.col("row_reason").isNull()).withColumn("as_of", F.col("as_of").cast("string"))
-        table.load(good, "as_of", todo)
+        table.load(staged.where(F.col("reason").isNull()), "as_of", todo)
+        remove_own_folder(spark, staging)
 
     loaded = table.commits().select(F.to_date("batch_id").alias("as_of"), F.col("rows").alias("rows_loaded"))
-    page_counts = pages.groupBy("as_of").agg(F.count(F.lit(1)).alias("pages"))
-    reject_counts = (
-        ops.rejects_of(decoded.drop("as_of"))
-        .withColumn("as_of", F.col("end_date") + F.lit(1))
-        .groupBy("as_of")
-        .agg(F.count(F.lit(1)).alias("rows_rejected"))
-    )
+    page_counts = reports.join(chosen.select("run_id", "start_date", "end_date", "as_of"), ["run_id", "start_date", "end_date"])
+    page_counts = page_counts.groupBy("as_of").agg(F.count(F.lit(1)).alias("pages"))
     out = (
         dates.select("as_of")
         .join(chosen.select("as_of", F.lit(True).alias("_has")), "as_of", "left")
         .join(page_counts, "as_of", "left")
         .join(loaded, "as_of", "left")
-        .join(reject_counts, "as_of", "left")
+        .join(_reject_counts(spark, table.path), "as_of", "left")
     )
     return out.select(
         "as_of",
@@ -150,6 +160,15 @@ def load_delivery_batches(table: BatchTable, reports: DataFrame, first, last) ->
     )
 
 
+def _reject_counts(spark: SparkSession, table_path: str) -> DataFrame:
+    schema = "request_id string, row_number int, reason string, as_of date"
+    try:
+        rejects = spark.read.schema(schema).parquet(f"{table_path}/_rejects")
+    except AnalysisException:
+        rejects = spark.createDataFrame([], schema)
+    return rejects.groupBy("as_of").agg(F.count(F.lit(1)).alias("rows_rejected"))
+
+
 def delivery_backfill(
     spark: SparkSession, root: str, first="2016-03-01", last="2016-06-30", table_path: str | None = None
 ) -> DataFrame:

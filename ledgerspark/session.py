@@ -70,3 +70,13 @@ def work_dir(spark: SparkSession, job: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process created earlier in the same run (for
+    example a staging folder under :func:`work_dir`). Never call it on a
+    path that came from an argument, a setting or the data."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hpath, True)

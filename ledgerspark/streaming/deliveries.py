@@ -33,18 +33,13 @@ FIRSTS = T.StructType([
 ])
 
 
-def _parse_batch(batch: DataFrame, rejects: BatchTable, batch_id: int) -> DataFrame:
-    """Decode one micro-batch of pages, publish its rejects, and return its
-    rows (persisted; the caller unpersists)."""
-    rows = ops.report_rows(ops.decode_pages(batch)).persist()
-    page_rejects = ops.decode_pages(batch).where(F.col("page_reason").isNotNull()).select(
-        "request_id", F.lit(None).cast("int").alias("row_number"), F.col("page_reason").alias("reason")
-    )
-    row_rejects = rows.where(F.col("row_reason").isNotNull()).select(
-        "request_id", "row_number", F.col("row_reason").alias("reason")
-    )
-    publish_batch(rejects, page_rejects.unionByName(row_rejects), batch_id)
-    return rows
+def _parse_batch(batch: DataFrame, rejects: BatchTable, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """Decode and type one micro-batch of pages in one pass and publish its
+    rejects. Returns (entries, rows with ``row_reason``); ``entries`` is
+    persisted and the caller unpersists it."""
+    entries = ops.report_entries(ops.decode_pages(batch)).persist()
+    publish_batch(rejects, entries.where(F.col("reason").isNotNull()).select("request_id", "row_number", "reason"), batch_id)
+    return entries, entries.where(F.col("row_number").isNotNull()).withColumnRenamed("reason", "row_reason")
 
 
 def delivery_stream_upsert(
@@ -62,13 +57,13 @@ def delivery_stream_upsert(
     rejects = BatchTable(spark, f"{path}/rejects", REJECTS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = _parse_batch(batch, rejects, batch_id)
+        entries, rows = _parse_batch(batch, rejects, batch_id)
         try:
             good = rows.where(F.col("row_reason").isNull())
             keyed = good.select(*DELIVERY_COLUMNS, "fetched_at", F.col("request_id").alias("request_id_v"), "row_number")
             publish_batch(versions, _pick(keyed), batch_id)
         finally:
-            rows.unpersist()
+            entries.unpersist()
 
     run_until_drained(stream_table(spark, root, "delivery_reports", max_files_per_trigger), handle, f"{path}/_checkpoint")
     return current_versions(spark, path)
@@ -111,7 +106,7 @@ def delivery_hourly_counts_stream(
     rejects = BatchTable(spark, f"{path}/rejects", REJECTS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = _parse_batch(batch, rejects, batch_id)
+        entries, rows = _parse_batch(batch, rejects, batch_id)
         try:
             good = rows.where(F.col("row_reason").isNull() & F.col("delivery_uuid").isNotNull())
             order = F.struct("fetched_at", "page", "row_number", "fleet", "created_at_timestamp")
@@ -123,7 +118,7 @@ def delivery_hourly_counts_stream(
             seen = firsts.read().select("delivery_uuid")
             publish_batch(firsts, first.join(seen, "delivery_uuid", "left_anti"), batch_id)
         finally:
-            rows.unpersist()
+            entries.unpersist()
 
     run_until_drained(stream_table(spark, root, "delivery_reports", max_files_per_trigger), handle, f"{path}/_checkpoint")
     return hourly_counts(spark, path)
