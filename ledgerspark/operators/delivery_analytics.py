@@ -171,13 +171,16 @@ def delivery_invalid_fields(current: DataFrame) -> DataFrame:
 
 
 def approx_distinct_customers_per_city(current: DataFrame, rsd: float = 0.01) -> DataFrame:
-    customer = digits_only("customer_phone_number")
-    return (
-        current.withColumn("customer", customer)
-        .where(F.col("customer").isNotNull() & (F.length("customer") > 0))
-        .groupBy(folded_city("restaurant_city").alias("city"), utc_month("created_at_timestamp").alias("month"))
-        .agg(F.approx_count_distinct("customer", rsd).cast("double").alias("approx_customers"))
-    )
+    """Distinct customers (phone digits) per folded city and UTC month
+    within 5%: sketches for large groups, exact counts for small ones."""
+    from ledgerspark.operators.sketches import approx_distinct_within
+
+    keyed = current.select(
+        folded_city("restaurant_city").alias("city"),
+        utc_month("created_at_timestamp").alias("month"),
+        digits_only("customer_phone_number").alias("customer"),
+    ).where(F.col("customer").isNotNull() & (F.length("customer") > 0))
+    return approx_distinct_within(keyed, ["city", "month"], "customer", "approx_customers", rsd)
 
 
 def top_restaurants_per_city(current: DataFrame, k: int = 5) -> DataFrame:

@@ -497,13 +497,15 @@ def purchase_gap_stats(purchases: DataFrame) -> DataFrame:
 
 
 def approx_daily_distinct_customers(purchases: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct buying customers per day; the
-    sketches merge map-side, so a busy day is never one task's full input."""
-    return (
-        purchases.where(F.col("purchase_date").isNotNull())
-        .groupBy(F.to_date("purchase_date").alias("day"))
-        .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers"))
+    """Distinct buying customers per day within 5%: HyperLogLog++ sketches
+    (merged map-side) for busy days, exact counts for days too small for a
+    sketch to meet the bound."""
+    from ledgerspark.operators.sketches import approx_distinct_within
+
+    dated = purchases.where(F.col("purchase_date").isNotNull()).select(
+        F.to_date("purchase_date").alias("day"), "customer_id"
     )
+    return approx_distinct_within(dated, ["day"], "customer_id", "approx_customers", rsd)
 
 
 def approx_revenue_quantiles(purchases: DataFrame, accuracy: int = 10000) -> DataFrame:
