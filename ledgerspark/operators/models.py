@@ -12,12 +12,13 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.columns import exact_status, minutes_between
 from ledgerspark.operators.orders import customer_return_rate, unique_purchases
+from ledgerspark.session import checkpoint_root
 
 # ------------------------------------------------------------------ returns
 
@@ -81,7 +82,8 @@ def return_propensity_model(purchases: DataFrame, order_details: DataFrame, prio
             LogisticRegression(featuresCol="features", labelCol="y", maxIter=100, regParam=1e-4),
         ]
     )
-    train_f = features(train, leave_out=True).withColumn("y", F.col("label").cast("double"))
+    checkpoint_root(purchases.sparkSession)
+    train_f = features(train, leave_out=True).withColumn("y", F.col("label").cast("double")).checkpoint()
     model = pipeline.fit(train_f)
     scored = model.transform(features(test, leave_out=False))
     return scored.select(
@@ -100,7 +102,9 @@ def delivery_duration_model(current: DataFrame, seed: int = 7) -> DataFrame:
     """Predict delivery minutes from facts known at creation: fleet, payment
     type, distances, order value and fee, and the UTC hour and weekday of
     creation. Trains on delivered deliveries whose id does not end in 0 or 1
-    and scores those that do, with gradient-boosted trees."""
+    and scores those that do, with a random forest (all trees grow together,
+    one pass over the data per tree level). The labelled table is
+    checkpointed so the pipeline stages do not re-run the report merge."""
     labelled = current.where(
         exact_status("last_delivery_status", "delivered")
         & F.col("created_at_timestamp").isNotNull()
@@ -117,6 +121,8 @@ def delivery_duration_model(current: DataFrame, seed: int = 7) -> DataFrame:
         (F.pmod(F.floor(F.unix_seconds("created_at_timestamp") / 3600), F.lit(24))).cast("double").alias("hour"),
         (F.pmod(F.floor(F.unix_seconds("created_at_timestamp") / 86400) + 4, F.lit(7))).cast("double").alias("weekday"),
     )
+    checkpoint_root(current.sparkSession)
+    labelled = labelled.checkpoint()
     held = F.substring("delivery_uuid", -1, 1).isin("0", "1")
     train = labelled.where(~held)
     test = labelled.where(held)
@@ -127,7 +133,9 @@ def delivery_duration_model(current: DataFrame, seed: int = 7) -> DataFrame:
             inputCols=["fleet_v", "payment_v", "d_customer", "d_driver", "total", "fee", "hour", "weekday"],
             outputCol="features",
         ),
-        GBTRegressor(featuresCol="features", labelCol="minutes", maxIter=60, maxDepth=5, lossType="absolute", seed=seed),
+        RandomForestRegressor(
+            featuresCol="features", labelCol="minutes", numTrees=60, maxDepth=8, minInstancesPerNode=5, seed=seed
+        ),
     ]
     model = Pipeline(stages=stages).fit(train)
     return model.transform(test).select("delivery_uuid", "minutes", F.col("prediction").alias("predicted_minutes"))
@@ -160,8 +168,8 @@ def customer_segment_features(purchases: DataFrame, order_details: DataFrame) ->
     return raw.select("customer_id", *[standard(x).alias(f"f{i}") for i, x in enumerate("abc", start=1)])
 
 
-def _assign(features: DataFrame, centroids: list[tuple[float, float, float]]) -> DataFrame:
-    """Nearest centroid per row (ties go to the lowest index)."""
+def _nearest(centroids: list[tuple[float, float, float]]):
+    """Column: index of the nearest centroid (ties go to the lowest index)."""
     dists = [
         (F.col("f1") - c[0]) ** 2 + (F.col("f2") - c[1]) ** 2 + (F.col("f3") - c[2]) ** 2 for c in centroids
     ]
@@ -170,59 +178,66 @@ def _assign(features: DataFrame, centroids: list[tuple[float, float, float]]) ->
     for i, d in enumerate(dists[1:], start=1):
         best = F.when(d < best_d, F.lit(i)).otherwise(best)
         best_d = F.least(d, best_d)
-    return features.withColumn("segment", best.cast("int"))
+    return best.cast("int")
+
+
+def _own_distance(centroids: list[tuple[float, float, float]]):
+    own = F.lit(0.0)
+    for i, c in enumerate(centroids):
+        d = (F.col("f1") - c[0]) ** 2 + (F.col("f2") - c[1]) ** 2 + (F.col("f3") - c[2]) ** 2
+        own = F.when(F.col("segment") == i, d).otherwise(own)
+    return own
 
 
 def customer_kmeans_segments(
-    purchases: DataFrame, order_details: DataFrame, k: int = 5, seed: int = 11, max_rounds: int = 100
+    purchases: DataFrame, order_details: DataFrame, k: int = 5, seed: int = 11, max_rounds: int = 200
 ) -> DataFrame:
     """Converged k-means segments of the standardised customer features.
 
-    Spark ML's k-means (k-means|| seeding) gives the starting centroids;
-    Lloyd rounds then run as Spark jobs (assign to the nearest centroid,
-    recompute means) until no customer changes segment, so every customer
-    ends nearest to its own segment's mean. An empty segment is re-seeded at
-    the customer farthest from its centroid.
+    The feature table is checkpointed (written to the shared checkpoint
+    folder) so that every round reads it instead of recomputing it. Spark
+    ML's k-means (k-means|| seeding) gives the starting centroids; Lloyd
+    rounds then run as one Spark job each: assign every customer to its
+    nearest centroid under the previous and the current centroids, average
+    per current segment, and count customers whose segment changed. When
+    none changed, the current centroids are the means of their own
+    assignment, so every customer is nearest to its own segment's mean. An
+    empty segment is re-seeded at the customer farthest from its centroid.
+    Only the k centroids reach the driver.
     """
     from pyspark.ml.clustering import KMeans
 
-    features = customer_segment_features(purchases, order_details).persist()
-    try:
-        vec = VectorAssembler(inputCols=["f1", "f2", "f3"], outputCol="v").transform(features)
-        distinct_points = features.select("f1", "f2", "f3").distinct().limit(k).count()
-        kk = max(1, min(k, distinct_points))
-        model = KMeans(k=kk, seed=seed, featuresCol="v", maxIter=50, tol=0.0).fit(vec)
-        centroids = [tuple(float(x) for x in c) for c in model.clusterCenters()]
-        assigned = _assign(features, centroids)
-        for _ in range(max_rounds):
-            means = {
-                r["segment"]: (r["f1"], r["f2"], r["f3"])
-                for r in assigned.groupBy("segment").agg(F.avg("f1").alias("f1"), F.avg("f2").alias("f2"), F.avg("f3").alias("f3")).collect()
-            }
-            if len(means) < len(centroids):
-                current = [means.get(i, centroids[i]) for i in range(len(centroids))]
-                spread = _assign(features, current)
-                own = F.lit(0.0)
-                for i, c in enumerate(current):
-                    d = (F.col("f1") - c[0]) ** 2 + (F.col("f2") - c[1]) ** 2 + (F.col("f3") - c[2]) ** 2
-                    own = F.when(F.col("segment") == i, d).otherwise(own)
-                far = spread.withColumn("_d", own).orderBy(F.desc("_d"), "customer_id").first()
-                empty = [i for i in range(len(centroids)) if i not in means]
-                means[empty[0]] = (far["f1"], far["f2"], far["f3"])
-            new_centroids = [means.get(i, centroids[i]) for i in range(len(centroids))]
-            new_assigned = _assign(features, new_centroids)
-            changed = (
-                new_assigned.select("customer_id", F.col("segment").alias("new"))
-                .join(assigned.select("customer_id", "segment"), "customer_id")
-                .where(F.col("new") != F.col("segment"))
-                .limit(1)
-                .count()
+    checkpoint_root(purchases.sparkSession)
+    features = customer_segment_features(purchases, order_details).checkpoint()
+    distinct_points = features.select("f1", "f2", "f3").distinct().limit(k).count()
+    kk = max(1, min(k, distinct_points))
+    vec = VectorAssembler(inputCols=["f1", "f2", "f3"], outputCol="v").transform(features)
+    model = KMeans(k=kk, seed=seed, featuresCol="v", maxIter=20, tol=0.0).fit(vec)
+    previous = None
+    centroids = [tuple(float(x) for x in c) for c in model.clusterCenters()]
+    for _ in range(max_rounds):
+        cur = _nearest(centroids)
+        prev = _nearest(previous) if previous is not None else F.lit(-1)
+        stats = (
+            features.select("f1", "f2", "f3", cur.alias("segment"), (cur != prev).cast("long").alias("moved"))
+            .groupBy("segment")
+            .agg(F.avg("f1").alias("f1"), F.avg("f2").alias("f2"), F.avg("f3").alias("f3"), F.sum("moved").alias("moved"))
+            .collect()
+        )
+        means = {r["segment"]: (r["f1"], r["f2"], r["f3"]) for r in stats}
+        moved = sum(r["moved"] for r in stats)
+        if moved == 0 and len(means) == len(centroids):
+            break
+        if len(means) < len(centroids):
+            current = [means.get(i, centroids[i]) for i in range(len(centroids))]
+            far = (
+                features.withColumn("segment", _nearest(current))
+                .withColumn("_d", _own_distance(current))
+                .orderBy(F.desc("_d"), "customer_id")
+                .first()
             )
-            centroids = new_centroids
-            assigned = new_assigned
-            if changed == 0:
-                break
-        result = _assign(customer_segment_features(purchases, order_details), centroids)
-    finally:
-        features.unpersist()
-    return result.select("customer_id", "f1", "f2", "f3", "segment")
+            empty = [i for i in range(len(centroids)) if i not in means]
+            means[empty[0]] = (far["f1"], far["f2"], far["f3"])
+        previous = centroids
+        centroids = [means.get(i, centroids[i]) for i in range(len(centroids))]
+    return features.select("customer_id", "f1", "f2", "f3", _nearest(centroids).alias("segment"))
