@@ -40,25 +40,18 @@ def _with_minutes(current: DataFrame) -> DataFrame:
 
 def delivery_duration_by_fleet(current: DataFrame) -> DataFrame:
     """Per fleet and UTC day: delivered count, mean, exact median and maximum
-    minutes. The median takes the one or two middle rows of a sorted window
-    per (fleet, day); window buffers spill, unlike a collect-all aggregate."""
+    minutes. The median ranks only a sketch-confirmed band around the middle
+    of each group, so a busy fleet-day is never sorted whole."""
+    from ledgerspark.operators.sketches import exact_median
+
     d = _with_minutes(current).withColumn("day", utc_date("created_at_timestamp"))
     stats = d.groupBy("fleet", "day").agg(
         F.count(F.lit(1)).alias("delivered"), F.avg("minutes").alias("mean_minutes"), F.max("minutes").alias("max_minutes")
     )
-    w = Window.partitionBy("fleet", "day").orderBy("minutes")
-    ranked = d.select("fleet", "day", "minutes", F.row_number().over(w).alias("rn")).join(
-        stats.select("fleet", "day", "delivered"), ["fleet", "day"]
-    )
-    lo = F.floor((F.col("delivered") + 1) / 2)
-    hi = F.ceil((F.col("delivered") + 1) / 2)
-    median = (
-        ranked.where((F.col("rn") == lo) | (F.col("rn") == hi))
-        .groupBy("fleet", "day")
-        .agg(F.avg("minutes").alias("median_minutes"))
-    )
-    return stats.join(median, ["fleet", "day"]).select(
-        "fleet", "day", "delivered", "mean_minutes", "median_minutes", "max_minutes"
+    median = exact_median(d.select("fleet", "day", "minutes"), ["fleet", "day"], "minutes", "median_minutes")
+    on = stats.fleet.eqNullSafe(median.fleet) & (stats.day == median.day)
+    return stats.join(median, on).select(
+        stats.fleet, stats.day, "delivered", "mean_minutes", "median_minutes", "max_minutes"
     )
 
 

@@ -37,3 +37,22 @@ def test_revenue_quantiles_within_rank_error(spark, sf001):
             ranks = [i + 1 for i, x in enumerate(values) if math.isclose(x, v, abs_tol=1e-9)]
             allowed = max(0.01 * n, math.ceil(q * n) - q * n) + 1e-9
             assert ranks and min(abs(k - q * n) for k in ranks) <= allowed
+
+
+def test_exact_median_matches_sorting(spark):
+    import random
+
+    from ledgerspark.operators.sketches import exact_median
+
+    rng = random.Random(5)
+    # One hot group with many equal values, small groups, a NULL key, NULL values.
+    rows = [("hot", float(rng.randint(0, 50))) for _ in range(20000)]
+    rows += [("small", 3.0), ("small", 1.0), ("pair", 1.0), ("pair", 4.0), (None, 7.0), ("solo", None), ("solo", 2.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r["g"]: r["m"] for r in exact_median(df, ["g"], "v", "m", accuracy=1000).collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        vals = sorted(v for k, v in rows if k == g and v is not None)
+        n = len(vals)
+        want[g] = (vals[(n - 1) // 2] + vals[n // 2]) / 2
+    assert got == want
