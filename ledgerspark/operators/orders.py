@@ -567,3 +567,20 @@ def customer_rfm_scores(purchases: DataFrame, as_of="2022-01-01 00:00:00") -> Da
         score("_lf").alias("f_score"),
         score("_lm").alias("m_score"),
     )
+
+
+def order_reconciliation_monthly(purchases: DataFrame, order_details: DataFrame) -> DataFrame:
+    """Per calendar month of the purchase (NULL month for undated orders):
+    unique orders, orders whose items add up to the booked revenue, orders
+    with items that do not, orders without items, and the sum of absolute
+    differences of the orders that have one."""
+    recon = order_total_reconciliation(purchases, order_details)
+    months = unique_purchases(purchases).select("order_id", month_text("purchase_date").alias("month"))
+    joined = recon.join(months, "order_id")
+    return joined.groupBy("month").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count(F.when(F.col("verified"), 1)).alias("verified"),
+        F.count(F.when(~F.col("verified") & (F.col("item_rows") > 0), 1)).alias("mismatched"),
+        F.count(F.when(F.col("item_rows") == 0, 1)).alias("without_items"),
+        F.coalesce(F.sum(F.abs("difference")), F.lit(0)).cast(SUM_TYPE).alias("abs_difference"),
+    )

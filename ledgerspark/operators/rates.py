@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerspark.functions.columns import format_fixed4, month_text
+from ledgerspark.functions.columns import format_fixed4, month_text, with_computed
 
 NUMERIC_VARIANT_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT"]
 DATE_KEY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -34,18 +34,28 @@ def _field(doc: Column, path: str) -> Column:
 
 
 def decode_fx_responses(responses: DataFrame) -> DataFrame:
-    """Responses plus ``doc`` (the body as a Variant, NULL when it is not
-    valid UTF-8 JSON), ``rates`` (map date -> map currency -> variant),
-    ``accepted`` and ``reason`` (NULL for accepted responses)."""
+    """Responses (without their body) plus ``doc`` (the body as a Variant,
+    NULL when it is not valid UTF-8 JSON), ``rates`` (map date -> map
+    currency -> variant), ``accepted`` and ``reason`` (NULL for accepted
+    responses). The body is parsed once and each Variant lookup is
+    evaluated once per response."""
     text = F.try_validate_utf8(F.col("body").cast("string"))
-    decoded = responses.withColumn("doc", F.try_parse_json(text))
+    decoded = with_computed(responses, doc=F.try_parse_json(text)).drop("body")
     doc = F.col("doc")
-    is_object = F.coalesce(variant_type(doc).startswith("OBJECT"), F.lit(False))
-    success = _field(doc, "$.success")
-    success_is_bool = F.coalesce(variant_type(success) == "BOOLEAN", F.lit(False))
-    success_value = F.try_variant_get(doc, "$.success", "boolean")
-    base_ok = F.coalesce(variant_type(_field(doc, "$.base")) == "STRING", F.lit(False))
-    rates = F.try_variant_get(doc, "$.rates", "map<string,map<string,variant>>")
+    decoded = with_computed(
+        decoded,
+        _doc_type=variant_type(doc),
+        _success_type=variant_type(_field(doc, "$.success")),
+        _success=F.try_variant_get(doc, "$.success", "boolean"),
+        _base_type=variant_type(_field(doc, "$.base")),
+        _info_type=variant_type(_field(doc, "$.error.info")),
+        _info=F.try_variant_get(doc, "$.error.info", "string"),
+        rates=F.try_variant_get(doc, "$.rates", "map<string,map<string,variant>>"),
+    )
+    is_object = F.coalesce(F.col("_doc_type").startswith("OBJECT"), F.lit(False))
+    success_is_bool = F.coalesce(F.col("_success_type") == "BOOLEAN", F.lit(False))
+    base_ok = F.coalesce(F.col("_base_type") == "STRING", F.lit(False))
+    rates = F.col("rates")
     rates_ok = rates.isNotNull() & F.forall(
         F.map_entries(rates),
         lambda e: e["key"].rlike(DATE_KEY)
@@ -57,24 +67,25 @@ def decode_fx_responses(responses: DataFrame) -> DataFrame:
         (F.col("status_code") == 200)
         & is_object
         & success_is_bool
-        & F.coalesce(success_value, F.lit(False))
+        & F.coalesce(F.col("_success"), F.lit(False))
         & base_ok
         & F.coalesce(rates_ok, F.lit(False))
     )
-    info = _field(doc, "$.error.info")
     provider_error = (
         is_object
         & success_is_bool
-        & ~F.coalesce(success_value, F.lit(True))
-        & F.coalesce(variant_type(info) == "STRING", F.lit(False))
+        & ~F.coalesce(F.col("_success"), F.lit(True))
+        & F.coalesce(F.col("_info_type") == "STRING", F.lit(False))
     )
+    decoded = with_computed(decoded, accepted=accepted, _provider_error=provider_error)
     reason = (
-        F.when(accepted, F.lit(None).cast("string"))
-        .when(provider_error, F.try_variant_get(doc, "$.error.info", "string"))
+        F.when(F.col("accepted"), F.lit(None).cast("string"))
+        .when(F.col("_provider_error"), F.col("_info"))
         .when(F.col("status_code") != 200, F.concat(F.lit("http "), F.col("status_code").cast("string")))
         .otherwise(F.lit("malformed body"))
     )
-    return decoded.withColumn("rates", rates).withColumn("accepted", accepted).withColumn("reason", reason)
+    helpers = ["_doc_type", "_success_type", "_success", "_base_type", "_info_type", "_info", "_provider_error"]
+    return decoded.withColumn("reason", reason).drop(*helpers)
 
 
 def fx_response_errors(responses: DataFrame) -> DataFrame:
@@ -385,3 +396,24 @@ def fx_rate_forecast(daily: DataFrame, lookback_days: int = 30) -> DataFrame:
         "n_returns",
         "volatility",
     )
+
+
+def fx_pair_coverage(daily: DataFrame) -> DataFrame:
+    """Per (base_code, currency_code): first and last date with a rate, the
+    number of days with a rate, the calendar days between (inclusive), and
+    the share of those days that have a rate."""
+    agg = (
+        daily.where(F.col("rate").isNotNull())
+        .groupBy("base_code", "currency_code")
+        .agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.count(F.lit(1)).alias("days_with_rate"))
+    )
+    span = (F.datediff("last_date", "first_date") + 1).cast("bigint")
+    return agg.select(
+        "base_code",
+        "currency_code",
+        "first_date",
+        "last_date",
+        "days_with_rate",
+        span.alias("calendar_days"),
+        (F.col("days_with_rate") / span).alias("coverage"),
+    )

@@ -442,3 +442,21 @@ def customer_kmeans_segments(spark: SparkSession, root: str, k: int = 5) -> Data
     from ledgerspark.operators.models import customer_kmeans_segments as model
 
     return model(_purchases(spark, root), _details(spark, root), k)
+
+
+ORDER_RECONCILIATION_MONTHLY_SQL = f"""
+WITH r AS ({ORDER_TOTAL_RECONCILIATION_SQL}),
+m AS (SELECT DISTINCT order_id, strftime(purchase_date, '%Y-%m') AS month FROM purchases)
+SELECT m.month, COUNT(*) AS orders,
+       COUNT(*) FILTER (WHERE verified) AS verified,
+       COUNT(*) FILTER (WHERE NOT verified AND item_rows > 0) AS mismatched,
+       COUNT(*) FILTER (WHERE item_rows = 0) AS without_items,
+       CAST(COALESCE(SUM(abs(difference)), 0) AS DECIMAL(38,2)) AS abs_difference
+FROM r JOIN m USING (order_id)
+GROUP BY m.month
+"""
+
+
+def order_reconciliation_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly roll-up of per-order reconciliation."""
+    return ops.order_reconciliation_monthly(_purchases(spark, root), _details(spark, root))

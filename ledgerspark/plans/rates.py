@@ -415,3 +415,20 @@ SELECT (SELECT COUNT(*) FROM normalized) AS rows_appended, AVG(rate) AS avg_rate
 FROM stored
 WHERE base_code = 'EUR' AND currency_code = 'USD' AND date BETWEEN DATE '2021-03-20' AND DATE '2021-11-26'
 """
+
+
+FX_PAIR_COVERAGE_SQL = f"""
+WITH {_DAILY_SQL},
+g AS (
+  SELECT base_code, currency_code, MIN(date) AS first_date, MAX(date) AS last_date, COUNT(*) AS days_with_rate
+  FROM daily WHERE rate IS NOT NULL GROUP BY 1, 2)
+SELECT base_code, currency_code, first_date, last_date, days_with_rate,
+       CAST(last_date - first_date + 1 AS BIGINT) AS calendar_days,
+       days_with_rate / CAST(last_date - first_date + 1 AS DOUBLE) AS coverage
+FROM g
+"""
+
+
+def fx_pair_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """How completely each pair's daily series is filled."""
+    return ops.fx_pair_coverage(daily_rates(spark, root))

@@ -31,6 +31,7 @@ CASES = [
     ("purchase_gap_stats", plans.PURCHASE_GAP_STATS_SQL),
     ("order_total_reconciliation", plans.ORDER_TOTAL_RECONCILIATION_SQL),
     ("order_detail_customer_mismatch", plans.ORDER_DETAIL_CUSTOMER_MISMATCH_SQL),
+    ("order_reconciliation_monthly", plans.ORDER_RECONCILIATION_MONTHLY_SQL),
 ]
 
 

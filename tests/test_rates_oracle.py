@@ -23,6 +23,7 @@ CASES = [
     ("fx_conflicting_rates", plans.FX_CONFLICTING_RATES_SQL),
     ("fx_refetch_slices", plans.FX_REFETCH_SLICES_SQL),
     ("fx_load_and_average", plans.FX_LOAD_AND_AVERAGE_SQL),
+    ("fx_pair_coverage", plans.FX_PAIR_COVERAGE_SQL),
 ]
 
 
