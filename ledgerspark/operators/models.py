@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -85,13 +84,21 @@ def return_propensity_model(purchases: DataFrame, order_details: DataFrame, prio
     checkpoint_root(purchases.sparkSession)
     train_f = features(train, leave_out=True).withColumn("y", F.col("label").cast("double")).checkpoint()
     model = pipeline.fit(train_f)
-    scored = model.transform(features(test, leave_out=False))
+    # Score with the fitted parameters as a column expression: the scaler's
+    # means and deviations and the model's coefficients are a handful of
+    # numbers, and the expression stays in generated code.
+    scaler, logistic = model.stages[1], model.stages[2]
+    score = F.lit(float(logistic.intercept))
+    for name, mean, std, coef in zip(cols, scaler.mean.toArray(), scaler.std.toArray(), logistic.coefficients.toArray()):
+        if std > 0:
+            score = score + F.lit(float(coef)) * (F.col(name) - F.lit(float(mean))) / F.lit(float(std))
+    scored = features(test, leave_out=False)
     return scored.select(
         "order_id",
         "customer_id",
         "purchase_price",
         "label",
-        vector_to_array("probability")[1].alias("p_return"),
+        (F.lit(1.0) / (F.lit(1.0) + F.exp(-score))).alias("p_return"),
     )
 
 
