@@ -215,7 +215,9 @@ def customer_kmeans_segments(
     from pyspark.ml.clustering import KMeans
 
     checkpoint_root(purchases.sparkSession)
-    features = customer_segment_features(purchases, order_details).checkpoint()
+    # Checkpointed (lineage cut to shared storage) and cached for the rounds;
+    # after the rounds the cache is dropped and reads fall back to the files.
+    features = customer_segment_features(purchases, order_details).checkpoint().persist()
     distinct_points = features.select("f1", "f2", "f3").distinct().limit(k).count()
     kk = max(1, min(k, distinct_points))
     vec = VectorAssembler(inputCols=["f1", "f2", "f3"], outputCol="v").transform(features)
@@ -247,4 +249,5 @@ def customer_kmeans_segments(
             means[empty[0]] = (far["f1"], far["f2"], far["f3"])
         previous = centroids
         centroids = [means.get(i, centroids[i]) for i in range(len(centroids))]
+    features.unpersist()
     return features.select("customer_id", "f1", "f2", "f3", _nearest(centroids).alias("segment"))

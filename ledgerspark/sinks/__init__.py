@@ -1 +1 @@
-"""sinks"""
+"""Tables that change only by whole, published batches."""
