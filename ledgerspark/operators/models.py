@@ -105,6 +105,11 @@ def return_propensity_model(purchases: DataFrame, order_details: DataFrame, prio
 # ------------------------------------------------------------------ deliveries
 
 
+def _category(c):
+    """A category label for encoding: NULL and blank text become '(none)'."""
+    return F.when(c.isNull() | (F.trim(c) == ""), F.lit("(none)")).otherwise(c)
+
+
 def delivery_duration_model(current: DataFrame, seed: int = 7) -> DataFrame:
     """Predict delivery minutes from facts known at creation: fleet, payment
     type, distances, order value and fee, and the UTC hour and weekday of
@@ -119,8 +124,8 @@ def delivery_duration_model(current: DataFrame, seed: int = 7) -> DataFrame:
     ).select(
         "delivery_uuid",
         minutes_between("created_at_timestamp", "delivered_timestamp").alias("minutes"),
-        F.coalesce(F.col("fleet"), F.lit("")).alias("fleet"),
-        F.coalesce(F.lower(F.trim("payment_type")), F.lit("")).alias("payment"),
+        _category(F.col("fleet")).alias("fleet"),
+        _category(F.lower(F.trim("payment_type"))).alias("payment"),
         F.coalesce(F.col("distance_restaurant_to_customer"), F.lit(-1.0)).alias("d_customer"),
         F.coalesce(F.col("distance_driver_to_restaurant"), F.lit(-1.0)).alias("d_driver"),
         F.coalesce(F.col("total").cast("double"), F.lit(-1.0)).alias("total"),

@@ -105,10 +105,13 @@ def spread(df: DataFrame) -> DataFrame:
     already has at least one split per slot and is returned unchanged; a
     small one is redistributed round-robin (deterministic on retry, since
     Spark sorts rows before a round-robin repartition)."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without the RDD API (remote clients) keep the scan as is.
         return df
-    return df.repartition(slots)
+    return df if partitions >= slots else df.repartition(slots)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
