@@ -550,6 +550,12 @@ def customer_rfm_scores(purchases: DataFrame, as_of="2022-01-01 00:00:00") -> Da
         )
         .withColumn("_neg_recency", -F.col("recency_days"))
     )
+    # One row per customer, read by four actions (the count and three rank
+    # sketches): checkpoint it once instead of re-running the scan and dedupe.
+    from ledgerspark.session import checkpoint_root
+
+    checkpoint_root(purchases.sparkSession)
+    per = per.checkpoint()
     n = per.count()
     scored = count_strictly_lower(per, "monetary", "_lm")
     scored = count_strictly_lower(scored, "frequency", "_lf")

@@ -111,7 +111,7 @@ def spread(df: DataFrame) -> DataFrame:
     except Exception:
         # Sessions without the RDD API (remote clients) keep the scan as is.
         return df
-    return df if partitions >= slots else df.repartition(slots)
+    return df if partitions * 2 >= slots else df.repartition(slots)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
