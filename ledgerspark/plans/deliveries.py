@@ -263,7 +263,7 @@ def driver_shift_sessions(spark: SparkSession, root: str, gap_minutes: float = 1
     return an.driver_shift_sessions(current_deliveries(spark, root), gap_minutes)
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ SQL statements
 #
 # The same validation, typing and version choice stated in DuckDB SQL over
 # views named after the raw tables. Cell expressions are generated from the
