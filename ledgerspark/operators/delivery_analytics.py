@@ -99,9 +99,26 @@ def late_deliveries(current: DataFrame, limit_minutes: float = 60) -> DataFrame:
     )
 
 
-def known_time_zones() -> list[str]:
-    """IANA zone names known to the Python time zone database."""
-    return sorted(zoneinfo.available_timezones())
+def known_time_zones(spark=None) -> list[str]:
+    """IANA zone names known to the Python time zone database and, when the
+    session's JVM is reachable, also to Java's (the conversion runs there)."""
+    names = set(zoneinfo.available_timezones())
+    if spark is None:
+        return sorted(names)
+    try:
+        zone_id = spark.sparkContext._jvm.java.time.ZoneId
+        java_names = set(zone_id.getAvailableZoneIds())
+    except Exception:
+        return sorted(names)
+    known = names & java_names
+    for name in names - java_names:
+        # Java resolves some names (EST, GMT+0) without listing them.
+        try:
+            zone_id.of(name, zone_id.SHORT_IDS)
+            known.add(name)
+        except Exception:
+            pass
+    return sorted(known)
 
 
 def delivery_local_hour_profile(current: DataFrame) -> DataFrame:
@@ -111,7 +128,9 @@ def delivery_local_hour_profile(current: DataFrame) -> DataFrame:
     )
     local = F.convert_timezone(F.lit("UTC"), F.col("timezone"), utc_wall)
     return (
-        current.where(F.col("timezone").isin(known_time_zones()) & F.col("created_at_timestamp").isNotNull())
+        current.where(
+            F.col("timezone").isin(known_time_zones(current.sparkSession)) & F.col("created_at_timestamp").isNotNull()
+        )
         .groupBy("fleet", F.hour(local).cast("int").alias("local_hour"))
         .agg(F.count(F.lit(1)).alias("deliveries"))
     )
