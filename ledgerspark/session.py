@@ -3,7 +3,6 @@ work folder that jobs use for checkpoints, staged batches and result tables."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -65,11 +64,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, job: str) -> str:
-    """A new, empty folder for one run of ``job`` under the checkpoint root."""
-    path = f"{checkpoint_root(spark)}/ledgerspark/{job}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    """A new folder name for one run of ``job`` under the checkpoint root; the
+    first write creates the folder, on whatever storage holds the root."""
+    return f"{checkpoint_root(spark)}/ledgerspark/{job}-{uuid.uuid4().hex[:12]}"
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
