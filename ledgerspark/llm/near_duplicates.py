@@ -39,7 +39,7 @@ from ledgerspark.llm.shingles import WordHashes, mixed, shingle_sets
 SLOTS = 256  # a power of two
 ROWS = 6
 BANDS = SLOTS // ROWS
-PART = 2_000_000  # shingles that are signed at once
+PART_BYTES = 6_000_000  # of text signed at once
 CHUNK_SHINGLES = 3_000_000
 HUBS = 16
 
@@ -80,41 +80,20 @@ def band_keys(signature: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
-def _parts(lengths: list[int]) -> Iterator[tuple[int, int]]:
-    """Ranges of texts with about PART bytes each, so that memory is bounded."""
-    start = total = 0
-    for i, length in enumerate(lengths):
-        total += length
-        if total >= 6 * PART:
-            yield start, i + 1
-            start, total = i + 1, 0
-    if start < len(lengths):
-        yield start, len(lengths)
-
-
 def _sign(width: int):
     schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_key", pa.binary()), ("bands", pa.list_(pa.int64()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column("text").cast(pa.binary()).to_pylist()
-            for start, stop in _parts([len(t or b"") for t in texts]):
-                values, sizes = shingle_sets(texts[start:stop], width, _words)
-                ends = np.cumsum(sizes)
-                keys = [xxhash.xxh3_128_digest(values[e - s : e].tobytes()) if s else None for s, e in zip(sizes, ends)]
-                bands = np.zeros((len(sizes), BANDS), np.int64)
-                if len(values):
-                    bands[sizes > 0] = band_keys(superminhash(values, sizes[sizes > 0]))
-                offsets = pa.array(np.arange(len(sizes) + 1) * BANDS, pa.int32())
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column("doc_id").slice(start, stop - start),
-                        pa.array(sizes, pa.int64()),
-                        pa.array(keys, pa.binary()),
-                        pa.ListArray.from_arrays(offsets, pa.array(bands.reshape(-1))),
-                    ],
-                    schema=schema,
-                )
+        for batch in tables.text_parts(batches, PART_BYTES):
+            values, sizes = shingle_sets(batch.column("text").cast(pa.binary()).to_pylist(), width, _words)
+            ends = np.cumsum(sizes)
+            keys = [xxhash.xxh3_128_digest(values[e - s : e].tobytes()) if s else None for s, e in zip(sizes, ends)]
+            bands = np.zeros((len(sizes), BANDS), np.int64)
+            if len(values):
+                bands[sizes > 0] = band_keys(superminhash(values, sizes[sizes > 0]))
+            offsets = pa.array(np.arange(len(sizes) + 1) * BANDS, pa.int32())
+            arrays = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.ListArray.from_arrays(offsets, pa.array(bands.reshape(-1)))]
+            yield pa.RecordBatch.from_arrays(arrays, schema=schema)
 
     return run
 

@@ -6,6 +6,8 @@ import numpy as np
 import xxhash
 
 MAX_WORDS = 500_000
+# ASCII punctuation and symbols.
+MARKS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 MIX_A = np.uint64(0xBF58476D1CE4E5B9)
 MIX_B = np.uint64(0x94D049BB133111EB)
 

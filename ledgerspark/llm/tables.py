@@ -6,7 +6,9 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerspark.session import work_dir
 
@@ -24,6 +26,26 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small(df: DataFrame, rows: int) -> DataFrame:
+    """``df`` marked for a broadcast join if it has at most ``rows`` rows of a
+    few numbers each; a larger one is returned as it is and will be shuffled."""
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+
+
+def text_parts(batches: Iterable[pa.RecordBatch], size: int, text: str = "text") -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of text each, so that
+    what is computed from a batch stays small however long its texts are."""
+    for batch in batches:
+        start = total = 0
+        for i, length in enumerate(pc.binary_length(batch.column(text)).to_pylist()):
+            total += length or 0
+            if total >= size:
+                yield batch.slice(start, i + 1 - start)
+                start, total = i + 1, 0
+        if start < batch.num_rows:
+            yield batch.slice(start)
+
+
 def runs(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
     """Consecutive rows with equal ``keys``, one table per run, from batches of
     a partition that is sorted by those keys. A run may span batches."""
