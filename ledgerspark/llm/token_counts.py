@@ -32,7 +32,7 @@ from ledgerspark.llm import tables
 
 CHUNK_CHARS = 1 << 16
 MAX_STATES = 300_000
-MAX_WORDS = 500_000
+MAX_WORDS = 1_200_000
 
 # White space as the Unicode property White_Space lists it.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -42,6 +42,8 @@ SPLIT = regex.compile(
 )
 # Where white space follows other text a pre-token always ends, whatever came before.
 FIRST_BREAK = regex.compile(rf"(?<=[^{SPACE}])[{SPACE}]")
+# White space before a space: such a space doesn't start a pre-token of its own.
+DOUBLE_SPACE = re.compile(rf"[{SPACE}] ")
 LAST_BREAK = regex.compile(rf"(?r)(?<=[^{SPACE}])[{SPACE}]")
 
 
@@ -85,6 +87,7 @@ class CountingTransducer:
         self.beginnings = {t[:i] for t in self.tokens for i in range(1, len(t))}
         self.reset()
         self.words = WordCounts(self.count_word)
+        self.spaced = WordCounts(lambda word: self.count_piece(" " + word))
 
     def reset(self) -> None:
         """Forget compiled states; they are compiled again when needed."""
@@ -181,7 +184,11 @@ class CountingTransducer:
     def count(self, text: str, chunk_chars: int = CHUNK_CHARS) -> int:
         """Tokens of a whole text."""
         if len(text) <= chunk_chars:
-            return self.count_piece(text)
+            if DOUBLE_SPACE.search(text):
+                return self.count_piece(text)
+            # Every single space starts a piece that depends on nothing before it.
+            first, *rest = text.split(" ")
+            return self.count_piece(first) + sum(map(self.spaced.__getitem__, rest))
         maps = [self.state_map(text[i : i + chunk_chars]) for i in range(0, len(text), chunk_chars)]
         while len(maps) > 1:
             maps = [self.compose(*maps[i : i + 2]) if i + 1 < len(maps) else maps[i] for i in range(0, len(maps), 2)]
