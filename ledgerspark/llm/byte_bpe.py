@@ -16,6 +16,7 @@ import base64
 import heapq
 import os
 import struct
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -28,7 +29,7 @@ from ledgerspark.llm import tables
 
 # Split pattern of the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_WORDS = 400_000
+CACHED_WORDS = 400_000
 
 
 class PerfectHash:
@@ -95,14 +96,15 @@ class Encoder(dict):
     """Packed ids of the pre-tokens seen so far; a new one is encoded. When
     full it starts anew, which changes nothing but the time."""
 
-    def __init__(self, vocabulary: Vocabulary):
+    def __init__(self, vocabulary: Vocabulary, cached_words: int = CACHED_WORDS):
+        self.limit = cached_words
         self.split = regex.compile(PATTERN).findall
         self.ranks = Ranks(vocabulary)
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= MAX_WORDS:
+        if len(self) >= self.limit:
             self.clear()
-        if len(self.ranks) >= MAX_WORDS:
+        if len(self.ranks) >= self.limit:
             self.ranks.clear()
         text = word.encode()
         whole = self.ranks.vocabulary.rank(text)
@@ -139,16 +141,12 @@ class Encoder(dict):
         return b"".join(map(self.__getitem__, self.split(text)))
 
 
-_encoders: dict[str, Encoder] = {}
-_pieces: dict[str, dict[int, bytes]] = {}
-
-
 def load_vocabulary(spark: SparkSession, path: str):
     """Read a rank file on the driver, build its perfect hash once, and ship
     both to the tasks; their size depends on the vocabulary only."""
     with open(path, "rb") as file:
         content = file.read()
-    return xxhash.xxh3_128_hexdigest(content), spark.sparkContext.broadcast(Vocabulary(content))
+    return spark.sparkContext.broadcast(Vocabulary(content))
 
 
 def with_token_ids(docs: DataFrame, vocabulary, text: str = "text", into: str = "token_ids") -> DataFrame:
@@ -157,13 +155,12 @@ def with_token_ids(docs: DataFrame, vocabulary, text: str = "text", into: str =
     Null and empty texts have no ids (an empty value). Special tokens are
     ordinary text. ``vocabulary`` comes from :func:`load_vocabulary`.
     """
-    name, shipped = vocabulary
 
     @F.pandas_udf("binary")
-    def encoded(texts: pd.Series) -> pd.Series:
-        if name not in _encoders:
-            _encoders[name] = Encoder(shipped.value)
-        return texts.map(_encoders[name].encode)
+    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        encoder = Encoder(vocabulary.value)
+        for texts in batches:
+            yield texts.map(encoder.encode)
 
     return docs.withColumn(into, encoded(F.coalesce(F.col(text), F.lit(""))))
 
@@ -171,25 +168,40 @@ def with_token_ids(docs: DataFrame, vocabulary, text: str = "text", into: str =
 def with_decoded(rows: DataFrame, vocabulary, ids: str = "token_ids", into: str = "decoded") -> DataFrame:
     """``rows`` with the bytes that packed token ids stand for. Null ids give
     no bytes; an id outside the vocabulary is an error."""
-    name, shipped = vocabulary
 
     @F.pandas_udf("binary")
-    def decoded(packed: pd.Series) -> pd.Series:
-        if name not in _pieces:
-            _pieces[name] = dict(zip(shipped.value.ids, shipped.value.tokens))
-        piece = _pieces[name].__getitem__
-        return packed.map(lambda p: b"".join(map(piece, np.frombuffer(p, "<u4").tolist())))
+    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        piece = dict(zip(vocabulary.value.ids, vocabulary.value.tokens)).__getitem__
+        for packed in batches:
+            yield packed.map(lambda p: b"".join(map(piece, np.frombuffer(p, "<u4").tolist())))
 
     return rows.withColumn(into, decoded(F.coalesce(F.col(ids), F.lit(b""))))
 
 
+def with_round_trip(docs: DataFrame, vocabulary, text: str = "text", cached_words: int = CACHED_WORDS) -> DataFrame:
+    """``docs`` with ``token_ids`` and ``decoded`` as the two functions above
+    give them, made in one pass. ``cached_words`` bounds the memory of a task,
+    about 250 bytes a word; fewer words cost time, never results."""
+
+    @F.pandas_udf("token_ids binary, decoded binary")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder = Encoder(vocabulary.value, cached_words)
+        piece = dict(zip(vocabulary.value.ids, vocabulary.value.tokens)).__getitem__
+        for texts in batches:
+            packed = texts.map(encoder.encode)
+            yield pd.DataFrame({"token_ids": packed, "decoded": packed.map(lambda p: b"".join(map(piece, np.frombuffer(p, "<u4").tolist())))})
+
+    # A generator keeps the optimizer from running the function once per field.
+    return docs.select("*", F.inline(F.array(both(F.coalesce(F.col(text), F.lit(""))))))
+
+
 def document_token_ids(spark: SparkSession, root: str, vocabulary_path: str | None = None) -> DataFrame:
     """Encode every whole document, decode the ids again, and return digests
     of both, so that two runs or two encoders can be compared row by row."""
     path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     vocabulary = load_vocabulary(spark, path)
     docs = tables.read(spark, root, "documents").select("doc_id", "text")
-    return with_decoded(with_token_ids(docs, vocabulary), vocabulary).select(
+    return with_round_trip(docs, vocabulary).select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

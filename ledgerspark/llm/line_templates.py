@@ -28,7 +28,7 @@ DEPTH = 3
 MIN_TOKENS = 5
 MIN_DOCUMENTS = 3
 FILTER_BITS = 1 << 26
-PART_BYTES = 8_000_000
+PART_BYTES = 4_000_000
 LEAF_TOKENS = 2_000_000
 VARIABLE = 0  # token code that matches everything
 
@@ -45,18 +45,15 @@ class Codes(dict):
     """32-bit codes of the tokens seen so far; tokens with digits are variable."""
 
     def __missing__(self, token: bytes) -> int:
-        if len(self) > 400_000:
+        if len(self) > 150_000:
             self.clear()
         code = self[token] = VARIABLE if DIGIT.search(token) else xxhash.xxh32_intdigest(token) or 1
         return code
 
 
-_codes = Codes()
-
-
-def leaf_of(tokens: list[bytes]) -> int:
+def leaf_of(tokens: list[bytes], codes: Codes) -> int:
     """Leaf of the tree: a hash of the token count and the leading tokens."""
-    key = np.array([len(tokens), *map(_codes.__getitem__, tokens[:DEPTH])], np.uint64)
+    key = np.array([len(tokens), *map(codes.__getitem__, tokens[:DEPTH])], np.uint64)
     return xxhash.xxh3_64_intdigest(key.tobytes())
 
 
@@ -66,11 +63,12 @@ def split_lines(text: bytes | None) -> list[bytes]:
 
 def _leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hashes of the leaves in each document, each once."""
+    known = Codes()
     for batch in tables.text_parts(batches, PART_BYTES):
         found: list[int] = []
         for text in batch.column("text").to_pylist():
             split = (line.split() for line in split_lines(text))
-            found.extend({leaf_of(tokens) for tokens in split if len(tokens) >= MIN_TOKENS})
+            found.extend({leaf_of(tokens, known) for tokens in split if len(tokens) >= MIN_TOKENS})
         yield pa.RecordBatch.from_arrays([pa.array(np.array(found, np.uint64).view(np.int64))], names=["leaf"])
 
 
@@ -78,6 +76,7 @@ def _candidates(bits: np.ndarray):
     """Lines whose leaf may occur in enough documents, with their token codes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = Codes()
         for batch in tables.text_parts(batches, PART_BYTES):
             rows: list[tuple] = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
@@ -85,10 +84,10 @@ def _candidates(bits: np.ndarray):
                     tokens = line.split()
                     if len(tokens) < MIN_TOKENS:
                         continue
-                    leaf = leaf_of(tokens)
+                    leaf = leaf_of(tokens, known)
                     bit = leaf % FILTER_BITS
                     if int(bits[bit >> 6]) >> (bit & 63) & 1:
-                        codes = np.fromiter(map(_codes.__getitem__, tokens), np.uint32, len(tokens)).tobytes()
+                        codes = np.fromiter(map(known.__getitem__, tokens), np.uint32, len(tokens)).tobytes()
                         signed = leaf - 2**64 if leaf >= 2**63 else leaf
                         rows.append((doc_id, number, signed, xxhash.xxh3_64_intdigest(codes) - 2**63, codes))
             columns = zip(*rows) if rows else [[]] * 5

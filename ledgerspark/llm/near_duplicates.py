@@ -39,12 +39,10 @@ from ledgerspark.llm.shingles import WordHashes, mixed, shingle_sets
 SLOTS = 256  # a power of two
 ROWS = 6
 BANDS = SLOTS // ROWS
-PART_BYTES = 6_000_000  # of text signed at once
+PART_BYTES = 3_000_000  # of text signed at once
 CHUNK_SHINGLES = 3_000_000
 HUBS = 16
 
-_words = WordHashes()
-
 
 def superminhash(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Signatures (documents x SLOTS, unsigned 32-bit: visit number, then 24
@@ -84,8 +82,9 @@ def _sign(width: int):
     schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_key", pa.binary()), ("bands", pa.list_(pa.int64()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
         for batch in tables.text_parts(batches, PART_BYTES):
-            values, sizes = shingle_sets(batch.column("text").cast(pa.binary()).to_pylist(), width, _words)
+            values, sizes = shingle_sets(batch.column("text").cast(pa.binary()).to_pylist(), width, hashes)
             ends = np.cumsum(sizes)
             keys = [xxhash.xxh3_128_digest(values[e - s : e].tobytes()) if s else None for s, e in zip(sizes, ends)]
             bands = np.zeros((len(sizes), BANDS), np.int64)
@@ -145,11 +144,12 @@ def _search(width: int, percent: int):
     names = ["doc_id", "candidate", "chunk", "root", "visits"]
 
     def run(batches):
+        hashes = WordHashes()
         for rows in tables.runs(batches, ["candidate", "chunk"]):
             ids = rows.column("doc_id").to_numpy()
             order = np.argsort(ids, kind="stable")
             texts = rows.column("text").cast(pa.binary()).to_pylist()
-            values, sizes = shingle_sets([texts[i] for i in order], width, _words)
+            values, sizes = shingle_sets([texts[i] for i in order], width, hashes)
             group, reached = linked_groups(values, sizes, percent)
             largest = np.bincount(group).argmax()
             hubs = np.zeros(len(group), bool)
@@ -172,10 +172,10 @@ def _receive(width: int, percent: int):
     """Links between the residents of a chunk and visitors from other chunks."""
 
     def run(batches):
-        resident = None
+        resident, hashes = None, WordHashes()
         for rows in tables.runs(batches, ["candidate", "chunk", "part"]):
             texts = rows.column("text").cast(pa.binary()).to_pylist()
-            values, sizes = shingle_sets(texts, width, _words)
+            values, sizes = shingle_sets(texts, width, hashes)
             roots = rows.column("root").to_numpy()
             if rows.column("part")[0].as_py() < 0:
                 known, codes = np.unique(values, return_inverse=True)

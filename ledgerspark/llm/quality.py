@@ -26,7 +26,8 @@ from ledgerspark.llm.shingles import words
 BUCKETS = 1 << 16
 RANK = 8
 TRAINING_ROWS = 8000
-CACHED_WORDS = 500_000
+CACHED_WORDS = 150_000
+PART_BYTES = 3_000_000
 
 UPPER = bytes(range(65, 91))
 LOWER = bytes(range(97, 123))
@@ -47,9 +48,6 @@ class Buckets(dict):
         return value
 
 
-_buckets = Buckets()
-
-
 def statistics(text: bytes, split: list[bytes], distinct: int) -> list[float]:
     """Structure of a text: shares of character kinds, repetition, word, line
     and text length, each scaled to about 0 to 1."""
@@ -63,13 +61,13 @@ def statistics(text: bytes, split: list[bytes], distinct: int) -> list[float]:
     ]
 
 
-def features(batch: pa.RecordBatch, metadata: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def features(batch: pa.RecordBatch, metadata: list[str], buckets: Buckets) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(word buckets of all texts, words per text, dense features per text)."""
     ids, sizes, dense = [], [], []
     for text in batch.column("text").cast(pa.binary()).to_pylist():
         split = words(text)
         distinct = set(split)
-        ids.append(np.fromiter(map(_buckets.__getitem__, distinct), np.int32, len(distinct)))
+        ids.append(np.fromiter(map(buckets.__getitem__, distinct), np.int32, len(distinct)))
         sizes.append(len(distinct))
         dense.append(statistics(text or b"", split, len(distinct)))
     known = np.array(dense, np.float32).reshape(len(sizes), STATISTICS)
@@ -156,8 +154,9 @@ def train(docs: DataFrame, labels: DataFrame, metadata: list[str], rows: int = T
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, sizes, dense = features(batch, metadata)
+        buckets = Buckets()
+        for batch in tables.text_parts(batches, PART_BYTES):
+            ids, sizes, dense = features(batch, metadata, buckets)
             ends = np.cumsum(sizes)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -184,9 +183,11 @@ def with_quality(docs: DataFrame, model: FactorisationMachine, metadata: list[st
     columns = [F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), *[F.col(c).cast("double").alias(c) for c in metadata]]
 
     @F.pandas_udf("double")
-    def scored(rows):
-        batch = pa.RecordBatch.from_pandas(rows, preserve_index=False)
-        return pd.Series(shipped.value.score(*features(batch, metadata)))
+    def scored(frames: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
+        buckets = Buckets()
+        for frame in frames:
+            parts = tables.text_parts([pa.RecordBatch.from_pandas(frame, preserve_index=False)], PART_BYTES)
+            yield pd.Series(np.concatenate([shipped.value.score(*features(part, metadata, buckets)) for part in parts] or [np.zeros(0)]))
 
     return docs.withColumn(into, scored(F.struct(*columns)))
 

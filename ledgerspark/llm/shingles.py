@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-MAX_WORDS = 500_000
+MAX_WORDS = 150_000
 # ASCII punctuation and symbols.
 MARKS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 MIX_A = np.uint64(0xBF58476D1CE4E5B9)
