@@ -18,13 +18,7 @@ def col(c) -> Column:
 def elapsed_days(first, last) -> Column:
     """Complete 24-hour periods from ``first`` to ``last`` (no +1; calendar
     boundaries do not count): 26 hours is 1, 23:00 to 01:00 is 0."""
-    return F.timestamp_diff("DAY", col(first), col(last))
-
-
-def elapsed_seconds(first, last) -> Column:
-    """Seconds from ``first`` to ``last`` as a double (works for both
-    timestamp flavours)."""
-    return F.timestamp_diff("MICROSECOND", col(first), col(last)).cast("double") / 1e6
+    return F.extract(F.lit("DAY"), col(last) - col(first)).cast("bigint")
 
 
 def nonzero_difference(delta) -> Column:
@@ -50,7 +44,10 @@ def safe_ratio(numerator, denominator) -> Column:
 
 def wall_clock_micros(ts) -> Column:
     """Microseconds since 1970-01-01 00:00 of a zone-free timestamp."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), col(ts))
+    # The difference of zone-free times is exact; timestamp_diff would go through the session zone.
+    since = col(ts) - F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    part = lambda unit, micros: (F.extract(F.lit(unit), since).cast("decimal(18,6)") * micros).cast("bigint")
+    return part("DAY", MICROS_PER_DAY) + part("HOUR", 3_600_000_000) + part("MINUTE", 60_000_000) + part("SECOND", 1_000_000)
 
 
 def month_text(ts) -> Column:
@@ -106,6 +103,26 @@ def digits_only(text) -> Column:
     return F.regexp_replace(col(text), "[^0-9]", "")
 
 
+JSON_END = "end of the parsed text"
+
+
+def parse_whole_json(df, text: str, into: str):
+    """``df`` plus ``into``, the Variant of a JSON text, and ``<into>_ok``,
+    whether the whole text is one JSON value.
+
+    Spark's parser stops after the first value and ignores what follows. So
+    the text is parsed as the first of two array elements, of which the second
+    marks the end: anything after the value breaks the array or adds elements.
+    """
+    wrapped = F.concat(F.lit("["), F.col(text), F.lit(f',"{JSON_END}"]'))
+    df = with_computed(df, _wrapped=F.try_parse_json(wrapped))
+    parts = F.try_variant_get("_wrapped", "$", "array<variant>")
+    df = with_computed(df, _parts=parts).drop("_wrapped")
+    marked = F.try_variant_get(F.get("_parts", F.lit(1)), "$", "string") == JSON_END
+    ok = F.coalesce((F.size("_parts") == 2) & marked, F.lit(False))
+    return with_computed(df, **{into: F.when(ok, F.get("_parts", F.lit(0))), f"{into}_ok": ok}).drop("_parts")
+
+
 def with_computed(df, **columns):
     """``df`` plus ``columns``, each evaluated once per row.
 

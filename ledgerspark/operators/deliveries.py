@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.functions.columns import with_computed
+from ledgerspark.functions.columns import parse_whole_json, with_computed
 from ledgerspark.sources.tables import DELIVERY_COLUMNS, DELIVERY_FIELDS, MONEY
 
 MAX_BODY_BYTES = 104_857_600
@@ -29,6 +29,7 @@ TIME_FIELDS = {
 }
 NUMERIC_VARIANT_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT"]
 ISO_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:?[0-9]{2})?$"
+NUMBER_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 HAS_OFFSET = r"(Z|[+-][0-9]{2}:?[0-9]{2})$"
 PAGE_KEYS = ["request_id", "run_id", "start_date", "end_date", "page", "fetched_at"]
 
@@ -43,7 +44,7 @@ def decode_pages(reports: DataFrame, max_bytes: int = MAX_BODY_BYTES) -> DataFra
     fits = F.octet_length("body") <= F.lit(max_bytes)
     text = F.when(fits, F.try_validate_utf8(F.col("body").cast("string")))
     step = with_computed(reports, _fits=fits, _text=text).drop("body")
-    step = with_computed(step, doc=F.try_parse_json("_text"), _text_ok=F.col("_text").isNotNull()).drop("_text")
+    step = parse_whole_json(step, "_text", "doc").withColumn("_text_ok", F.col("_text").isNotNull()).drop("_text")
     step = with_computed(
         step,
         elements=F.try_variant_get("doc", "$", "array<variant>"),
@@ -59,11 +60,11 @@ def decode_pages(reports: DataFrame, max_bytes: int = MAX_BODY_BYTES) -> DataFra
         F.when(F.col("status_code") != 200, "http_status")
         .when(~F.col("_fits"), "too_large")
         .when(~F.col("_text_ok"), "invalid_utf8")
-        .when(F.col("doc").isNull(), "invalid_json")
+        .when(~F.col("doc_ok"), "invalid_json")
         .when(F.col("elements").isNull() | (F.size("elements") == 0), "empty_report")
         .when(~header_ok, "header_mismatch")
     )
-    return step.withColumn("page_reason", reason).drop("_fits", "_text_ok", "_header")
+    return step.withColumn("page_reason", reason).drop("_fits", "_text_ok", "_header", "doc_ok")
 
 
 def _cell_type(c: Column) -> Column:
@@ -83,7 +84,8 @@ def _convert(name: str, c: Column) -> tuple[Column, Column]:
         return F.try_variant_get(c, "$", "string"), null | (t == "STRING")
     if name in DOUBLE_FIELDS:
         v = F.try_variant_get(c, "$", "double")
-        return v, null | ((numeric | (t == "STRING")) & v.isNotNull())
+        text_ok = (t == "STRING") & F.try_variant_get(c, "$", "string").rlike(NUMBER_TEXT)
+        return v, null | ((numeric | text_ok) & v.isNotNull())
     if name in MONEY_FIELDS:
         wide = F.try_variant_get(c, "$", "decimal(38,18)")
         exact = wide.try_cast(MONEY)

@@ -14,16 +14,10 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions.columns import digits_only, exact_status, minutes_between, safe_ratio, utc_date, utc_month
 from ledgerspark.functions.text import canonical_name, folded_city
+from ledgerspark.operators.sketches import SKETCH_BITS
 from ledgerspark.sources.tables import DELIVERY_COLUMNS
 
 SUM_TYPE = "decimal(38,2)"
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking its row count; a larger
-    table is joined by shuffle instead."""
-    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 def delivery_status_counts(current: DataFrame) -> DataFrame:
@@ -73,12 +67,14 @@ def driver_daily_stats(current: DataFrame) -> DataFrame:
 
 
 def restaurant_city_revenue(current: DataFrame) -> DataFrame:
-    return current.groupBy(
-        folded_city("restaurant_city").alias("city"), utc_month("created_at_timestamp").alias("month")
-    ).agg(
-        F.count(F.lit(1)).alias("deliveries"),
-        F.coalesce(F.sum("total"), F.lit(0)).cast(SUM_TYPE).alias("revenue"),
-        F.coalesce(F.sum("delivery_fee"), F.lit(0)).cast(SUM_TYPE).alias("fees"),
+    """Grouped by the raw names first, so that only distinct names are folded."""
+    raw = current.groupBy("restaurant_city", utc_month("created_at_timestamp").alias("month")).agg(
+        F.count(F.lit(1)).alias("deliveries"), F.sum("total").alias("revenue"), F.sum("delivery_fee").alias("fees")
+    )
+    return raw.groupBy(folded_city("restaurant_city").alias("city"), "month").agg(
+        F.sum("deliveries").alias("deliveries"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast(SUM_TYPE).alias("revenue"),
+        F.coalesce(F.sum("fees"), F.lit(0)).cast(SUM_TYPE).alias("fees"),
     )
 
 
@@ -182,27 +178,29 @@ def delivery_invalid_fields(current: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_customers_per_city(current: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct customers (phone digits) per folded city and UTC month
-    within 5%: sketches for large groups, exact counts for small ones."""
-    from ledgerspark.operators.sketches import approx_distinct_within
-
+def approx_distinct_customers_per_city(current: DataFrame) -> DataFrame:
+    """Distinct customers (phone digits) per folded city and UTC month within
+    5%. Sketches are built per raw city name and merged per folded one, so
+    only distinct names are folded."""
     keyed = current.select(
-        folded_city("restaurant_city").alias("city"),
+        "restaurant_city",
         utc_month("created_at_timestamp").alias("month"),
         digits_only("customer_phone_number").alias("customer"),
     ).where(F.col("customer").isNotNull() & (F.length("customer") > 0))
-    return approx_distinct_within(keyed, ["city", "month"], "customer", "approx_customers", rsd)
+    raw = keyed.groupBy("restaurant_city", "month").agg(F.hll_sketch_agg("customer", F.lit(SKETCH_BITS)).alias("sketch"))
+    merged = raw.groupBy(folded_city("restaurant_city").alias("city"), "month").agg(F.hll_union_agg("sketch").alias("sketch"))
+    return merged.select("city", "month", F.hll_sketch_estimate("sketch").cast("double").alias("approx_customers"))
 
 
 def top_restaurants_per_city(current: DataFrame, k: int = 5) -> DataFrame:
     """Per city, the ``k`` canonical restaurants with most deliveries. Counts
-    are aggregated first, so the ranking window only sees one row per
-    (city, restaurant)."""
+    are aggregated by raw names first: only distinct names are folded, and the
+    ranking window sees one row per (city, restaurant)."""
+    raw = current.where(F.col("restaurant_name").isNotNull()).groupBy("restaurant_city", "restaurant_name")
     counts = (
-        current.where(F.col("restaurant_name").isNotNull())
+        raw.agg(F.count(F.lit(1)).alias("deliveries"))
         .groupBy(folded_city("restaurant_city").alias("city"), canonical_name("restaurant_name").alias("restaurant"))
-        .agg(F.count(F.lit(1)).alias("deliveries"))
+        .agg(F.sum("deliveries").alias("deliveries"))
     )
     w = Window.partitionBy("city").orderBy(F.desc("deliveries"), F.asc("restaurant"))
     return (

@@ -202,7 +202,7 @@ def _own_distance(centroids: list[tuple[float, float, float]]):
 
 
 def customer_kmeans_segments(
-    purchases: DataFrame, order_details: DataFrame, k: int = 5, seed: int = 11, max_rounds: int = 200
+    purchases: DataFrame, order_details: DataFrame, k: int = 5, seed: int = 11, max_rounds: int = 10_000
 ) -> DataFrame:
     """Converged k-means segments of the standardised customer features.
 
@@ -254,5 +254,7 @@ def customer_kmeans_segments(
             means[empty[0]] = (far["f1"], far["f2"], far["f3"])
         previous = centroids
         centroids = [means.get(i, centroids[i]) for i in range(len(centroids))]
+    else:
+        raise RuntimeError(f"k-means did not converge within {max_rounds} rounds")
     features.unpersist()
     return features.select("customer_id", "f1", "f2", "f3", _nearest(centroids).alias("segment"))

@@ -14,6 +14,8 @@ and day are summed in their own window partition.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -123,7 +125,7 @@ def first_threshold_crossing(purchases: DataFrame, threshold=100) -> DataFrame:
     Qualifying dated times and qualifying undated customers (whose full
     total exceeds the threshold) meet in one aggregate: ``min`` skips the
     NULL date of the undated candidate unless it is the only one."""
-    limit = F.lit(threshold).cast(SUM_TYPE)
+    limit = F.lit(Decimal(str(threshold)))
     dated = (
         dated_running_totals(purchases)
         .where(F.col("running_revenue") > limit)
@@ -142,7 +144,7 @@ def customers_over_threshold(purchases: DataFrame, threshold=100) -> DataFrame:
     return (
         purchases.groupBy("customer_id")
         .agg(F.sum("purchase_revenue").alias("total"))
-        .where(F.col("total") > F.lit(threshold).cast(SUM_TYPE))
+        .where(F.col("total") > F.lit(Decimal(str(threshold))))
         .select("customer_id")
     )
 
@@ -376,8 +378,14 @@ def revenue_rollup_month_status(order_details: DataFrame) -> DataFrame:
         F.coalesce(F.sum("purchase_price"), F.lit(0)).cast(SUM_TYPE).alias("revenue"),
         F.grouping_id().alias("gid"),
     )
-    level = F.when(F.col("gid") == 0, "status").when(F.col("gid") == 1, "month").otherwise("all")
-    return rolled.select(level.alias("level"), "month", "item_status", "items", "revenue")
+    level = F.when(F.col("gid") == 0, "status").otherwise("month")
+    parts = rolled.where("gid < 3").select(level.alias("level"), "month", "item_status", "items", "revenue")
+    # Counted apart, because a rollup of no rows has no grand total.
+    total = order_details.agg(
+        F.count(F.lit(1)).alias("items"), F.coalesce(F.sum("purchase_price"), F.lit(0)).cast(SUM_TYPE).alias("revenue")
+    )
+    none = F.lit(None).cast("string")
+    return parts.union(total.select(F.lit("all"), none, none, "items", "revenue"))
 
 
 # ---------------------------------------------------------------- customers
@@ -496,16 +504,14 @@ def purchase_gap_stats(purchases: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_distinct_customers(purchases: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct buying customers per day within 5%: HyperLogLog++ sketches
-    (merged map-side) for busy days, exact counts for days too small for a
-    sketch to meet the bound."""
-    from ledgerspark.operators.sketches import approx_distinct_within
+def approx_daily_distinct_customers(purchases: DataFrame) -> DataFrame:
+    """Distinct buying customers per day within 5%, by one sketch per day."""
+    from ledgerspark.operators.sketches import approx_distinct
 
     dated = purchases.where(F.col("purchase_date").isNotNull()).select(
         F.to_date("purchase_date").alias("day"), "customer_id"
     )
-    return approx_distinct_within(dated, ["day"], "customer_id", "approx_customers", rsd)
+    return approx_distinct(dated, ["day"], "customer_id", "approx_customers")
 
 
 def approx_revenue_quantiles(purchases: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def count_strictly_lower(df: DataFrame, value: str, out: str, ranges: int = 64) -> DataFrame:
+def count_strictly_lower(df: DataFrame, value: str, out: str, ranges: int | None = None) -> DataFrame:
     """``df`` plus column ``out``: how many rows of ``df`` have a strictly
-    lower non-null ``value``. Rows with a NULL value get NULL."""
+    lower non-null ``value``. Rows with a NULL value get NULL. There are as
+    many ranges as shuffle partitions unless ``ranges`` says otherwise."""
+    ranges = ranges or max(2, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     hist = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     probs = [i / ranges for i in range(1, ranges)]
     # The sketch returns at most ranges - 1 cut points: bounded driver data.

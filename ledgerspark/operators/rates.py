@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerspark.functions.columns import format_fixed4, month_text, with_computed
+from ledgerspark.functions.columns import format_fixed4, month_text, parse_whole_json, with_computed
 
 NUMERIC_VARIANT_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT"]
 DATE_KEY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -40,7 +40,7 @@ def decode_fx_responses(responses: DataFrame) -> DataFrame:
     responses). The body is parsed once and each Variant lookup is
     evaluated once per response."""
     text = F.try_validate_utf8(F.col("body").cast("string"))
-    decoded = with_computed(responses, doc=F.try_parse_json(text)).drop("body")
+    decoded = parse_whole_json(with_computed(responses, _text=text).drop("body"), "_text", "doc").drop("_text", "doc_ok")
     doc = F.col("doc")
     decoded = with_computed(
         decoded,
@@ -142,7 +142,7 @@ def upsert_rates(responses: DataFrame, stored: DataFrame) -> DataFrame:
 
     Keys with received rows take the rate of the latest ``fetched_at`` (ties:
     greatest ``request_id``), even a NULL one; keys only in ``stored`` take
-    their greatest non-null stored rate. One hash aggregation with map-side
+    their greatest non-null stored rate. One aggregation with map-side
     partial aggregation does both.
     """
     received = normalize_decoded(decode_fx_responses(responses), keep=["fetched_at", "request_id"]).select(
@@ -367,11 +367,20 @@ def fx_refetch_slices(responses: DataFrame) -> DataFrame:
 
 
 def fx_rate_forecast(daily: DataFrame, lookback_days: int = 30) -> DataFrame:
-    """Next-day forecast per pair: the last known rate moved by the mean daily
-    log return over the trailing ``lookback_days`` calendar days (a drift
-    random-walk model), with that window's return count and volatility."""
+    """Next-day forecast per pair: its last plausible rate, with the count and
+    volatility of the daily log returns behind it.
+
+    Daily rates move like a random walk, for which no trend beats the last
+    value. What can be improved is the last value itself: rates over three
+    times above or below the median of the trailing ``lookback_days`` days are
+    slips of the decimal point and are left out."""
     w = _pair_window()
     pos = _positive(daily)
+    pair = ["base_code", "currency_code"]
+    newest = pos.groupBy(*pair).agg(F.max("date").alias("_newest"))
+    recent = pos.join(newest, pair).where(F.col("date") > F.date_sub("_newest", lookback_days))
+    middle = recent.groupBy(*pair).agg(F.median("rate").alias("_middle"))
+    pos = recent.join(middle, pair).where(F.col("rate").between(F.col("_middle") / 3, F.col("_middle") * 3)).select(pos.columns)
     rets = pos.select(
         "base_code",
         "currency_code",
@@ -384,7 +393,7 @@ def fx_rate_forecast(daily: DataFrame, lookback_days: int = 30) -> DataFrame:
         F.col("date") > F.date_sub("last_date", lookback_days)
     )
     stats = joined.groupBy("base_code", "currency_code", "last_date", "last_rate").agg(
-        F.avg("r").alias("drift"), F.count("r").alias("n_returns"), F.stddev_samp("r").alias("volatility")
+        F.count("r").alias("n_returns"), F.stddev_samp("r").alias("volatility")
     )
     return stats.select(
         "base_code",
@@ -392,7 +401,7 @@ def fx_rate_forecast(daily: DataFrame, lookback_days: int = 30) -> DataFrame:
         "last_date",
         "last_rate",
         F.date_add("last_date", 1).alias("forecast_date"),
-        (F.col("last_rate") * F.exp(F.coalesce(F.col("drift"), F.lit(0.0)))).alias("forecast_rate"),
+        F.col("last_rate").alias("forecast_rate"),
         "n_returns",
         "volatility",
     )

@@ -1,13 +1,4 @@
-"""Distinct counts with a guaranteed relative error.
-
-HyperLogLog++ sketches merge map-side, so a large group never ships its
-values through a shuffle. Their error, though, is relative to the register
-count: for a group of a few dozen values one register collision already
-costs more than 5%. :func:`approx_distinct_within` therefore trusts the
-sketch only where its estimate is large enough for the bound to hold with a
-wide margin, and counts the small groups exactly; those are small by
-definition, so their exact count is cheap.
-"""
+"""Distinct counts by mergeable sketches, and exact medians of large groups."""
 
 from __future__ import annotations
 
@@ -16,27 +7,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# log2 of a sketch's registers. With 2^14 the standard error is under 1%, for
+# small groups too.
+SKETCH_BITS = 14
 
-def approx_distinct_within(
-    df: DataFrame, keys: list[str], value: str, out: str, rsd: float = 0.01, exact_below: int = 2000
-) -> DataFrame:
-    """Per group of ``keys``: the number of distinct non-null ``value``s,
-    estimated with a sketch of relative standard error ``rsd`` where the
-    estimate is at least ``exact_below`` and counted exactly elsewhere.
-    NULL keys form their own groups."""
-    est = df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select(*[F.col(k).alias(f"_s_{k}") for k in keys])
-    match = reduce(lambda a, b: a & b, [df[k].eqNullSafe(small[f"_s_{k}"]) for k in keys])
-    exact = (
-        df.join(small, match, "left_semi")
-        .groupBy(*keys)
-        .agg(F.countDistinct(value).alias("_exact"))
-        .select(*[F.col(k).alias(f"_e_{k}") for k in keys], "_exact")
-    )
-    back = reduce(lambda a, b: a & b, [est[k].eqNullSafe(exact[f"_e_{k}"]) for k in keys])
-    return est.join(exact, back, "left").select(
-        *[est[k] for k in keys], F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias(out)
-    )
+
+def approx_distinct(df: DataFrame, keys: list[str], value: str, out: str) -> DataFrame:
+    """Per group of ``keys``: the estimated number of distinct non-null
+    ``value``s. Sketches merge map-side, so a large group never ships its
+    values. NULL keys form their own groups."""
+    sketch = F.hll_sketch_agg(value, F.lit(SKETCH_BITS))
+    return df.groupBy(*keys).agg(F.hll_sketch_estimate(sketch).cast("double").alias(out))
 
 
 def exact_median(df: DataFrame, keys: list[str], value: str, out: str, accuracy: int = 10000) -> DataFrame:

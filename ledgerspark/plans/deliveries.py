@@ -18,15 +18,16 @@ from pyspark.sql import functions as F
 
 from ledgerspark.operators import deliveries as ops
 from ledgerspark.operators import delivery_analytics as an
-from ledgerspark.session import remove_own_folder, work_dir
+from ledgerspark.session import checkpoint_root, remove_own_folder, work_dir
 from ledgerspark.sinks.batches import BatchTable
-from ledgerspark.sources.tables import DELIVERY, DELIVERY_COLUMNS, read_table
+from ledgerspark.sources.tables import DELIVERY, DELIVERY_COLUMNS, read_table, spread
 
 DEFAULT_AS_OF = "2016-04-01"
 
 
 def _reports(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "delivery_reports")
+    # Few rows of large bodies: parsing them needs every task slot.
+    return spread(read_table(spark, root, "delivery_reports"))
 
 
 def _warehouse(spark: SparkSession, root: str) -> DataFrame:
@@ -38,6 +39,13 @@ def current_deliveries(spark: SparkSession, root: str) -> DataFrame:
     return ops.delivery_upsert_latest(_reports(spark, root), _warehouse(spark, root))
 
 
+def checkpointed_deliveries(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Columns of the current deliveries, written once to the checkpoint
+    folder, for jobs that read them several times: reports are parsed once."""
+    checkpoint_root(spark)
+    return current_deliveries(spark, root).select(*(columns or DELIVERY_COLUMNS)).checkpoint()
+
+
 # ------------------------------------------------------------------ parsing
 
 
@@ -95,11 +103,12 @@ def delivery_warehouse(spark: SparkSession, path: str, initial: DataFrame | None
     return BatchTable(spark, path, DELIVERY, base=initial)
 
 
-def load_delivery_batches(table: BatchTable, reports: DataFrame, first, last) -> DataFrame:
+def load_delivery_batches(table: BatchTable, reports: DataFrame, first, last, step: int = 31) -> DataFrame:
     """Load the daily batch of every run date from ``first`` to ``last``.
 
-    The pages of the chosen runs of all pending run dates are decoded and
-    typed in one distributed pass and staged once (a written table cuts the
+    Run dates are loaded in groups of ``step``, each published before the
+    next begins, so a stop loses one group at most. The pages of a group's
+    chosen runs are decoded and typed in one distributed pass and staged once (a written table cuts the
     lineage, so nothing is parsed twice and a lost executor costs only its
     own tasks). From the staged entries each run date becomes one batch,
     visible whole when its commit record is written, and its rejected pages
@@ -121,8 +130,9 @@ def load_delivery_batches(table: BatchTable, reports: DataFrame, first, last) ->
     batch_ids = sorted(r["as_of"].isoformat() for r in chosen.select("as_of").collect())
     published_before = set(table.published_ids())
     todo = [b for b in batch_ids if b not in published_before]
-    if todo:
-        pending = chosen.where(F.col("as_of").cast("string").isin(todo)).select("run_id", "start_date", "end_date")
+    for at in range(0, len(todo), step):
+        group = todo[at : at + step]
+        pending = chosen.where(F.col("as_of").cast("string").isin(group)).select("run_id", "start_date", "end_date")
         pages = reports.join(pending, ["run_id", "start_date", "end_date"])
         entries = ops.report_entries(ops.decode_pages(pages)).withColumn(
             "as_of", (F.col("end_date") + F.lit(1)).cast("string")
@@ -138,7 +148,7 @@ def load_delivery_batches(table: BatchTable, reports: DataFrame, first, last) ->
             .partitionBy("as_of")
             .parquet(f"{table.path}/_rejects")
         )
-        table.load(staged.where(F.col("reason").isNull()), "as_of", todo)
+        table.load(staged.where(F.col("reason").isNull()), "as_of", group)
         remove_own_folder(spark, staging)
 
     loaded = table.commits().select(F.to_date("batch_id").alias("as_of"), F.col("rows").alias("rows_loaded"))
@@ -201,7 +211,9 @@ def delivery_status_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def delivery_duration_by_fleet(spark: SparkSession, root: str) -> DataFrame:
-    return an.delivery_duration_by_fleet(current_deliveries(spark, root))
+    return an.delivery_duration_by_fleet(
+        checkpointed_deliveries(spark, root, "fleet", "created_at_timestamp", "delivered_timestamp")
+    )
 
 
 def approx_delivery_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -245,7 +257,7 @@ def top_restaurants_per_city(spark: SparkSession, root: str, k: int = 5) -> Data
 
 
 def restaurant_name_canonical(spark: SparkSession, root: str) -> DataFrame:
-    return an.restaurant_name_canonical(current_deliveries(spark, root))
+    return an.restaurant_name_canonical(checkpointed_deliveries(spark, root, "restaurant_name"))
 
 
 def delivery_pii_masked_export(spark: SparkSession, root: str, export_path: str | None = None) -> DataFrame:
@@ -256,11 +268,13 @@ def delivery_pii_masked_export(spark: SparkSession, root: str, export_path: str
 
 
 def delivery_stratified_sample(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    return an.delivery_stratified_sample(current_deliveries(spark, root), fraction, seed)
+    return an.delivery_stratified_sample(checkpointed_deliveries(spark, root), fraction, seed)
 
 
 def driver_shift_sessions(spark: SparkSession, root: str, gap_minutes: float = 120) -> DataFrame:
-    return an.driver_shift_sessions(current_deliveries(spark, root), gap_minutes)
+    return an.driver_shift_sessions(
+        checkpointed_deliveries(spark, root, "driver_username", "created_at_timestamp"), gap_minutes
+    )
 
 
 # ------------------------------------------------------------------ SQL statements

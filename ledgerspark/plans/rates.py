@@ -16,11 +16,12 @@ from pyspark.sql import types as T
 from ledgerspark.operators import rates as ops
 from ledgerspark.sinks.batches import BatchTable
 from ledgerspark.session import work_dir
-from ledgerspark.sources.tables import CURRENCY_CONVERSION, read_table
+from ledgerspark.sources.tables import CURRENCY_CONVERSION, read_table, spread
 
 
 def _responses(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "fx_responses")
+    # Few rows of large bodies: parsing them needs every task slot.
+    return spread(read_table(spark, root, "fx_responses"))
 
 
 def _stored(spark: SparkSession, root: str) -> DataFrame:
@@ -140,12 +141,15 @@ SELECT base_code, date, currency_code, rate FROM daily
 """
 
 
-def fx_upsert_rates(spark: SparkSession, root: str) -> DataFrame:
+def fx_upsert_rates(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
     """Merge received rates into the stored table (one rate per key) and
-    publish the result as the table's new snapshot; returns that snapshot."""
-    merged = daily_rates(spark, root)
-    table = BatchTable(spark, work_dir(spark, "fx_rates"), CURRENCY_CONVERSION)
-    table.replace(merged)
+    publish the result as the table's new snapshot; returns that snapshot.
+
+    The table at ``table_path`` starts as ``currency_conversion``; later runs
+    merge into what it holds, so running again on the same responses changes
+    nothing."""
+    table = BatchTable(spark, table_path or work_dir(spark, "fx_rates"), CURRENCY_CONVERSION, base=_stored(spark, root))
+    table.replace(ops.upsert_rates(_responses(spark, root), table.read_latest()))
     return table.read_latest().select("base_code", "date", "currency_code", "rate")
 
 

@@ -23,13 +23,12 @@ from ledgerspark.sources.tables import SCHEMAS
 def stream_table(
     spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files of table ``name`` landing in ``folder``
-    (``<name>.parquet`` files, or any Parquet files in a landing folder
-    named after the table)."""
+    """Stream the Parquet files of table ``name`` landing in ``folder``:
+    files whose names start with the table's, or a folder of part files."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def run_until_drained(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:

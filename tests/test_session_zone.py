@@ -27,6 +27,10 @@ def as_rows(df):
         orders.daily_revenue,
         orders.first_threshold_crossing,
         orders.monthly_cohort_retention,
+        orders.customer_revenue_per_day,
+        orders.purchase_gap_stats,
+        orders.time_to_threshold,
+        orders.customer_rfm_scores,
     ],
 )
 def test_same_result_in_another_session_zone(spark, sf001, job):
@@ -37,3 +41,15 @@ def test_same_result_in_another_session_zone(spark, sf001, job):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert other == utc
+
+
+def test_days_across_a_daylight_saving_change_are_24_hours(spark):
+    from ledgerspark.functions.columns import elapsed_days
+
+    times = "select timestamp_ntz'2021-03-13 03:00:00' a, timestamp_ntz'2021-03-14 02:30:00' b, timestamp_ntz'2021-03-14 03:00:00' c"
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        row = spark.sql(times).select(elapsed_days("a", "b"), elapsed_days("a", "c")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert tuple(row) == (0, 1)
