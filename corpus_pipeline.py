@@ -45,7 +45,7 @@ def drop_benchmark_items(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of each document; ``exact`` says that they decode to its text."""
     vocabulary = byte_bpe.load_vocabulary(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    encoded = byte_bpe.with_round_trip(docs, vocabulary, cached_words=150_000)
+    encoded = byte_bpe.with_round_trip(docs, vocabulary, cached_words=80_000)
     return encoded.select(
         "doc_id",
         "lang",

@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+import re
 import struct
 from collections.abc import Iterator
 
@@ -29,7 +30,7 @@ from ledgerspark.llm import tables
 
 # Split pattern of the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_WORDS = 400_000
+CACHED_WORDS = 600_000
 
 
 class PerfectHash:
@@ -92,6 +93,23 @@ class Ranks(dict):
         return rank
 
 
+# White space before a space: such a space doesn't start a pre-token of its own.
+DOUBLE_SPACE = re.compile(r"\s ")
+
+
+class Spaced(dict):
+    """Packed ids of a space and the text up to the next one, as seen so far."""
+
+    def __init__(self, encode, limit: int):
+        self.encode, self.limit = encode, limit
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= self.limit:
+            self.clear()
+        packed = self[word] = self.encode(" " + word)
+        return packed
+
+
 class Encoder(dict):
     """Packed ids of the pre-tokens seen so far; a new one is encoded. When
     full it starts anew, which changes nothing but the time."""
@@ -100,6 +118,7 @@ class Encoder(dict):
         self.limit = cached_words
         self.split = regex.compile(PATTERN).findall
         self.ranks = Ranks(vocabulary)
+        self.spaced = Spaced(self.encode_piece, cached_words)
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= self.limit:
@@ -137,9 +156,17 @@ class Encoder(dict):
             i = end[i]
         return ids
 
-    def encode(self, text: str) -> bytes:
+    def encode_piece(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, self.split(text)))
 
+    def encode(self, text: str) -> bytes:
+        """Packed ids of a whole text."""
+        if DOUBLE_SPACE.search(text):
+            return self.encode_piece(text)
+        # Every single space starts a piece that depends on nothing before it.
+        first, *rest = text.split(" ")
+        return self.encode_piece(first) + b"".join(map(self.spaced.__getitem__, rest))
+
 
 def load_vocabulary(spark: SparkSession, path: str):
     """Read a rank file on the driver, build its perfect hash once, and ship
@@ -181,7 +208,7 @@ def with_decoded(rows: DataFrame, vocabulary, ids: str = "token_ids", into: str
 def with_round_trip(docs: DataFrame, vocabulary, text: str = "text", cached_words: int = CACHED_WORDS) -> DataFrame:
     """``docs`` with ``token_ids`` and ``decoded`` as the two functions above
     give them, made in one pass. ``cached_words`` bounds the memory of a task,
-    about 250 bytes a word; fewer words cost time, never results."""
+    about 500 bytes a word; fewer words cost time, never results."""
 
     @F.pandas_udf("token_ids binary, decoded binary")
     def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
