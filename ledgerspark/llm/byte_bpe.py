@@ -13,14 +13,16 @@ quarter to a half of what an array column takes.
 from __future__ import annotations
 
 import base64
-import heapq
 import os
 import re
 import struct
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -106,7 +108,7 @@ class Spaced(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= self.limit:
             self.clear()
-        packed = self[word] = self.encode(" " + word)
+        packed = self[word] = self.encode(word)
         return packed
 
 
@@ -118,7 +120,7 @@ class Encoder(dict):
         self.limit = cached_words
         self.split = regex.compile(PATTERN).findall
         self.ranks = Ranks(vocabulary)
-        self.spaced = Spaced(self.encode_piece, cached_words)
+        self.spaced = Spaced(self.encode_spaced, cached_words)
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= self.limit:
@@ -131,25 +133,38 @@ class Encoder(dict):
         packed = self[word] = struct.pack(f"<{len(ids)}I", *ids)
         return packed
 
+    def encode_spaced(self, word: str) -> bytes:
+        """Packed ids of a space and ``word``. Plain letters are one pre-token."""
+        return self[" " + word] if word.isascii() and word.isalpha() else self.encode_piece(" " + word)
+
     def merge(self, text: bytes) -> list[int]:
         """Ids of ``text``: always the pair of lowest rank, the leftmost first."""
         n, ranks = len(text), self.ranks
-        end = [*range(1, n + 1), 0]  # of the part that starts here; 0 once merged away
-        before = [*range(-1, n)]
-        heap = [(r, i, i + 2) for i in range(n - 1) if (r := ranks[text[i : i + 2]]) is not None]
-        heapq.heapify(heap)
+        end = [*range(1, n + 1)]  # of the part that starts here
+        before = [*range(-1, n)]  # start of the part that ends here
+        # The part that starts here and the next one, as rank * n + start; None if they don't merge.
+        pairs = [None if (r := ranks[text[i : i + 2]]) is None else r * n + i for i in range(n - 1)]
+        heap = [pair for pair in pairs if pair is not None]
+        pairs.append(None)
+        heapify(heap)
         while heap:
-            _, left, stop = heapq.heappop(heap)
-            middle = end[left]
-            if not middle or end[middle] != stop:
+            pair = heappop(heap)
+            left = pair % n
+            if pairs[left] != pair:
                 continue  # one of its parts has changed since
-            end[left], end[middle] = stop, 0
+            middle = end[left]
+            end[left] = stop = end[middle]
             before[stop] = left
+            pairs[left] = pairs[middle] = None
             if stop < n and (r := ranks[text[left : end[stop]]]) is not None:
-                heapq.heappush(heap, (r, left, end[stop]))
-            first = before[left]
-            if first >= 0 and (r := ranks[text[first:stop]]) is not None:
-                heapq.heappush(heap, (r, first, stop))
+                pairs[left] = r * n + left
+                heappush(heap, pairs[left])
+            if left:
+                first = before[left]
+                pairs[first] = None
+                if (r := ranks[text[first:stop]]) is not None:
+                    pairs[first] = r * n + first
+                    heappush(heap, pairs[first])
         ids, i = [], 0
         while i < n:
             ids.append(ranks[text[i : end[i]]])
@@ -168,6 +183,26 @@ class Encoder(dict):
         return self.encode_piece(first) + b"".join(map(self.spaced.__getitem__, rest))
 
 
+class Decoder:
+    """Bytes of packed token ids. An id outside the vocabulary is an error."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        tokens = dict(zip(vocabulary.ids, vocabulary.tokens))
+        self.tokens = pa.array(map(tokens.get, range(max(tokens) + 1)), pa.large_binary())
+
+    def decode(self, packed: pd.Series) -> list[bytes]:
+        """The bytes of several texts, looked up together."""
+        ids = np.frombuffer(b"".join(packed), "<u4")
+        if not len(ids):
+            return [b""] * len(packed)
+        found = self.tokens.take(pa.array(ids))
+        if found.null_count:
+            raise ValueError("a token id is outside the vocabulary")
+        _, offsets, content = found.buffers()
+        ends = np.frombuffer(offsets, np.int64)[np.cumsum([0, *map(len, packed)]) // 4].tolist()
+        return [content[a:b].to_pybytes() for a, b in pairwise(ends)]
+
+
 def load_vocabulary(spark: SparkSession, path: str):
     """Read a rank file on the driver, build its perfect hash once, and ship
     both to the tasks; their size depends on the vocabulary only."""
@@ -198,9 +233,9 @@ def with_decoded(rows: DataFrame, vocabulary, ids: str = "token_ids", into: str
 
     @F.pandas_udf("binary")
     def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        piece = dict(zip(vocabulary.value.ids, vocabulary.value.tokens)).__getitem__
+        decoder = Decoder(vocabulary.value)
         for packed in batches:
-            yield packed.map(lambda p: b"".join(map(piece, np.frombuffer(p, "<u4").tolist())))
+            yield pd.Series(decoder.decode(packed), dtype=object)
 
     return rows.withColumn(into, decoded(F.coalesce(F.col(ids), F.lit(b""))))
 
@@ -212,11 +247,10 @@ def with_round_trip(docs: DataFrame, vocabulary, text: str = "text", cached_word
 
     @F.pandas_udf("token_ids binary, decoded binary")
     def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder = Encoder(vocabulary.value, cached_words)
-        piece = dict(zip(vocabulary.value.ids, vocabulary.value.tokens)).__getitem__
+        encoder, decoder = Encoder(vocabulary.value, cached_words), Decoder(vocabulary.value)
         for texts in batches:
             packed = texts.map(encoder.encode)
-            yield pd.DataFrame({"token_ids": packed, "decoded": packed.map(lambda p: b"".join(map(piece, np.frombuffer(p, "<u4").tolist())))})
+            yield pd.DataFrame({"token_ids": packed, "decoded": decoder.decode(packed)})
 
     # A generator keeps the optimizer from running the function once per field.
     return docs.select("*", F.inline(F.array(both(F.coalesce(F.col(text), F.lit(""))))))
