@@ -210,28 +210,24 @@ def chosen_runs(reports: DataFrame) -> DataFrame:
 
 def delivery_run_audit(reports: DataFrame) -> DataFrame:
     """Per fetched run: pages, accepted pages, good rows, rejects, first fetch
-    time and whether the daily load uses it."""
-    decoded = decode_pages(reports)
-    pages = decoded.groupBy("run_id", "start_date", "end_date").agg(
-        F.count(F.lit(1)).alias("pages"),
-        F.count(F.when(F.col("page_reason").isNull(), 1)).alias("accepted_pages"),
-        F.min("fetched_at").alias("first_fetched_at"),
+    time and whether the daily load uses it. Bodies are read and parsed once;
+    what concerns whole pages comes from the other columns."""
+    run = ["run_id", "start_date", "end_date"]
+    pages = reports.groupBy(*run).agg(F.count(F.lit(1)).alias("pages"), F.min("fetched_at").alias("first_fetched_at"))
+    entries = report_entries(decode_pages(reports)).groupBy(*[F.col(c).alias(f"_{c}") for c in run]).agg(
+        F.count(F.when(F.col("reason").isNull(), 1)).alias("good_rows"),
+        F.count("reason").alias("rejects"),
+        F.count(F.when(F.col("row_number").isNull(), 1)).alias("page_rejects"),
     )
-    rows = report_rows(decoded).groupBy("run_id").agg(
-        F.count(F.when(F.col("row_reason").isNull(), 1)).alias("good_rows"),
-        F.count(F.col("row_reason")).alias("row_rejects"),
-    )
-    page_rejects = decoded.groupBy("run_id").agg(F.count(F.col("page_reason")).alias("page_rejects"))
+    same_run = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in run]
     chosen = chosen_runs(reports).select("run_id", F.lit(True).alias("chosen"))
-    out = pages.join(rows, "run_id", "left").join(page_rejects, "run_id", "left").join(chosen, "run_id", "left")
+    out = pages.join(entries, same_run, "left").join(chosen, "run_id", "left")
     return out.select(
-        "run_id",
-        "start_date",
-        "end_date",
+        *run,
         "pages",
-        "accepted_pages",
+        (F.col("pages") - F.coalesce("page_rejects", F.lit(0))).alias("accepted_pages"),
         F.coalesce("good_rows", F.lit(0)).cast("bigint").alias("good_rows"),
-        (F.coalesce("page_rejects", F.lit(0)) + F.coalesce("row_rejects", F.lit(0))).cast("bigint").alias("rejects"),
+        F.coalesce("rejects", F.lit(0)).cast("bigint").alias("rejects"),
         "first_fetched_at",
         F.coalesce("chosen", F.lit(False)).alias("chosen"),
     )

@@ -370,16 +370,25 @@ def rate_store(spark: SparkSession, path: str, initial: DataFrame | None = None)
     return BatchTable(spark, path, RATE_STORE, base=base)
 
 
-def load_rate_responses(table: BatchTable, responses: DataFrame) -> tuple[int, DataFrame]:
+def load_rate_responses(table: BatchTable, responses: DataFrame, on_error: str = "skip") -> tuple[int, DataFrame]:
     """Append the normalised rows of ``responses`` to ``table`` as one batch.
 
     Responses whose rows an earlier published batch already holds are
     skipped, so a restart after a stop appends no response twice. Rejected
     responses append nothing; they are returned with their reasons. Returns
     (rows appended, rejects).
+
+    With ``on_error="raise"`` a rejected response stops the load before
+    anything is appended; the error states the provider's reason.
     """
+    if on_error not in ("skip", "raise"):
+        raise ValueError(f"on_error must be 'skip' or 'raise', not {on_error!r}")
     spark = table.spark
     decoded = ops.decode_fx_responses(responses)
+    if on_error == "raise":
+        failed = decoded.where(~F.col("accepted")).select("request_id", "reason").first()
+        if failed:
+            raise ValueError(f"rate request {failed['request_id']} failed: {failed['reason']}")
     loaded = table.read().where(F.col("request_id").isNotNull()).select("request_id").distinct()
     pending = decoded.join(loaded, "request_id", "left_anti")
     batch_id = f"load-{uuid.uuid4().hex[:12]}"
@@ -398,12 +407,14 @@ def fx_load_and_average(
     start="2021-03-20",
     end="2021-11-26",
     table_path: str | None = None,
+    on_error: str = "skip",
 ) -> DataFrame:
     """The exchange-rate job end to end: normalise the received responses,
     append them to the stored rates (which start as ``currency_conversion``),
-    then average one pair over a period from the stored table."""
+    then average one pair over a period from the stored table. ``on_error``
+    is that of :func:`load_rate_responses`."""
     table = rate_store(spark, table_path or work_dir(spark, "rate_store"), _stored(spark, root))
-    appended, _ = load_rate_responses(table, _responses(spark, root))
+    appended, _ = load_rate_responses(table, _responses(spark, root), on_error)
     stored = table.read()
     avg = ops.fx_average_rate(stored, base, target, start, end)
     return avg.select(F.lit(appended).cast("bigint").alias("rows_appended"), "avg_rate", "avg_rate_text")

@@ -32,3 +32,9 @@ def test_report_cells_are_decoded_once(spark, sf001):
     plan = plan_of(deliveries.delivery_parse(spark, sf001))
     assert plan.count("try_variant_get") <= 70
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_run_audit_reads_the_report_bodies_once(spark, sf001):
+    plan = plan_of(deliveries.delivery_run_audit(spark, sf001))
+    scans = [line for line in plan.splitlines() if "ReadSchema" in line]
+    assert sum("body:binary" in line for line in scans) == 1

@@ -119,6 +119,14 @@ def test_load_appends_each_response_once(spark):
     assert avg == pytest.approx(1.25)
 
 
+def test_strict_load_stops_at_a_failed_request(spark):
+    store = rate_store(spark, work_dir(spark, "test-rates-strict"))
+    with pytest.raises(ValueError, match="request bad failed: http 500"):
+        load_rate_responses(store, frame(spark, response("r1", GOOD), response("bad", GOOD, 500)), on_error="raise")
+    assert store.read().count() == 0
+    assert load_rate_responses(store, frame(spark, response("r1", GOOD)), on_error="raise")[0] == 7
+
+
 def test_failed_load_leaves_the_table_unchanged(spark, monkeypatch):
     store = rate_store(spark, work_dir(spark, "test-rates-fail"))
     load_rate_responses(store, frame(spark, response("r1", GOOD)))
