@@ -22,6 +22,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from itertools import pairwise
 
 import pandas as pd
 import regex
@@ -101,9 +102,11 @@ class CountingTransducer:
         """Plain merge loop; used only on pairs of tokens while compiling."""
         parts = [text[i : i + 1] for i in range(len(text))]
         while len(parts) > 1:
-            best = min(range(len(parts) - 1), key=lambda i: self.rank.get((parts[i], parts[i + 1]), 1 << 60))
-            if (parts[best], parts[best + 1]) not in self.rank:
+            ranks = [self.rank.get(pair, len(self.rank)) for pair in pairwise(parts)]
+            lowest = min(ranks)
+            if lowest == len(self.rank):
                 break
+            best = ranks.index(lowest)
             parts[best : best + 2] = [parts[best] + parts[best + 1]]
         return parts
 
@@ -141,11 +144,11 @@ class CountingTransducer:
         """Tokens of one pre-token."""
         if len(self.states) > MAX_STATES:
             self.reset()
+        steps = self.steps
         state = total = 0
         for byte in word.encode("utf-8", "surrogatepass"):
-            step = self.steps[state].get(byte) or self.compile_step(state, byte)
-            state = step[0]
-            total += step[1]
+            state, emitted = steps[state].get(byte) or self.compile_step(state, byte)
+            total += emitted
         return total
 
     def count_piece(self, text: str) -> int:
