@@ -33,7 +33,7 @@ from ledgerspark.llm import tables
 
 CHUNK_CHARS = 1 << 16
 MAX_STATES = 300_000
-MAX_WORDS = 1_200_000
+MAX_WORDS = 2_400_000
 
 # White space as the Unicode property White_Space lists it.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -82,24 +82,29 @@ class CountingTransducer:
         raw = lambda token: bytes(letters[c] for c in token)
         merges = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
         self.rank = {(raw(a), raw(b)): i for i, (a, b) in enumerate(merges)}
+        self.made = {a + b: (i, a, b) for (a, b), i in self.rank.items()}
+        # Every token has one merge, which comes after those of its parts.
+        self.in_order = len(self.made) == len(self.rank) and all(
+            self.made.get(part, (-1,))[0] < i for i, *parts in self.made.values() for part in parts
+        )
         special = [t["content"] for t in spec["added_tokens"]]
         self.special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
         self.tokens = {raw(t) for t in spec["model"]["vocab"] if t not in set(special)}
         self.beginnings = {t[:i] for t in self.tokens for i in range(1, len(t))}
         self.reset()
         self.words = WordCounts(self.count_word)
-        self.spaced = WordCounts(lambda word: self.count_piece(" " + word))
+        self.spaced = WordCounts(self.count_spaced)
 
     def reset(self) -> None:
         """Forget compiled states; they are compiled again when needed."""
-        start = (b"", ((None, 0),))
+        start = (b"", ((0, None, 0),))
         self.numbers = {start: 0}
         self.states = [start]
         self.steps: list[dict[int, tuple[int, int]]] = [{}]
         self.follows: dict[tuple[bytes | None, bytes], bool] = {}
 
     def merged(self, text: bytes) -> list[bytes]:
-        """Plain merge loop; used only on pairs of tokens while compiling."""
+        """Plain merge loop, for vocabularies whose merges are out of order."""
         parts = [text[i : i + 1] for i in range(len(text))]
         while len(parts) > 1:
             ranks = [self.rank.get(pair, len(self.rank)) for pair in pairwise(parts)]
@@ -110,29 +115,53 @@ class CountingTransducer:
             parts[best : best + 2] = [parts[best] + parts[best + 1]]
         return parts
 
+    def stay_apart(self, left: bytes, right: bytes) -> bool:
+        """Whether no merge joins two neighbouring tokens while they are built.
+
+        Undoes the merges that made them, latest first. The pieces that meet at
+        the border join if their own merge comes before the one that took them
+        into their token; of equal merges the leftmost comes first."""
+        left_until = right_until = len(self.rank)
+        while True:
+            joined = self.rank.get((left, right), len(self.rank))
+            if joined < left_until and joined <= right_until:
+                return False
+            left_merge, right_merge = self.made.get(left), self.made.get(right)
+            if left_merge and (not right_merge or left_merge[0] > right_merge[0]):
+                left_until, _, left = left_merge
+            elif right_merge:
+                right_until, right, _ = right_merge
+            else:
+                return True
+
     def may_follow(self, before: bytes | None, token: bytes) -> bool:
         known = self.follows.get((before, token))
         if known is None:
-            pair = [token] if before is None else [before, token]
-            known = self.follows[before, token] = self.merged(b"".join(pair)) == pair
+            if self.in_order:
+                known = before is None or self.stay_apart(before, token)
+            else:
+                pair = [token] if before is None else [before, token]
+                known = self.merged(b"".join(pair)) == pair
+            self.follows[before, token] = known
         return known
 
     def compile_step(self, state: int, byte: int) -> tuple[int, int]:
         """Add the transition of ``state`` on ``byte``: next state and the
         change in emitted tokens."""
-        open_text, open_ends = self.states[state]
+        open_text, opened = self.states[state]
         text = open_text + bytes([byte])
-        # Position k of open_ends lies len(open_text) - offset bytes back.
-        offsets = [i for i in range(len(open_text) + 1) if i == len(open_text) or open_text[i:] in self.beginnings]
         last = emitted = None
-        for offset, (before, count) in zip(offsets, open_ends):
-            token = text[offset:]
-            if token in self.tokens and self.may_follow(before, token):
+        kept = []
+        for position in opened:
+            start, before, count = position
+            token = text[start:]
+            if last is None and token in self.tokens and self.may_follow(before, token):
                 last, emitted = token, count + 1
-                break
-        kept = [(o, e) for o, e in zip(offsets, open_ends) if text[o:] in self.beginnings]
-        ends = (*((before, count - emitted) for _, (before, count) in kept), (last, 0))
-        key = (text[kept[0][0] :] if kept else b"", ends)
+            if token in self.beginnings:
+                kept.append(position)
+        first = kept[0][0] if kept else len(text)
+        ends = [(start - first, before, count - emitted) for start, before, count in kept]
+        key = (text[first:], (*ends, (len(text) - first, last, 0)))
         if key not in self.numbers:
             self.numbers[key] = len(self.states)
             self.states.append(key)
@@ -147,7 +176,10 @@ class CountingTransducer:
         steps = self.steps
         state = total = 0
         for byte in word.encode("utf-8", "surrogatepass"):
-            state, emitted = steps[state].get(byte) or self.compile_step(state, byte)
+            try:
+                state, emitted = steps[state][byte]
+            except KeyError:
+                state, emitted = self.compile_step(state, byte)
             total += emitted
         return total
 
@@ -160,6 +192,14 @@ class CountingTransducer:
             total += sum(map(count, SPLIT.findall(part)))
         return total
 
+    def count_spaced(self, word: str) -> int:
+        """Tokens of a word and the single space before it."""
+        if word.isalpha():
+            return self.count_word(" " + word)
+        if word[:-1].isalpha() and word[-1] in ".,":
+            return self.spaced[word[:-1]] + self.words[word[-1]]
+        return self.count_piece(" " + word)
+
     def state_map(self, chunk: str) -> tuple[str, int | None, str]:
         """(piece that depends on the entry state, tokens in between, open
         piece). Without a sure boundary the whole chunk depends on the entry
