@@ -26,6 +26,7 @@ from itertools import pairwise
 
 import pandas as pd
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +34,7 @@ from ledgerspark.llm import tables
 
 CHUNK_CHARS = 1 << 16
 MAX_STATES = 300_000
-MAX_WORDS = 2_400_000
+MAX_WORDS = 1_200_000
 
 # White space as the Unicode property White_Space lists it.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -242,6 +243,16 @@ class CountingTransducer:
 _compiled: dict[int, CountingTransducer] = {}
 
 
+def compiled(number: int, shipped: Broadcast) -> CountingTransducer:
+    """This worker's transducer for a shipped vocabulary. A function of the
+    module, so that later tasks find what earlier ones compiled; a nested
+    function would bring its own empty copy of ``_compiled`` to every task."""
+    if number not in _compiled:
+        _compiled.clear()
+        _compiled[number] = CountingTransducer(shipped.value)
+    return _compiled[number]
+
+
 def with_token_counts(docs: DataFrame, vocabulary_path: str, text: str = "text", into: str = "n_tokens") -> DataFrame:
     """``docs`` with the number of tokens of each whole ``text`` (long).
 
@@ -257,9 +268,7 @@ def with_token_counts(docs: DataFrame, vocabulary_path: str, text: str = "text",
 
     @F.pandas_udf("long")
     def counted(texts: pd.Series) -> pd.Series:
-        if number not in _compiled:
-            _compiled[number] = CountingTransducer(shipped.value)
-        return texts.map(_compiled[number].count).astype("int64")
+        return texts.map(compiled(number, shipped).count).astype("int64")
 
     return docs.withColumn(into, counted(F.coalesce(F.col(text), F.lit(""))))
 
