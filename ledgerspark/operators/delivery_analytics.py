@@ -321,3 +321,36 @@ def driver_shift_sessions(current: DataFrame, gap_minutes: float = 120) -> DataF
         F.min("t").alias("session_start"), F.max("t").alias("session_end"), F.count(F.lit(1)).alias("deliveries")
     ).select("driver_username", "session_start", "session_end", "deliveries")
 
+
+
+def fleet_peak_open_deliveries(current: DataFrame) -> DataFrame:
+    """Most deliveries a fleet had under way at one moment of each UTC day, and
+    the first moment with that many.
+
+    A delivery is open from its creation until just before it is delivered, and
+    counts on every day it touches. Openings and closings are added up per
+    moment; a running total within each fleet and day gives the open ones.
+    """
+    start, end = F.col("created_at_timestamp"), F.col("delivered_timestamp")
+    last_moment = F.timestamp_micros(F.unix_micros(end) - 1)
+    days = current.where(start < end).select(
+        "fleet", start.alias("start"), end.alias("end"), F.explode(F.sequence(utc_date(start), utc_date(last_moment))).alias("day")
+    )
+    midnight = F.timestamp_micros(F.unix_date("day").cast("long") * 86_400_000_000)
+    changes = F.array(
+        F.struct(F.greatest("start", midnight).alias("moment"), F.lit(1).alias("change")),
+        F.struct(F.col("end").alias("moment"), F.lit(-1).alias("change")),
+    )
+    moments = (
+        days.select("fleet", "day", F.inline(changes))
+        .where(utc_date(F.col("moment")) == F.col("day"))
+        .groupBy("fleet", "day", "moment")
+        .agg(F.sum("change").alias("change"))
+    )
+    so_far = Window.partitionBy("fleet", "day").orderBy("moment")
+    earliest_of_most = F.struct("open", -F.unix_micros("moment"))
+    return (
+        moments.withColumn("open", F.sum("change").over(so_far))
+        .groupBy("fleet", "day")
+        .agg(F.max("open").alias("peak_open"), F.max_by("moment", earliest_of_most).alias("peak_at"))
+    )

@@ -426,3 +426,69 @@ def fx_pair_coverage(daily: DataFrame) -> DataFrame:
         span.alias("calendar_days"),
         (F.col("days_with_rate") / span).alias("coverage"),
     )
+
+
+def fx_rate_history(responses: DataFrame, stored: DataFrame) -> DataFrame:
+    """Every value each daily rate has had, and from when to when it was known.
+
+    A key's values are its stored rate, then the received ones in order of
+    ``fetched_at`` (ties: the greatest ``request_id`` counts). Equal neighbours
+    form one version. ``known_from`` is null for a version that begins with the
+    stored rate, ``known_to`` for the current one.
+    """
+    received = (
+        normalize_decoded(decode_fx_responses(responses), keep=["fetched_at", "request_id"])
+        .groupBy(*RATE_KEYS, "fetched_at")
+        .agg(F.max(F.struct("request_id", "rate"))["rate"].alias("rate"))
+        .select(*RATE_KEYS, F.lit(True).alias("received"), F.col("fetched_at").alias("known_from"), "rate")
+    )
+    initial = stored.groupBy(*RATE_KEYS).agg(F.max("rate").alias("rate")).select(
+        *RATE_KEYS, F.lit(False).alias("received"), F.lit(None).cast("timestamp").alias("known_from"), "rate"
+    )
+    in_order = Window.partitionBy(*RATE_KEYS).orderBy("received", "known_from")
+    repeats = (F.row_number().over(in_order) > 1) & F.lag("rate").over(in_order).eqNullSafe(F.col("rate"))
+    versions = initial.unionByName(received).withColumn("_repeats", repeats).where(~F.col("_repeats"))
+    return versions.select(
+        *RATE_KEYS,
+        F.row_number().over(in_order).alias("version"),
+        "rate",
+        "known_from",
+        F.lead("known_from").over(in_order).alias("known_to"),
+    )
+
+
+def revenue_in_currencies(purchases: DataFrame, daily: DataFrame, booked_in: str = "EUR") -> DataFrame:
+    """Monthly revenue converted at the rate valid on each purchase's day.
+
+    ``purchases`` holds one row per order. Purchases are added up per day first.
+    Each rate is then laid out over the days it is valid for, up to the next
+    rate, so that days and rates meet in a plain equality join. Days before a
+    currency's first rate have a null rate: their orders aren't converted.
+    """
+    per_day = (
+        purchases.where(F.col("purchase_date").isNotNull() & F.col("purchase_revenue").isNotNull())
+        .groupBy(F.col("purchase_date").cast("date").alias("day"))
+        .agg(F.count(F.lit(1)).alias("orders"), F.sum("purchase_revenue").cast("double").alias("revenue"))
+    )
+    first, last = (F.lit(day).cast("date") for day in per_day.agg(F.min("day"), F.max("day")).first())
+    rates = daily.where((F.col("base_code") == booked_in) & (F.col("rate") > 0)).select("currency_code", "date", "rate")
+    unknown = rates.select(
+        "currency_code", F.lit("0001-01-01").cast("date").alias("date"), F.lit(None).cast("double").alias("rate")
+    ).distinct()
+    following = F.lead("date").over(Window.partitionBy("currency_code").orderBy("date"))
+    valid = (
+        rates.unionByName(unknown)
+        .withColumn("until", F.least(F.date_sub(following, 1), last))
+        .withColumn("since", F.greatest("date", first))
+        .where("since <= until")
+        .select("currency_code", "rate", F.explode(F.sequence("since", "until")).alias("day"))
+    )
+    return (
+        per_day.join(valid, "day")
+        .groupBy(month_text("day").alias("month"), "currency_code")
+        .agg(
+            F.sum("orders").alias("orders"),
+            F.coalesce(F.sum(F.when(F.col("rate").isNotNull(), F.col("orders"))), F.lit(0)).alias("converted_orders"),
+            F.sum(F.col("revenue") * F.col("rate")).alias("converted_revenue"),
+        )
+    )

@@ -277,6 +277,11 @@ def driver_shift_sessions(spark: SparkSession, root: str, gap_minutes: float = 1
     )
 
 
+def fleet_peak_open_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Per fleet and day, the most deliveries under way at once."""
+    return an.fleet_peak_open_deliveries(current_deliveries(spark, root))
+
+
 # ------------------------------------------------------------------ SQL statements
 #
 # The same validation, typing and version choice stated in DuckDB SQL over
@@ -470,3 +475,21 @@ def delivery_duration_model(spark: SparkSession, root: str) -> DataFrame:
     from ledgerspark.operators.models import delivery_duration_model as model
 
     return model(current_deliveries(spark, root))
+
+FLEET_PEAK_OPEN_DELIVERIES_SQL = f"""WITH {_CURRENT_SQL},
+o AS (
+  SELECT fleet, timezone('UTC', created_at_timestamp) AS s, timezone('UTC', delivered_timestamp) AS e
+  FROM current WHERE created_at_timestamp < delivered_timestamp),
+d AS (
+  SELECT *, unnest(generate_series(date_trunc('day', s), date_trunc('day', e - INTERVAL 1 MICROSECOND)::TIMESTAMP,
+                                   INTERVAL 1 DAY)) AS midnight
+  FROM o),
+m AS (SELECT DISTINCT fleet, CAST(midnight AS DATE) AS day, greatest(s, midnight) AS moment FROM d),
+c AS (
+  SELECT m.fleet, m.day, m.moment, COUNT(*) AS n
+  FROM m JOIN d ON m.fleet IS NOT DISTINCT FROM d.fleet AND m.day = CAST(d.midnight AS DATE)
+             AND d.s <= m.moment AND m.moment < d.e
+  GROUP BY 1, 2, 3)
+SELECT fleet, day, MAX(n) AS peak_open, timezone('UTC', arg_max(moment, (n, -epoch_us(moment)))) AS peak_at
+FROM c GROUP BY 1, 2
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerspark.operators import rates as ops
+from ledgerspark.operators.orders import unique_purchases
 from ledgerspark.sinks.batches import BatchTable
 from ledgerspark.session import work_dir
 from ledgerspark.sources.tables import CURRENCY_CONVERSION, read_table, spread
@@ -447,3 +448,47 @@ FROM g
 def fx_pair_coverage(spark: SparkSession, root: str) -> DataFrame:
     """How completely each pair's daily series is filled."""
     return ops.fx_pair_coverage(daily_rates(spark, root))
+
+
+FX_RATE_HISTORY_SQL = f"""
+WITH {_DECODED_SQL},
+known AS (
+  SELECT base_code, date, currency_code, 1 AS received, fetched_at AS known_from, arg_max(ROW(rate), request_id)[1] AS rate
+  FROM normalized GROUP BY ALL
+  UNION ALL
+  SELECT base_code, date, currency_code, 0, NULL, MAX(rate) FROM currency_conversion GROUP BY ALL),
+marked AS (
+  SELECT *, ROW_NUMBER() OVER w = 1 OR rate IS DISTINCT FROM LAG(rate) OVER w AS is_new
+  FROM known WINDOW w AS (PARTITION BY base_code, date, currency_code ORDER BY received, known_from))
+SELECT base_code, date, currency_code, CAST(ROW_NUMBER() OVER w AS INTEGER) AS version, rate, known_from,
+       LEAD(known_from) OVER w AS known_to
+FROM marked WHERE is_new
+WINDOW w AS (PARTITION BY base_code, date, currency_code ORDER BY received, known_from)
+"""
+
+
+def fx_rate_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each daily rate, to reproduce earlier reports."""
+    return ops.fx_rate_history(_responses(spark, root), _stored(spark, root))
+
+
+REVENUE_IN_CURRENCIES_SQL = f"""
+WITH {_DAILY_SQL},
+quoted AS (SELECT currency_code, date, rate FROM daily WHERE base_code = 'EUR' AND rate > 0),
+orders AS (
+  SELECT DISTINCT order_id, purchase_date, purchase_revenue FROM purchases
+  WHERE purchase_date IS NOT NULL AND purchase_revenue IS NOT NULL),
+pairs AS (
+  SELECT o.*, CAST(o.purchase_date AS DATE) AS day, c.currency_code
+  FROM orders o CROSS JOIN (SELECT DISTINCT currency_code FROM quoted) c)
+SELECT strftime(p.day, '%Y-%m') AS month, p.currency_code, COUNT(*) AS orders, COUNT(q.rate) AS converted_orders,
+       SUM(CAST(p.purchase_revenue AS DOUBLE) * q.rate) AS converted_revenue
+FROM pairs p ASOF LEFT JOIN quoted q ON p.currency_code = q.currency_code AND p.day >= q.date
+GROUP BY 1, 2
+"""
+
+
+def revenue_in_currencies(spark: SparkSession, root: str, booked_in: str = "EUR") -> DataFrame:
+    """Monthly revenue, booked in one currency, in every quoted currency."""
+    purchases = unique_purchases(read_table(spark, root, "purchases"))
+    return ops.revenue_in_currencies(purchases, daily_rates(spark, root), booked_in)

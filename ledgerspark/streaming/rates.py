@@ -46,3 +46,11 @@ def fx_stream_normalize(
 def stream_rejects(spark: SparkSession, state_path: str) -> DataFrame:
     """The rejects published by :func:`fx_stream_normalize`."""
     return BatchTable(spark, f"{state_path}/rejects", REJECTS).read()
+
+
+def fx_stream_rejects(spark: SparkSession, root: str, state_path: str | None = None) -> DataFrame:
+    """Stream ``fx_responses`` and return the responses that could not be used,
+    each once, with its reason."""
+    path = state_path or work_dir(spark, "fx_stream")
+    fx_stream_normalize(spark, root, path)
+    return stream_rejects(spark, path)

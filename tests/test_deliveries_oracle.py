@@ -17,6 +17,7 @@ CASES = [
     ("delivery_timestamp_anomalies", plans.DELIVERY_TIMESTAMP_ANOMALIES_SQL),
     ("delivery_invalid_fields", plans.DELIVERY_INVALID_FIELDS_SQL),
     ("driver_shift_sessions", plans.DRIVER_SHIFT_SESSIONS_SQL),
+    ("fleet_peak_open_deliveries", plans.FLEET_PEAK_OPEN_DELIVERIES_SQL),
     ("delivery_run_audit", plans.DELIVERY_RUN_AUDIT_SQL),
     ("warehouse_duplicate_deliveries", plans.WAREHOUSE_DUPLICATE_DELIVERIES_SQL),
 ]

@@ -3,6 +3,7 @@
 import pytest
 
 from ledgerspark.plans import rates as plans
+from ledgerspark.streaming import rates as streams
 from support import assert_matches_sql
 
 CASES = [
@@ -24,6 +25,8 @@ CASES = [
     ("fx_refetch_slices", plans.FX_REFETCH_SLICES_SQL),
     ("fx_load_and_average", plans.FX_LOAD_AND_AVERAGE_SQL),
     ("fx_pair_coverage", plans.FX_PAIR_COVERAGE_SQL),
+    ("fx_rate_history", plans.FX_RATE_HISTORY_SQL),
+    ("revenue_in_currencies", plans.REVENUE_IN_CURRENCIES_SQL),
 ]
 
 
@@ -33,3 +36,11 @@ def test_rate_job_matches_sql(spark, data_root, name, sql, folder):
     root = f"{data_root}/{folder}"
     df = getattr(plans, name)(spark, root)
     assert_matches_sql(df, root, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stream_lists_every_rejected_response_once(spark, data_root, tmp_path, folder):
+    root = f"{data_root}/{folder}"
+    for _ in range(2):  # the second run finds nothing new
+        rejects = streams.fx_stream_rejects(spark, root, str(tmp_path / "state"))
+        assert_matches_sql(rejects, root, plans.FX_RESPONSE_ERRORS_SQL)
