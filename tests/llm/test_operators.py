@@ -42,6 +42,23 @@ def test_token_counts_equal_the_library(spark):
     assert [r.n_tokens for r in found] == [len(library.encode(t or "").ids) for _, t in ODD]
 
 
+def test_tokens_that_stay_apart_are_those_the_merge_loop_keeps():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counter = token_counts.CountingTransducer(open(path, encoding="utf-8").read())
+    tokens = sorted(counter.tokens)
+    draw = random.Random(3)
+    seen = set()
+    for _ in range(20_000):
+        joined = draw.choice(tokens) + draw.choice(tokens)
+        cut = draw.randrange(1, len(joined))
+        pair = [joined[:cut], joined[cut:]]
+        if all(counter.merged(part) == [part] for part in pair):
+            apart = counter.merged(joined) == pair
+            assert counter.stay_apart(*pair) == apart, pair
+            seen.add(apart)
+    assert counter.in_order and seen == {True, False}
+
+
 def test_token_ids_equal_the_library_and_decode(spark):
     import tiktoken
 
