@@ -1,16 +1,20 @@
 """License notices in documents, found by conditional compression.
 
-A line that mentions licensing terms is compressed once by itself and once with
-each notice template as a Zstandard raw dictionary. The template that saves the
-most bytes knows the line best. The best few are then compared word by word: a
-winner may lack no word that carries meaning, such as a version number or "NC".
+Words around a mention of licensing terms form a block, whatever lines they are
+wrapped to. A block is compressed once by itself and once with each notice
+template as a Zstandard raw dictionary. Templates that save bytes are then
+compared word by word: a notice may lack no word that carries meaning, such as a
+version number or "NC". Every confirmed notice of a block counts.
 """
 
 from __future__ import annotations
 
+import bisect
 import difflib
 import functools
 import re
+from collections import defaultdict
+from typing import NamedTuple
 
 import pandas as pd
 import zstandard
@@ -19,11 +23,12 @@ from pyspark.sql import functions as F
 
 from ledgerspark.llm import tables
 
-# Lines that are looked at: they name a license or a right.
+# Places that are looked at: they name a license or a right. Words may stand on different lines.
 TRIGGER = (
-    r"(?i)licen[cs]e|copyright|rights reserved|creative commons|\bCC[ -](?:BY|0)|public domain|"
-    r"permission is hereby|redistribution and use|permission to use, copy"
+    r"(?i)licen[cs]e|copyright|rights\W+reserved|creative\W+commons|\bCC\W+(?:BY|0)|\bCC0|public\W+domain|"
+    r"permission\W+is\W+hereby|redistribution\W+and\W+use|permission\W+to\W+use\W+copy"
 )
+BLOCK_WORDS = 80  # blocks overlap by half, which is more than any notice has
 LONGEST_LINE = 20_000
 
 # Usual wordings of license notices, by SPDX identifier.
@@ -55,68 +60,122 @@ TEMPLATES = [
 # Words that may be missing or replaced without changing the license.
 FILLERS = frozenset("a an and any are as by file form is it may of or project released licensed license licence source subject terms the this to under use version v work you".split())
 WORD = re.compile(r"\w+(?:\.\d+)*")
-COMPARED = 5
 
 
 def tokens(text: str) -> list[str]:
     return WORD.findall(text.lower())
 
 
+class Notice(NamedTuple):
+    """A notice among the words of a text. ``core`` has the places of the words
+    that carry meaning."""
+
+    license: str
+    saved: int
+    share: float
+    missing: str
+    first: int
+    last: int
+    core: frozenset[int]
+
+
 @functools.cache
 def compressors() -> list[zstandard.ZstdCompressor]:
     raw = lambda text: zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    return [zstandard.ZstdCompressor(level=9, dict_data=raw(text)) for _, text in TEMPLATES]
-
-
-def wording(template: str, line: str) -> tuple[list[str], float]:
-    """(words of the template that the line lacks, share of them it has), at
-    the best place for the template in the line."""
-    expected, given = tokens(template), tokens(line)
-    matcher = difflib.SequenceMatcher(None, expected, given, autojunk=False)
-    kept = [False] * len(expected)
-    for block in matcher.get_matching_blocks():
-        kept[block.a : block.a + block.size] = [True] * block.size
-    return [w for w, k in zip(expected, kept) if not k], sum(kept) / len(expected)
-
-
-@functools.lru_cache(20_000)
-def classify(line: str) -> tuple[str, int, float, str] | None:
-    """(license, bytes saved, share of the wording found, missing words) of a
-    line, or None if no template is confirmed."""
-    data = line.encode()
-    alone = len(zstandard.ZstdCompressor(level=9).compress(data))
-    saved = [alone - len(c.compress(data)) for c in compressors()]
-    ranked = sorted(range(len(saved)), key=lambda i: (-saved[i], i))[:COMPARED]
-    best = None
-    for i in ranked:
-        name, text = TEMPLATES[i]
-        missing, share = wording(text, line)
-        if saved[i] > 0 and share >= 0.6 and not set(missing) - FILLERS and (best is None or (share, saved[i]) > (best[2], best[1])):
-            best = name, saved[i], share, " ".join(missing)
-    return best
+    return [zstandard.ZstdCompressor(level=9), *[zstandard.ZstdCompressor(level=9, dict_data=raw(text)) for _, text in TEMPLATES]]
+
+
+@functools.cache
+def wordings() -> list[tuple[list[str], int]]:
+    """(words, place of the most telling word) of each template. That word
+    occurs once, so each of its places in a text is another notice."""
+    found = []
+    for _, text in TEMPLATES:
+        words = tokens(text)
+        telling = [i for i, w in enumerate(words) if w not in FILLERS and words.count(w) == 1]
+        found.append((words, max(telling, key=lambda i: len(words[i]))))
+    return found
+
+
+def matches(expected: list[str], telling: int, words: list[str]) -> list[dict[int, int]]:
+    """Place in ``words`` of each template word found, for every place where
+    the template may stand."""
+    places = [i for i, w in enumerate(words) if w == expected[telling]]
+    room, found = len(expected) // 2, []
+    for before, place, after in zip([-1, *places], places, [*places[1:], len(words)]):
+        start = max(before + 1, place - telling - room)
+        given = words[start : min(after, place - telling + len(expected) + room)]
+        blocks = difflib.SequenceMatcher(None, expected, given, autojunk=False).get_matching_blocks()
+        found.append({b.a + i: start + b.b + i for b in blocks for i in range(b.size)})
+    return found
+
+
+def classify(block: str, start: int = 0) -> list[Notice]:
+    """All confirmed notices of a block whose first word has number ``start``."""
+    data, words = block.encode(), tokens(block)
+    alone, *sizes = [len(c.compress(data)) for c in compressors()]
+    found = []
+    for (name, _), (expected, telling), size in zip(TEMPLATES, wordings(), sizes):
+        if size >= alone:
+            continue
+        for at in matches(expected, telling, words):
+            missing = [w for i, w in enumerate(expected) if i not in at]
+            share = len(at) / len(expected)
+            if share >= 0.6 and not set(missing) - FILLERS:
+                core = frozenset(start + place for i, place in at.items() if expected[i] not in FILLERS)
+                found.append(Notice(name, alone - size, share, " ".join(missing), start + min(at.values()), start + max(at.values()), core))
+    return found
+
+
+def notices(text: str) -> list[tuple[int, str, int, float, str, str]]:
+    """(line, license, bytes saved, share of the wording found, missing words,
+    notice) for every notice of a text."""
+    spans = [m.span() for m in WORD.finditer(text)]
+    starts = [s for s, _ in spans]
+    half, blocks = BLOCK_WORDS // 2, set()
+    for m in re.finditer(TRIGGER, text):
+        number = max(0, bisect.bisect_right(starts, m.start()) - 1) // half
+        blocks |= {max(0, number - 1), number}
+    best: dict[frozenset[int], Notice] = {}
+    for start in sorted(b * half for b in blocks):
+        end = min(start + BLOCK_WORDS, len(spans)) - 1
+        for n in classify(text[spans[start][0] : spans[end][1]], start) if start <= end else []:
+            if n.core not in best or (n.share, n.saved) > (best[n.core].share, best[n.core].saved):
+                best[n.core] = n
+    # "CC BY-NC 4.0" has all words of "CC BY 4.0": the notice that explains more words stands.
+    holders = defaultdict(list)
+    for core in best:
+        for place in core:
+            holders[place].append(core)
+    rows, line, counted = [], 0, 0
+    for n in sorted(best.values(), key=lambda n: (n.first, n.last, n.license)):
+        if any(n.core < other for other in holders[min(n.core)]):
+            continue
+        first, last = spans[n.first][0], spans[n.last][1]
+        line, counted = line + text.count("\n", counted, first), first
+        low, high = max(0, first - LONGEST_LINE // 2), min(len(text), last + LONGEST_LINE // 2)
+        left, right = text.rfind("\n", low, first), text.find("\n", last, high)
+        rows.append((line, n.license, n.saved, n.share, n.missing, text[low if left < 0 else left + 1 : high if right < 0 else right]))
+    return rows
 
 
 def license_notices(docs: DataFrame) -> DataFrame:
     """(doc_id, line, license, bytes_saved, wording_share, missing_words, notice):
-    every line of ``docs`` (doc_id, text) that is or contains a known notice.
+    every known notice in ``docs`` (doc_id, text).
 
-    Lines are numbered from 0. Null and empty texts have no notices. Rows are
-    looked at one by one, so ids may be null or repeat. A line over 20,000
-    characters is looked at in overlapping pieces; its notice is then the piece.
+    ``line`` is the line a notice begins in, from 0, and ``notice`` has all lines
+    it stands in; of a very long line, 10,000 characters to each side. Null and
+    empty texts have no notices. Rows are looked at one by one, so ids may be
+    null or repeat.
     """
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).where(F.col("text").rlike(TRIGGER))
-    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line", "whole"))
-    starts = F.sequence(F.lit(1), F.greatest(F.length("whole"), F.lit(1)), F.lit(LONGEST_LINE // 2))
-    pieces = F.when(F.length("whole") <= LONGEST_LINE, F.array("whole")).otherwise(F.transform(starts, lambda i: F.substring(F.col("whole"), i, F.lit(LONGEST_LINE))))
-    found = lines.where(F.col("whole").rlike(TRIGGER)).select("doc_id", "line", F.explode(pieces).alias("notice")).where(F.col("notice").rlike(TRIGGER))
-
-    @F.pandas_udf("license string, bytes_saved long, wording_share double, missing_words string")
-    def classified(notices: pd.Series) -> pd.DataFrame:
-        rows = [classify(n) or (None, None, None, None) for n in notices]
-        return pd.DataFrame(rows, columns=["license", "bytes_saved", "wording_share", "missing_words"]).astype({"bytes_saved": "Int64"})
-
-    named = found.withColumn("found", classified("notice")).where("found.license is not null")
-    return named.select("doc_id", "line", "found.*", "notice")
+
+    @F.pandas_udf("array<struct<line int, license string, bytes_saved long, wording_share double, missing_words string, notice string>>")
+    def found(texts: pd.Series) -> pd.Series:
+        names = ["line", "license", "bytes_saved", "wording_share", "missing_words", "notice"]
+        return pd.Series([[dict(zip(names, row)) for row in notices(text)] for text in texts], dtype=object)
+
+    return texts.select("doc_id", F.inline(found("text")))
 
 
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:

@@ -167,6 +167,25 @@ def test_license_notices_are_told_apart(spark):
     assert {r.doc_id: r.license for r in found} == {10: "CC-BY-NC-4.0", 11: "CC-BY-4.0", 12: "MIT", 13: "GPL-2.0"}
 
 
+def test_wrapped_and_neighbouring_license_notices_are_all_found(spark):
+    mit = "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal"
+    bsd = "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that the following conditions\n# are met:"
+    gpl = "x\n * it under the terms of the GNU General Public License as published by\n * the Free Software Foundation; either version 2 of the License, or"
+    both = "Licensed under the MIT License or the Apache License, Version 2.0."
+    far = "Licensed under CC BY 4.0. " + "and so on " * 9_000 + "Licensed under CC BY-SA 4.0."
+    found = licenses.license_notices(docs(spark, [*enumerate([mit, bsd, gpl, both, far], 10), *ODD])).collect()
+    assert sorted((r.doc_id, r.line, r.license) for r in found) == [
+        (10, 0, "MIT"),
+        (11, 0, "BSD-3-Clause"),
+        (12, 1, "GPL-2.0"),
+        (13, 0, "Apache-2.0"),
+        (13, 0, "MIT"),
+        (14, 0, "CC-BY-4.0"),
+        (14, 0, "CC-BY-SA-4.0"),
+    ]
+    assert {r.notice for r in found if r.doc_id in (10, 11)} == {mit, bsd}
+
+
 def test_quality_is_learned_from_labels(spark, sf001):
     found = quality.document_quality(spark, sf001).join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id").where("held_out").collect()
     assert sum(r.predicted == r.quality for r in found) >= 0.9 * len(found)
