@@ -26,7 +26,7 @@ from ledgerspark.llm import tables
 
 DEPTH = 3
 MIN_TOKENS = 5
-MIN_DOCUMENTS = 3
+MIN_DOCUMENTS = 2
 FILTER_BITS = 1 << 26
 PART_BYTES = 4_000_000
 LEAF_TOKENS = 2_000_000

@@ -111,6 +111,13 @@ def test_recurring_lines_stay_in_their_first_document_only(spark):
     assert line_templates.drop_recurring_lines(docs(spark, [])).count() == 0
 
 
+def test_a_passage_of_two_documents_stays_in_the_first(spark):
+    passage = " ".join(f"{a}{b}" for a in "abcdefgh" for b in "stuvwxy")
+    rows = [(1, "the first text has a beginning\n" + passage), (2, passage + "\nanother text ends in its own way")]
+    found = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(docs(spark, rows)).collect()}
+    assert found == {1: rows[0][1], 2: "another text ends in its own way"}
+
+
 def test_reparameterised_questions_are_found(spark):
     items = spark.createDataFrame([(7, "Yesterday Ann had 5 apples and gave 3 km of road to Ann before the long walk"), (8, None)], "item_id long, text string")
     question = "So. Yesterday {} had 7 apples and gave 12 km of road to {} before the long walk again"
