@@ -54,6 +54,15 @@ def windows(words: Column) -> Column:
     return F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(F.slice(words, i + 1, WINDOW)))
 
 
+def consistent(item: Column, document: Column, shift: Column, ats: Column) -> Column:
+    """Whether equal values of an item stand for equal values of the document
+    that it is laid over, from the first to the last window found."""
+    first, length = F.array_min(ats), F.array_max(ats) - F.array_min(ats) + WINDOW
+    pairs = F.zip_with(F.slice(item, first + 1, length), F.slice(document, first + shift + 1, length), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
+    slots = F.array_distinct(F.filter(pairs, lambda p: (p["a"] < " ") & (p["b"] < " ")))
+    return F.size(slots) == F.size(F.array_distinct(F.transform(slots, lambda p: p["a"])))
+
+
 def _items(benchmark: DataFrame) -> DataFrame:
     """(item_id, marked, at, window, windows): the windows of every item that
     have enough literal words, and how many it has."""
@@ -69,8 +78,8 @@ def _items(benchmark: DataFrame) -> DataFrame:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.5) -> DataFrame:
     """(doc_id, item_id, share): benchmark items found in documents.
 
-    An item is found if at least ``share`` of its windows occur in a document
-    and its values were replaced consistently. Items repeat if their ids do;
+    An item is found if at least ``share`` of its windows occur in a document,
+    in places where its values were replaced consistently. Items repeat if their ids do;
     items with fewer than three literal words in every window can't be found.
     An item shorter than a window is found in an equal text only. Null and
     empty texts hold nothing, and rows without an id take no part.
@@ -81,31 +90,31 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.5) -> Dat
     # The words are a column of their own, or every window would parse the text again.
     words = texts.select("doc_id", template(marked_words(F.col("text"))).alias("words"))
     found = words.select("doc_id", F.posexplode(windows(F.col("words"))).alias("place", "window"))
-    # One row per way to lay an item over a document.
+    # Repeated phrases count each time here, so this lets through all pairs in question and some more.
+    likely = found.join(lookup, "window").groupBy("doc_id", "item_id", "windows").agg(F.count("*").alias("n"))
+    likely = tables.stored(likely.where(F.col("n") >= share * F.col("windows")).select("doc_id", "item_id"), "likely-leaks")
+
+    # The few documents in question are read again, with the values.
+    wanted = tables.small(likely.select("doc_id").distinct(), BROADCAST_ROWS)
+    document = tables.stored(texts.join(wanted, "doc_id", "left_semi").select("doc_id", marked_words(F.col("text")).alias("words")), "likely-documents")
+    again = document.select("doc_id", F.posexplode(windows(template(F.col("words")))).alias("place", "window"))
+    # One element per way to lay an item over a document.
     laid = (
-        found.join(lookup, "window")
+        again.join(lookup, "window")
+        .join(tables.small(likely, BROADCAST_ROWS), ["doc_id", "item_id"], "left_semi")
         .groupBy("doc_id", "item_id", "windows", (F.col("place") - F.col("at")).alias("shift"))
-        .agg(F.count("*").alias("n"), F.min("at").alias("first"), F.max("at").alias("last"))
+        .agg(F.collect_set("at").alias("ats"))
+        .groupBy("doc_id", "item_id", "windows")
+        .agg(F.collect_list(F.struct("shift", "ats")).alias("ways"))
+        .where(F.size(F.array_distinct(F.flatten("ways.ats"))) >= share * F.col("windows"))
     )
-    best = laid.groupBy("doc_id", "item_id", "windows").agg(F.sum("n").alias("n"), F.max_by(F.struct("shift", "first", "last"), F.struct("n", "shift")).alias("best"))
-    likely = best.withColumn("share", F.least(F.lit(1.0), F.col("n") / F.col("windows"))).where(F.col("share") >= share)
-    likely = tables.stored(likely.select("doc_id", "item_id", "share", "best.*"), "likely-leaks")
-
-    # The values are read again from the few documents in question.
-    wanted = tables.small(likely.select("doc_id").distinct(), BROADCAST_ROWS)
-    document = texts.join(wanted, "doc_id", "left_semi").select("doc_id", marked_words(F.col("text")).alias("words"))
     item = items.select("item_id", "marked").dropDuplicates(["item_id"])
-    length = F.col("last") - F.col("first") + WINDOW
-    both = likely.join(item, "item_id").join(document, "doc_id")
-    pairs = F.zip_with(
-        F.slice("marked", F.col("first") + 1, length),
-        F.slice("words", F.col("first") + F.col("shift") + 1, length),
-        lambda a, b: F.struct(a.alias("a"), b.alias("b")),
-    )
-    slots = F.array_distinct(F.filter(pairs, lambda p: (p["a"] < " ") & (p["b"] < " ")))
-    both = both.withColumn("slots", slots)
-    consistent = F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda p: p["a"])))
-    return both.where(consistent).groupBy("doc_id", "item_id").agg(F.max("share").alias("share"))
+    both = laid.join(item, "item_id").join(document, "doc_id")
+    # Only windows of consistent ways count, each once.
+    sound = F.filter("ways", lambda way: consistent(F.col("marked"), F.col("words"), way["shift"], way["ats"]))
+    covered = F.size(F.array_distinct(F.flatten(F.transform(sound, lambda way: way["ats"]))))
+    shares = both.select("doc_id", "item_id", (covered / F.col("windows")).alias("share"))
+    return shares.where(F.col("share") >= share).groupBy("doc_id", "item_id").agg(F.max("share").alias("share"))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -126,6 +126,14 @@ def test_reparameterised_questions_are_found(spark):
     assert decontamination.without_leaks(docs(spark, rows), items).count() == len(rows) - 1
 
 
+def test_repeated_phrases_are_no_leak_and_a_lookalike_hides_none(spark):
+    form = "yesterday old {} had 5 apples and gave 3 km of road to {} before the long walk"
+    items = spark.createDataFrame([(7, form.format("Ann", "Ann"))], "item_id long, text string")
+    real, other = form.format("Tom", "Tom"), form.format("Tom", "Bob")
+    rows = [(1, "we spoke to Ann before the long walk. " * 30), (2, f"{real} . {other}"), (3, f"{other} . {real}"), (4, other)]
+    assert sorted(r.doc_id for r in decontamination.find_leaks(docs(spark, rows), items).collect()) == [2, 3]
+
+
 def test_language_model_beats_word_frequencies_on_held_out_texts(spark):
     draw = random.Random(1)
     tongues = [[a + b for a in "bdfgk" for b in ("ing", "the", "ors")], [a + b for a in "lmnpr" for b in ("eux", "ion", "que")]]
