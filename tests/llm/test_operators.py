@@ -134,6 +134,13 @@ def test_repeated_phrases_are_no_leak_and_a_lookalike_hides_none(spark):
     assert sorted(r.doc_id for r in decontamination.find_leaks(docs(spark, rows), items).collect()) == [2, 3]
 
 
+def test_names_that_start_sentences_may_be_replaced(spark):
+    form = "{0} has 3 apples. {0} gives 1 apple to {1}. {0} buys 4 apples. How many apples does {2} have?"
+    items = spark.createDataFrame([(7, form.format("Tom", "Sara", "Tom"))], "item_id long, text string")
+    rows = [(1, form.format("Ben", "Lucy", "Ben")), (2, form.format("Ben", "Lucy", "Max"))]
+    assert [r.doc_id for r in decontamination.find_leaks(docs(spark, rows), items).collect()] == [1]
+
+
 def test_language_model_beats_word_frequencies_on_held_out_texts(spark):
     draw = random.Random(1)
     tongues = [[a + b for a in "bdfgk" for b in ("ing", "the", "ors")], [a + b for a in "lmnpr" for b in ("eux", "ion", "que")]]
