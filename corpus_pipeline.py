@@ -23,9 +23,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without lines that earlier documents have too. One that loses
-    all its text was a copy and goes."""
-    cleaned = line_templates.drop_recurring_lines(docs, into="_dropped").where("_dropped = 0 or trim(text) <> ''")
+    """Documents without lines that earlier documents have too. One that has
+    nothing of its own left was a copy and goes."""
+    cleaned = line_templates.drop_copies(docs, into="_dropped")
     length = F.when(F.col("_dropped") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return cleaned.withColumn("n_chars", length.cast("long")).select(docs.columns)
 

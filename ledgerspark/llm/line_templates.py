@@ -30,9 +30,12 @@ MIN_DOCUMENTS = 2
 FILTER_BITS = 1 << 26
 PART_BYTES = 4_000_000
 LEAF_TOKENS = 2_000_000
+SMALL_ROWS = 500_000
 VARIABLE = 0  # token code that matches everything
 
 DIGIT = re.compile(rb"\d")
+# A line of at least MIN_TOKENS tokens, for Spark's regular expressions.
+LONG_LINE = rf"(?md)^[ \t\x0B\f\r]*+(?:\S++[ \t\x0B\f\r]++){{{MIN_TOKENS - 1}}}\S[^\n]*+"
 
 
 def fields_allowed(tokens: int) -> int:
@@ -197,6 +200,24 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, in
     return joined.withColumns({"text": text, into: F.when(F.col("_found_lines").isNull(), 0).otherwise(count)}).drop("_found_id", "_found_lines")
 
 
+def drop_copies(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, into: str = "dropped_lines") -> DataFrame:
+    """``docs`` without recurring lines, and without documents that have nothing
+    of their own left: no text, or only lines too short to be compared, which an
+    earlier document has in the same order. Short lines found nowhere else stay."""
+    cleaned = drop_recurring_lines(docs, min_documents, into)
+    short = F.trim(F.regexp_replace(F.regexp_replace("text", LONG_LINE, ""), r"\s++", " "))
+    rest = F.when(short != "", F.xxhash64(short))
+    stub = (F.col(into) > 0) & ~F.col("text").rlike(LONG_LINE)
+    cleaned = tables.stored(cleaned.withColumns({"_rest": rest, "_stub": F.coalesce(stub, F.lit(False))}), "cleaned-documents")
+    first = cleaned.where("_rest is not null").groupBy("_rest").agg(F.min("doc_id").alias("_first"), F.max("_stub").alias("_any")).where("_any")
+    first = tables.small(tables.stored(first.select("_rest", "_first"), "short-lines"), SMALL_ROWS)
+    copies = cleaned.where("_stub").select("doc_id", "_rest").join(first, "_rest").where("doc_id > _first")
+    copies = tables.stored(copies.select(F.col("doc_id").alias("_copy_id"), F.col("_rest").alias("_copy_rest")), "short-copies")
+    same = (F.col("doc_id") == F.col("_copy_id")) & (F.col("_rest") == F.col("_copy_rest")) & F.col("_stub")
+    left = cleaned.where("not _stub or _rest is not null")
+    return left.join(tables.small(copies, SMALL_ROWS), same, "left_anti").drop("_rest", "_stub")
+
+
 def document_lines(spark: SparkSession, root: str) -> DataFrame:
     """All documents without the lines they share with earlier ones."""
     docs = tables.read(spark, root, "documents").select("doc_id", "text")

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerspark.llm import byte_bpe, decontamination, language_model, licenses, line_templates, near_duplicates, nearest, quality, token_counts, warc
 from ledgerspark.session import work_dir
 
@@ -118,6 +119,15 @@ def test_a_passage_of_two_documents_stays_in_the_first(spark):
     assert found == {1: rows[0][1], 2: "another text ends in its own way"}
 
 
+def test_copies_leave_no_short_lines_behind(spark):
+    text = "Menu\n\nthis long line is in all of the copies\n\nRead more"
+    own = "this long line is in all of the copies\nroses are red\nviolets are blue"
+    rows = [(1, text), (2, text), (3, text), (4, text.replace("Menu", "").replace("Read more", "")), (5, own), (6, "Menu\n\nRead more"), *ODD[:1]]
+    found = corpus_pipeline.drop_repeated_lines(spark, docs(spark, rows), "").collect()
+    assert {r.doc_id: r.text for r in found} == {1: text, 5: "roses are red\nviolets are blue", 6: rows[5][1], None: "a b c"}
+    assert {r.doc_id: r.n_chars for r in found}[5] == 30
+
+
 def test_reparameterised_questions_are_found(spark):
     items = spark.createDataFrame([(7, "Yesterday Ann had 5 apples and gave 3 km of road to Ann before the long walk"), (8, None)], "item_id long, text string")
     question = "So. Yesterday {} had 7 apples and gave 12 km of road to {} before the long walk again"
