@@ -38,8 +38,9 @@ def marked_words(text: Column) -> Column:
     words that start a sentence carry their placeholder in front. Punctuation is
     dropped."""
     units = "|".join(UNITS.split())
-    marked = F.regexp_replace(text, rf"(?<=[^\s.!?:;|]\s)\p{{Lu}}\p{{Ll}}+", NAME + "$0")
-    marked = F.regexp_replace(marked, rf"(?<![\p{{L}}\p{{M}}\p{{N}}{NAME}])\p{{Lu}}\p{{Ll}}+", START + "$0")
+    # What stands before a capital is looked at only where there is one.
+    marked = F.regexp_replace(text, r"\p{Lu}(?<=[^\s.!?:;|]\s.)\p{Ll}+", NAME + "$0")
+    marked = F.regexp_replace(marked, rf"\p{{Lu}}(?<![\p{{L}}\p{{M}}\p{{N}}{NAME}].)\p{{Ll}}+", START + "$0")
     marked = F.regexp_replace(marked, rf"(\d)\s?((?i:{units}))\b", f"$1 {UNIT}$2")
     marked = F.regexp_replace(marked, r"\d++(?:[.,:/]\d++)*+", NUMBER + "$0")
     found = F.split(F.lower(marked), rf"(?:[.,:/](?!\d)|[^\p{{L}}\p{{M}}\p{{N}}.,:/{NUMBER}{UNIT}{NAME}{START}])++")
