@@ -7,7 +7,7 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.session import work_dir
@@ -32,6 +32,25 @@ def small(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
 
 
+def running_total(df: DataFrame, key: str, bucket: str, order: list[str], value: Column, into: str) -> DataFrame:
+    """``df`` with ``into``: the sum of ``value`` over all earlier rows of the
+    same ``key``, in the order of ``bucket`` (an integer from 0) and ``order``.
+
+    However many rows a key has, a task sorts only those of one bucket: totals of
+    buckets, and of a thousand buckets each, bridge the rest. Keys and buckets
+    must not be null."""
+    so_far = Window.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = lambda column, by, *within: F.coalesce(F.sum(column).over(so_far.partitionBy(*within).orderBy(by)), F.lit(0))
+    buckets = df.groupBy(key, bucket).agg(F.sum(value).alias("_sum")).withColumn("_block", F.floor(F.col(bucket) / 1000))
+    blocks = buckets.groupBy(key, "_block").agg(F.sum("_sum").alias("_sum"))
+    blocks = blocks.select(key, "_block", earlier("_sum", "_block", key).alias("_before"))
+    starts = buckets.join(blocks, [key, "_block"]).select(
+        key, bucket, (F.col("_before") + earlier("_sum", bucket, key, "_block")).alias("_start")
+    )
+    inside = F.coalesce(F.sum(value).over(so_far.partitionBy(key, bucket).orderBy(*order)), F.lit(0))
+    return df.join(starts, [key, bucket]).withColumn(into, F.col("_start") + inside).drop("_start")
+
+
 def text_parts(batches: Iterable[pa.RecordBatch], size: int, text: str = "text") -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``size`` bytes of text each, so that
     what is computed from a batch stays small however long its texts are."""
