@@ -108,14 +108,21 @@ def draw_blocks(sources: DataFrame, shard: int = SHARD, seed: int = 0) -> DataFr
     )
 
 
-def pack_blocks(docs: DataFrame, block: int = BLOCK) -> DataFrame:
+def words_of(text: Column) -> Column:
+    """The words of a text; null has none."""
+    return F.array_remove(F.split(F.coalesce(text.cast("string"), F.lit("")), WHITE_SPACE), "")
+
+
+def pack_blocks(docs: DataFrame, sizes: DataFrame, block: int = BLOCK) -> DataFrame:
     """(source_no, block, pieces) from ``docs`` (source_no, source_size, doc_id,
     text): pieces lists the documents in a block in order, each with the words
-    before it in the block (``at``), their number and their text."""
-    words = F.array_remove(F.split("text", WHITE_SPACE), "")
+    before it in the block (``at``), their number and their text. ``sizes`` has the
+    same documents with their ``size`` instead of the text."""
     bucket = F.pmod(F.xxhash64("doc_id"), F.ceil((F.col("source_size") + 1) / BUCKET_WORDS))
-    sized = docs.withColumns({"size": F.size(words), "bucket": bucket}).where("size > 0")
-    placed = tables.running_total(sized, "source_no", "bucket", ["doc_id", "text"], F.col("size"), "start")
+    # Texts are split into words once, where they are put in order.
+    texts = docs.withColumn("bucket", bucket).repartition("source_no", "bucket").withColumn("words", words_of(F.col("text")))
+    texts = texts.select("source_no", "bucket", "doc_id", F.xxhash64("text").alias("hash"), "words", F.size("words").alias("size"))
+    placed = tables.running_total(texts, "source_no", "bucket", ["doc_id", "hash"], F.col("size"), "start", sizes.withColumn("bucket", bucket))
     start, end = F.col("start"), F.col("start") + F.col("size")
 
     def piece(number: Column) -> Column:
@@ -125,27 +132,29 @@ def pack_blocks(docs: DataFrame, block: int = BLOCK) -> DataFrame:
         return F.struct(number.alias("block"), F.struct((first - number * block).cast("int").alias("at"), F.col("doc_id"), n.alias("words"), text.alias("text")).alias("piece"))
 
     parts = F.transform(F.sequence(F.floor(start / block), F.floor((end - 1) / block)), piece)
-    pieces = placed.withColumn("words", words).select("source_no", F.inline(parts))
+    # A filter on the size would be moved up to the scan, and the texts split twice.
+    pieces = placed.select("source_no", F.inline(F.when(F.col("size") > 0, parts)))
     return pieces.groupBy("source_no", "block").agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
 
 
-def mix(docs: DataFrame, weights: tuple = WEIGHTS, repeats: int = REPEATS, block: int = BLOCK, shard: int = SHARD, seed: int = 0) -> tuple[DataFrame, DataFrame]:
-    """(slots, sources) of a mix of ``docs`` (doc_id, source, text).
+def mix(docs: DataFrame, weights: tuple = WEIGHTS, repeats: int = REPEATS, block: int = BLOCK, shard: int = SHARD, seed: int = 0) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(slots, sources, sizes) of a mix of ``docs`` (doc_id, source, text).
 
     ``slots`` has one row per block of the mix: shard, slot, source_no and
     ``pieces``, whose texts make up the block. ``sources`` has source, source_no,
-    source_size and target, in words.
+    source_size and target, in words. ``sizes`` has the size of each document and
+    the facts of its source.
 
     Sources take exactly their target, rounded to whole words. No document is
     taken more than ``repeats`` times. Null and empty texts have no words and are
     in no block; a null source is a source of its own; repeated rows are mixed as
     often as they occur; a null doc_id is kept. Without words the mix is empty.
     """
-    texts = docs.select("doc_id", "source", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    size = F.size(F.array_remove(F.split("text", WHITE_SPACE), "")).cast("long")
-    sources = texts.groupBy("source").agg(F.sum(size).alias("source_size"))
+    sizes = tables.stored(docs.select("doc_id", "source", F.size(words_of(F.col("text"))).cast("long").alias("size")), "mix-sizes")
+    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = tables.stored(with_draws(with_targets(sources, weights, repeats), block), "mix-sources")
-    blocks = pack_blocks(with_source(texts, sources), block)
+    sizes = with_source(sizes, sources)
+    blocks = pack_blocks(with_source(docs.select("doc_id", "source", "text"), sources), sizes, block)
     slots = draw_blocks(sources, shard, seed).join(blocks, ["source_no", "block"])
     # Only the last draw of a source has a number of words to stop at.
     inside = F.filter("pieces", lambda p: p["at"] < F.col("words"))
@@ -153,7 +162,7 @@ def mix(docs: DataFrame, weights: tuple = WEIGHTS, repeats: int = REPEATS, block
     text = lambda p: F.call_function("substring_index", p["text"], F.lit(" "), room(p))
     cut = F.transform(inside, lambda p: p.withField("text", text(p)).withField("words", F.least(p["words"], room(p))))
     pieces = F.when(F.col("words").isNull(), F.col("pieces")).otherwise(cut)
-    return slots.select("shard", "slot", "source_no", pieces.alias("pieces")), sources
+    return slots.select("shard", "slot", "source_no", pieces.alias("pieces")), sources, sizes
 
 
 def with_source(docs: DataFrame, sources: DataFrame) -> DataFrame:
@@ -164,13 +173,12 @@ def with_source(docs: DataFrame, sources: DataFrame) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document are in the mix of all documents."""
-    docs = tables.read(spark, root, "documents")
-    slots, sources = mix(docs)
-    words = F.array_remove(F.split(F.coalesce(F.col("text").cast("string"), F.lit("")), WHITE_SPACE), "")
-    sizes = with_source(docs, sources).select("doc_id", "source_no", F.size(words).cast("long").alias("size"), F.lit(0).cast("long").alias("taken"))
+    slots, sources, sizes = mix(tables.read(spark, root, "documents"))
+    none = F.lit(0).cast("long")
     # Counted in the texts of the mix.
     pieces = slots.select("source_no", F.explode("pieces").alias("piece"))
-    taken = pieces.select("piece.doc_id", "source_no", F.lit(0).cast("long").alias("size"), F.size(F.split("piece.text", " ")).cast("long").alias("taken"))
-    rows = sizes.unionByName(taken).groupBy("doc_id", "source_no").agg(F.sum("size").alias("size"), F.sum("taken").alias("taken"))
+    taken = pieces.select("piece.doc_id", "source_no", none.alias("size"), F.size(F.split("piece.text", " ")).cast("long").alias("taken"))
+    rows = sizes.select("doc_id", "source_no", "size", none.alias("taken")).unionByName(taken)
+    rows = rows.groupBy("doc_id", "source_no").agg(F.sum("size").alias("size"), F.sum("taken").alias("taken"))
     facts = tables.small(sources.select("source_no", "source", "source_size", "target"), SOURCES)
     return rows.join(facts, "source_no").select("doc_id", "size", "source_size", "target", "taken", "source")

@@ -32,16 +32,17 @@ def small(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
 
 
-def running_total(df: DataFrame, key: str, bucket: str, order: list[str], value: Column, into: str) -> DataFrame:
+def running_total(df: DataFrame, key: str, bucket: str, order: list[str], value: Column, into: str, same: DataFrame | None = None) -> DataFrame:
     """``df`` with ``into``: the sum of ``value`` over all earlier rows of the
     same ``key``, in the order of ``bucket`` (an integer from 0) and ``order``.
 
     However many rows a key has, a task sorts only those of one bucket: totals of
     buckets, and of a thousand buckets each, bridge the rest. Keys and buckets
-    must not be null."""
+    must not be null. ``same`` may name a table with the same keys, buckets and
+    values that costs less to read twice."""
     so_far = Window.rowsBetween(Window.unboundedPreceding, -1)
     earlier = lambda column, by, *within: F.coalesce(F.sum(column).over(so_far.partitionBy(*within).orderBy(by)), F.lit(0))
-    buckets = df.groupBy(key, bucket).agg(F.sum(value).alias("_sum")).withColumn("_block", F.floor(F.col(bucket) / 1000))
+    buckets = (df if same is None else same).groupBy(key, bucket).agg(F.sum(value).alias("_sum")).withColumn("_block", F.floor(F.col(bucket) / 1000))
     blocks = buckets.groupBy(key, "_block").agg(F.sum("_sum").alias("_sum"))
     blocks = blocks.select(key, "_block", earlier("_sum", "_block", key).alias("_before"))
     starts = buckets.join(blocks, [key, "_block"]).select(

@@ -42,9 +42,9 @@ def test_sources_take_their_targets_in_full_blocks(spark):
     rows += [(i, "abcde"[i % 5], " ".join(f"w{i}.{k}" for k in range(i % 37))) for i in range(10, 200)]
     rows.append((200, "d", "\n".join(f"long{k}" for k in range(5000))))
     docs = documents(spark, rows)
-    slots, sources = mixing.mix(docs, block=50, shard=8)
+    slots, sources, _ = mixing.mix(docs, block=50, shard=8)
     slots = [r.asDict(True) for r in slots.collect()]
-    again, _ = mixing.mix(docs.repartition(5), block=50, shard=8)
+    again, _, _ = mixing.mix(docs.repartition(5), block=50, shard=8)
     key = lambda r: (r["shard"], r["slot"])
     assert sorted(slots, key=key) == sorted((r.asDict(True) for r in again.collect()), key=key)
 
@@ -81,14 +81,14 @@ def test_sources_take_their_targets_in_full_blocks(spark):
 
 def test_shards_mix_their_sources(spark):
     rows = [(i, "ab"[i % 2], "w " * 100) for i in range(400)]
-    slots, _ = mixing.mix(documents(spark, rows), weights=(3, 1), block=10, shard=100)
+    slots, _, _ = mixing.mix(documents(spark, rows), weights=(3, 1), block=10, shard=100)
     counts = slots.groupBy("shard").agg(F.avg((F.col("source_no") == 0).cast("int")).alias("share")).collect()
     assert len(counts) == 40 and all(0.55 < r.share < 0.95 for r in counts)
 
 
 def test_tables_without_words_give_an_empty_mix(spark):
     for rows in ([], [(1, "a", None), (2, None, " ")]):
-        slots, sources = mixing.mix(documents(spark, rows))
+        slots, sources, _ = mixing.mix(documents(spark, rows))
         assert slots.count() == 0 and all(r.target == 0 for r in sources.collect())
 
 
