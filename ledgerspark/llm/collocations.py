@@ -32,7 +32,7 @@ LONGEST = 5  # words
 LEAST_COUNT = 100
 CONTAINED = 100  # per cent of a phrase's occurrences that lie in a longer one
 TOP = 2000
-CHUNK_WORDS = 1 << 20
+CHUNK_WORDS = 1 << 17
 PART_BYTES = 1 << 20
 TILE = 1 << 9  # numbers on a tile's side
 DENSE = 8  # a tile with one occurrence for so many pairs is counted by direct address
@@ -137,36 +137,35 @@ def _pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([*same, *(pa.array(c, pa.int64()) for c in (a, b, n))], ["chunk", "lang", "a", "b", "n"])
 
 
-def _renumber(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Chunks with each pair of neighbours replaced by its number, -1 if it has
-    none. ``known`` lists the pairs of a chunk that have one; without b, single
-    words."""
-    for batch in batches:
-        known = batch.column("known")
-        for i, (chunk, lang, ids) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("chunk", "lang", "ids")))):
-            ids = np.frombuffer(ids, np.int32).astype(np.int64)
-            a, b, number = (known[i].values.field(f).to_numpy(zero_copy_only=False) for f in ("a", "b", "id"))
-            if len(b) and b[0] < 0:
-                lookup = np.full(max(int(ids.max()), int(a.max())) + 2, -1, np.int64)
-                lookup[a] = number
-                ids = lookup[ids]  # -1 reads the last element
-            else:
-                width = int(max(ids.max(initial=0), b.max(initial=0))) + 1
-                pairs = np.where((ids[:-1] >= 0) & (ids[1:] >= 0), ids[:-1] * width + ids[1:], -1)
-                keys = a * width + b
-                order = np.argsort(keys)
-                at = np.minimum(np.searchsorted(keys, pairs, sorter=order), len(keys) - 1)
-                ids = np.where(keys[order][at] == pairs, number[order][at], -1)
-            columns = [pa.array([chunk], pa.int64()), pa.array([lang]), pa.array([ids.astype(np.int32).tobytes()], pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["chunk", "lang", "ids"])
+def _renumber(chunks: pa.Table, known: pa.Table) -> pa.Table:
+    """A chunk with each pair of neighbours replaced by its number, -1 if it has
+    none. ``known`` lists the pairs of the chunk that have one, or the single
+    words: these have a b of -1."""
+    if not chunks.num_rows or not known.num_rows:
+        return chunks.slice(0, 0)
+    ids = np.frombuffer(chunks.column("ids")[0].as_py(), np.int32).astype(np.int64)
+    a, b, number = (known.column(c).to_numpy() for c in ("a", "b", "id"))
+    if b[0] < 0:
+        lookup = np.full(max(int(ids.max()), int(a.max())) + 2, -1, np.int64)
+        lookup[a] = number
+        ids = lookup[ids]  # -1 reads the last element
+    else:
+        width = int(max(ids.max(), b.max())) + 1
+        pairs = np.where((ids[:-1] >= 0) & (ids[1:] >= 0), ids[:-1] * width + ids[1:], -1)
+        keys = a * width + b
+        order = np.argsort(keys)
+        keys, number = keys[order], number[order]
+        at = np.minimum(np.searchsorted(keys, pairs), len(keys) - 1)
+        ids = np.where(keys[at] == pairs, number[at], -1)
+    return chunks.set_column(2, "ids", pa.array([ids.astype(np.int32).tobytes()], pa.binary()))
 
 
 def renumbered(chunks: DataFrame, known: DataFrame) -> DataFrame:
     """``chunks`` written anew with the numbers in ``known`` (chunk, a, b, id).
     Chunks in which nothing is numbered go."""
-    maps = known.groupBy("chunk").agg(F.collect_list(F.struct("a", "b", "id")).alias("known"))
-    rows = chunks.select("chunk", "lang", "ids").join(maps, "chunk")
-    return tables.stored(rows.mapInArrow(_renumber, "chunk long, lang string, ids binary"), "numbered-chunks")
+    known = known.select(F.col("chunk").alias("chunk_known"), "a", "b", "id")
+    rows = chunks.select("chunk", "lang", "ids").groupBy("chunk").cogroup(known.groupBy("chunk_known"))
+    return tables.stored(rows.applyInArrow(_renumber, "chunk long, lang string, ids binary"), "numbered-chunks")
 
 
 def numbered(phrases: DataFrame) -> DataFrame:
