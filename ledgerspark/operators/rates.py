@@ -137,6 +137,54 @@ def fx_average_rate(rates: DataFrame, base="EUR", target="USD", start="2021-03-2
     return avg.select("avg_rate", format_fixed4("avg_rate").alias("avg_rate_text"))
 
 
+def pair_sums(base: str, target: str, start, end) -> list[Column]:
+    """Number of rates, and number and sum of the non-null rates of one pair over an
+    inclusive period: what is needed to carry its mean on."""
+    pair = (F.col("base_code") == base) & (F.col("currency_code") == target)
+    picked = F.when(pair & F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")), F.col("rate"))
+    return [F.count("*").alias("rows"), F.count(picked).alias("rates"), F.coalesce(F.sum(picked), F.lit(0.0)).alias("total")]
+
+
+def replay_log(runs: DataFrame, added: DataFrame, before: dict) -> DataFrame:
+    """A log line per run of a rates table that starts with the sums ``before``.
+
+    ``runs`` has request_id, fetched_at, accepted and reason; ``added`` has the sums
+    (:func:`pair_sums`) of the rows that a request added. Sums run on within an hour
+    and from hour to hour, so no task sorts all runs."""
+    sums = ["rows", "rates", "total"]
+    lines = runs.join(added, "request_id", "left").na.fill(0, sums).withColumn("_hour", F.date_trunc("hour", "fetched_at"))
+    so_far = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = lines.groupBy("_hour").agg(*[F.sum(c).alias(c) for c in sums])
+    hours = hours.select("_hour", *[(F.coalesce(F.sum(c).over(so_far), F.lit(0)) + before[c]).alias(f"_{c}") for c in sums])
+    inside = Window.partitionBy("_hour").orderBy("fetched_at", "request_id").rowsBetween(Window.unboundedPreceding, 0)
+    state = lines.join(hours, "_hour").select("*", *[(F.sum(c).over(inside) + F.col(f"_{c}")).alias(f"{c}_after") for c in sums])
+    return state.select(
+        "request_id",
+        F.when(F.col("accepted"), "loaded").otherwise("failed").alias("status"),
+        F.col("reason").alias("message"),
+        F.col("rows").alias("rows_appended"),
+        F.col("rows_after").alias("rows_stored"),
+        F.when(F.col("accepted") & (F.col("rates_after") > 0), F.col("total_after") / F.col("rates_after")).alias("avg_rate"),
+    )
+
+
+def unpivot_rates(sheets: DataFrame, prefix: str = "rates.") -> DataFrame:
+    """Wide rate sheets to one row per rate.
+
+    ``sheets`` has base, date and one column per currency, named ``prefix`` and the
+    currency's code. Codes are taken as they stand, further dots included. Null cells
+    keep their row; repeated sheet rows give repeated rates. A sheet without rate
+    columns has no rates."""
+    named = [c for c in sheets.columns if c.startswith(prefix)]
+    if not named:
+        return sheets.select(F.col("base").alias("base_code"), "date", F.lit(None).cast("double").alias("rate"), F.lit("").alias("currency_code")).limit(0)
+    rates = [F.col(f"`{c}`").cast("double").alias(c) for c in named]
+    # Names with dots are columns, not fields of a struct.
+    cells = sheets.select(F.col("base").alias("base_code"), "date", *rates)
+    long = cells.unpivot(["base_code", "date"], [F.col(f"`{c}`") for c in named], "_column", "rate")
+    return long.select("base_code", "date", "rate", F.substr("_column", F.lit(len(prefix) + 1)).alias("currency_code"))
+
+
 def upsert_rates(responses: DataFrame, stored: DataFrame) -> DataFrame:
     """One rate per (base_code, date, currency_code).
 

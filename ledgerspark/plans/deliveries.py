@@ -9,20 +9,28 @@ report row, one chosen version per delivery_uuid
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerspark.operators import deliveries as ops
 from ledgerspark.operators import delivery_analytics as an
 from ledgerspark.session import checkpoint_root, remove_own_folder, work_dir
-from ledgerspark.sinks.batches import BatchTable
+from ledgerspark.sinks.batches import BASE, BatchTable
 from ledgerspark.sources.tables import DELIVERY, DELIVERY_COLUMNS, read_table, spread
 
 DEFAULT_AS_OF = "2016-04-01"
+AS_OF = T.StructField("as_of", T.DateType())
+WAREHOUSE = T.StructType([AS_OF, *DELIVERY.fields])
+LOADS = T.StructType([AS_OF, T.StructField("pages", T.LongType())])
+REJECTS = T.StructType([
+    AS_OF,
+    T.StructField("request_id", T.StringType()),
+    T.StructField("row_number", T.IntegerType()),
+    T.StructField("reason", T.StringType()),
+])
 
 
 def _reports(spark: SparkSession, root: str) -> DataFrame:
@@ -70,113 +78,91 @@ def warehouse_duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def delivery_upsert_latest(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
-    """Merge every received version into the warehouse and publish the
-    result as the table's new snapshot (one row per delivery); rejected
-    pages and rows are written beside it, not merged. Report pages are
-    parsed once: the entries are staged, then split into merge input and
-    rejects. Returns the published snapshot."""
+    """Merge every received version into the table of current deliveries, which
+    starts as the warehouse, and publish the result in its place (one row per
+    delivery). Rejected pages and rows are quarantined in a table beside it.
+    Report pages are parsed once: the entries are staged, then split into merge
+    input and rejects. Returns the table."""
     path = table_path or work_dir(spark, "delivery_current")
+    table = BatchTable(spark, f"{path}/current", DELIVERY, _warehouse(spark, root))
     staging = f"{path}/_staging/{uuid.uuid4().hex[:12]}"
     ops.report_entries(ops.decode_pages(_reports(spark, root))).write.parquet(staging)
     staged = spark.read.parquet(staging)
-    staged.where(F.col("reason").isNotNull()).select(*ops.PAGE_KEYS, "row_number", "reason").write.mode(
-        "overwrite"
-    ).parquet(f"{path}/_rejects")
-    merged = ops.latest_versions(staged.where(F.col("reason").isNull()), _warehouse(spark, root))
-    table = BatchTable(spark, path, DELIVERY)
-    table.replace(merged)
+    BatchTable(spark, f"{path}/rejects", REJECTS).replace(
+        staged.where(F.col("reason").isNotNull()).withColumn("as_of", F.date_add("end_date", 1))
+    )
+    table.replace(ops.latest_versions(staged.where(F.col("reason").isNull()), table.read()))
     remove_own_folder(spark, staging)
-    return table.read_latest()
+    return table.read()
 
 
 # ------------------------------------------------------------------ loads
 
 
-def report_window(as_of) -> tuple[dt.date, dt.date]:
-    """The two-day report window of a run date: as_of - 2 to as_of - 1."""
-    day = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(str(as_of))
-    return day - dt.timedelta(days=2), day - dt.timedelta(days=1)
-
-
-def delivery_warehouse(spark: SparkSession, path: str, initial: DataFrame | None) -> BatchTable:
-    """The warehouse table at ``path``; ``initial`` rows are read in place."""
-    return BatchTable(spark, path, DELIVERY, base=initial)
+def delivery_warehouse(spark: SparkSession, path: str, initial: DataFrame | None, name: str | None = None) -> BatchTable:
+    """The warehouse table, stored below ``path``, with the run date that loaded
+    each row. Where it doesn't exist, it starts with the rows of ``initial``."""
+    base = None if initial is None else initial.withColumn("as_of", F.lit(None).cast("date"))
+    return BatchTable(spark, f"{path}/deliveries", WAREHOUSE, base, name)
 
 
-def load_delivery_batches(table: BatchTable, reports: DataFrame, first, last, step: int = 31) -> DataFrame:
-    """Load the daily batch of every run date from ``first`` to ``last``.
+def load_delivery_batches(table: BatchTable, reports: DataFrame, first, last) -> None:
+    """Load the daily batch of every run date from ``first`` to ``last`` that has
+    a report.
 
-    Run dates are loaded in groups of ``step``, each published before the
-    next begins, so a stop loses one group at most. The pages of a group's
-    chosen runs are decoded and typed in one distributed pass and staged once (a written table cuts the
-    lineage, so nothing is parsed twice and a lost executor costs only its
-    own tasks). From the staged entries each run date becomes one batch,
-    visible whole when its commit record is written, and its rejected pages
-    and rows go to ``<table>/_rejects`` partitioned by run date. Published
-    run dates are skipped, so a restarted backfill loads no batch twice; the
-    staging folder of this run is removed afterwards.
-
-    Returns one row per run date: as_of, status, pages, rows_loaded,
-    rows_rejected.
+    The pages of all chosen runs are decoded and typed in one distributed pass and
+    staged once (a written table cuts the lineage, so nothing is parsed twice and a
+    lost executor costs only its own tasks). Each run date becomes one batch. Its
+    rejected pages and rows, and the record of its pages, go to tables beside the
+    warehouse and are there before the batch is published. Published run dates are
+    skipped, so a restart loads no batch twice.
     """
     spark = table.spark
-    first_d = dt.date.fromisoformat(str(first))
-    last_d = dt.date.fromisoformat(str(last))
-    dates = spark.range(1).select(
-        F.explode(F.sequence(F.lit(first_d), F.lit(last_d))).alias("as_of")
-    ).select("as_of", F.date_sub("as_of", 2).alias("start_date"), F.date_sub("as_of", 1).alias("end_date"))
-    chosen = ops.chosen_runs(reports).join(dates, ["start_date", "end_date"])
+    table.recover()
+    chosen = ops.chosen_runs(reports).withColumn("as_of", F.date_add("end_date", 1))
+    chosen = chosen.where(F.col("as_of").between(F.lit(first).cast("date"), F.lit(last).cast("date")) & (F.col("start_date") == F.date_sub("as_of", 2)))
     # One id per run date: metadata bounded by the length of the range.
-    batch_ids = sorted(r["as_of"].isoformat() for r in chosen.select("as_of").collect())
-    published_before = set(table.published_ids())
-    todo = [b for b in batch_ids if b not in published_before]
-    for at in range(0, len(todo), step):
-        group = todo[at : at + step]
-        pending = chosen.where(F.col("as_of").cast("string").isin(group)).select("run_id", "start_date", "end_date")
-        pages = reports.join(pending, ["run_id", "start_date", "end_date"])
-        entries = ops.report_entries(ops.decode_pages(pages)).withColumn(
-            "as_of", (F.col("end_date") + F.lit(1)).cast("string")
-        )
-        staging = f"{table.path}/_staging/{uuid.uuid4().hex[:12]}"
-        entries.write.mode("errorifexists").partitionBy("as_of").parquet(staging)
-        staged = spark.read.parquet(staging)
-        (
-            staged.where(F.col("reason").isNotNull())
-            .select("request_id", "row_number", "reason", "as_of")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("as_of")
-            .parquet(f"{table.path}/_rejects")
-        )
-        table.load(staged.where(F.col("reason").isNull()), "as_of", group)
-        remove_own_folder(spark, staging)
-
-    loaded = table.commits().select(F.to_date("batch_id").alias("as_of"), F.col("rows").alias("rows_loaded"))
-    page_counts = reports.join(chosen.select("run_id", "start_date", "end_date", "as_of"), ["run_id", "start_date", "end_date"])
-    page_counts = page_counts.groupBy("as_of").agg(F.count(F.lit(1)).alias("pages"))
-    out = (
-        dates.select("as_of")
-        .join(chosen.select("as_of", F.lit(True).alias("_has")), "as_of", "left")
-        .join(page_counts, "as_of", "left")
-        .join(loaded, "as_of", "left")
-        .join(_reject_counts(spark, table.path), "as_of", "left")
-    )
-    return out.select(
-        "as_of",
-        F.when(F.col("_has"), F.lit("loaded")).otherwise(F.lit("no_report")).alias("status"),
-        F.coalesce("pages", F.lit(0)).cast("bigint").alias("pages"),
-        F.coalesce("rows_loaded", F.lit(0)).cast("bigint").alias("rows_loaded"),
-        F.coalesce("rows_rejected", F.lit(0)).cast("bigint").alias("rows_rejected"),
+    todo = sorted({r["as_of"].isoformat() for r in chosen.select("as_of").collect()} - set(table.published_ids()))
+    if not todo:
+        return
+    pending = chosen.where(F.col("as_of").cast("string").isin(todo)).select("run_id", "start_date", "end_date", "as_of")
+    pages = reports.join(F.broadcast(pending), ["run_id", "start_date", "end_date"])
+    staging = f"{table.path}/_staging/{uuid.uuid4().hex[:12]}"
+    entries = ops.report_entries(ops.decode_pages(pages)).withColumn("as_of", F.date_add("end_date", 1))
+    entries.write.parquet(staging)
+    staged = spark.read.parquet(staging)
+    # Left over from a job that stopped, these may be there already.
+    rejects, loads = _load_records(table)
+    rejects.load(staged.where(F.col("reason").isNotNull()), "as_of", todo, again=True)
+    loads.load(pages.groupBy("as_of").agg(F.count("*").alias("pages")), "as_of", todo, again=True)
+    table.load(staged.where(F.col("reason").isNull()), "as_of", todo)
+    remove_own_folder(spark, staging)
+
+
+def _load_records(table: BatchTable) -> tuple[BatchTable, BatchTable]:
+    """The tables of rejects and of pages per batch that belong to a warehouse."""
+    beside = lambda part, schema: BatchTable(table.spark, f"{table.path}_{part}", schema, name=f"{table.name}_{part}")
+    return beside("rejects", REJECTS), beside("loads", LOADS)
+
+
+def load_report(table: BatchTable) -> DataFrame:
+    """One row per published run date of a warehouse: its pages, the rows that the
+    table holds from it, and its rejected pages and rows."""
+    rejects, loads = _load_records(table)
+    count = lambda df, into: df.groupBy("as_of").agg(F.count("*").alias(into))
+    published = loads.read_batches(table.published_ids())
+    return (
+        published.join(count(table.read(), "rows_loaded"), "as_of", "left")
+        .join(count(rejects.read(), "rows_rejected"), "as_of", "left")
+        .na.fill(0, ["rows_loaded", "rows_rejected"])
+        .select("as_of", "pages", "rows_loaded", "rows_rejected")
     )
 
 
-def _reject_counts(spark: SparkSession, table_path: str) -> DataFrame:
-    schema = "request_id string, row_number int, reason string, as_of date"
-    try:
-        rejects = spark.read.schema(schema).parquet(f"{table_path}/_rejects")
-    except AnalysisException:
-        rejects = spark.createDataFrame([], schema)
-    return rejects.groupBy("as_of").agg(F.count(F.lit(1)).alias("rows_rejected"))
+def _loaded_warehouse(spark: SparkSession, root: str, first, last, table_path: str | None, name: str | None = None) -> BatchTable:
+    table = delivery_warehouse(spark, table_path or work_dir(spark, "delivery_warehouse"), _warehouse(spark, root), name)
+    load_delivery_batches(table, _reports(spark, root), first, last)
+    return table
 
 
 def delivery_backfill(
@@ -184,9 +170,35 @@ def delivery_backfill(
 ) -> DataFrame:
     """Load every daily batch from ``first`` to ``last`` into the warehouse
     (which starts as ``delivery_dwh``); re-running resumes after the last
-    published batch."""
-    table = delivery_warehouse(spark, table_path or work_dir(spark, "delivery_warehouse"), _warehouse(spark, root))
-    return load_delivery_batches(table, _reports(spark, root), first, last)
+    published batch. Returns one row per run date: as_of, status, pages,
+    rows_loaded, rows_rejected."""
+    report = load_report(_loaded_warehouse(spark, root, first, last, table_path))
+    dates = spark.range(1).select(F.explode(F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"))).alias("as_of"))
+    status = F.when(F.col("pages").isNull(), "no_report").otherwise("loaded").alias("status")
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("pages", "rows_loaded", "rows_rejected")]
+    return dates.join(report, "as_of", "left").select("as_of", status, *counts)
+
+
+def delivery_load_report(
+    spark: SparkSession, root: str, first="2016-03-01", last="2016-06-30", table_path: str | None = None
+) -> DataFrame:
+    """What the warehouse loads of the run dates ``first`` to ``last`` brought, read
+    from the published batches. A warehouse without batches is loaded first."""
+    path = table_path or work_dir(spark, "delivery_warehouse")
+    table = delivery_warehouse(spark, path, _warehouse(spark, root))
+    if table.published_ids() == [BASE]:
+        load_delivery_batches(table, _reports(spark, root), first, last)
+    return load_report(table).where(F.col("as_of").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
+
+
+def delivery_warehouse_publish(
+    spark: SparkSession, root: str, first="2016-03-01", last="2016-06-30", table_path: str | None = None, name: str | None = None
+) -> DataFrame:
+    """Publish the daily batches of ``first`` to ``last`` to the warehouse table and
+    return the table as anyone reads it by its name. Rows that were in the warehouse
+    before have no as_of; overlapping windows load a delivery again."""
+    table = _loaded_warehouse(spark, root, first, last, table_path, name)
+    return spark.table(table.name).select("as_of", *DELIVERY_COLUMNS)
 
 
 def delivery_daily_load(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, table_path: str | None = None) -> DataFrame:
@@ -197,10 +209,7 @@ def delivery_daily_load(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, tab
     table = delivery_warehouse(spark, table_path or work_dir(spark, "delivery_warehouse"), _warehouse(spark, root))
     before = set(table.published_ids())
     load_delivery_batches(table, _reports(spark, root), as_of, as_of)
-    batch = dt.date.fromisoformat(str(as_of)).isoformat()
-    if batch in before or batch not in set(table.published_ids()):
-        return spark.createDataFrame([], DELIVERY)
-    return table.read_batches([batch])
+    return table.read_batches(set(table.published_ids()) - before).select(*DELIVERY_COLUMNS)
 
 
 # ------------------------------------------------------------------ analytics

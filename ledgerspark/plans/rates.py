@@ -150,8 +150,8 @@ def fx_upsert_rates(spark: SparkSession, root: str, table_path: str | None = Non
     merge into what it holds, so running again on the same responses changes
     nothing."""
     table = BatchTable(spark, table_path or work_dir(spark, "fx_rates"), CURRENCY_CONVERSION, base=_stored(spark, root))
-    table.replace(ops.upsert_rates(_responses(spark, root), table.read_latest()))
-    return table.read_latest().select("base_code", "date", "currency_code", "rate")
+    table.replace(ops.upsert_rates(_responses(spark, root), table.read()))
+    return table.read().select("base_code", "date", "currency_code", "rate")
 
 
 FX_MONTHLY_AVERAGE_SQL = f"""
@@ -361,14 +361,18 @@ def fx_rate_forecast(spark: SparkSession, root: str) -> DataFrame:
 # Stored rates as loaded by this package: the four rate columns plus the id
 # of the response each row came from (NULL for rows loaded elsewhere).
 RATE_STORE = T.StructType(CURRENCY_CONVERSION.fields + [T.StructField("request_id", T.StringType())])
+RATE_REJECTS = T.StructType([
+    T.StructField("request_id", T.StringType()),
+    T.StructField("status_code", T.IntegerType()),
+    T.StructField("reason", T.StringType()),
+])
 
 
-def rate_store(spark: SparkSession, path: str, initial: DataFrame | None = None) -> BatchTable:
-    """The stored-rates table at ``path``; ``initial`` rows are read in place."""
-    base = None
-    if initial is not None:
-        base = initial.select(*[f.name for f in CURRENCY_CONVERSION.fields], F.lit(None).cast("string").alias("request_id"))
-    return BatchTable(spark, path, RATE_STORE, base=base)
+def rate_store(spark: SparkSession, path: str, initial: DataFrame | None = None, name: str | None = None) -> BatchTable:
+    """The stored-rates table below ``path``. Where it doesn't exist, it starts
+    with the rows of ``initial``."""
+    base = None if initial is None else initial.withColumn("request_id", F.lit(None).cast("string"))
+    return BatchTable(spark, f"{path}/rates", RATE_STORE, base, name)
 
 
 def load_rate_responses(table: BatchTable, responses: DataFrame, on_error: str = "skip") -> tuple[int, DataFrame]:
@@ -376,28 +380,66 @@ def load_rate_responses(table: BatchTable, responses: DataFrame, on_error: str =
 
     Responses whose rows an earlier published batch already holds are
     skipped, so a restart after a stop appends no response twice. Rejected
-    responses append nothing; they are returned with their reasons. Returns
-    (rows appended, rejects).
+    responses append nothing; they are kept with their reasons in a table beside
+    it. Returns (rows appended, rejects).
 
     With ``on_error="raise"`` a rejected response stops the load before
     anything is appended; the error states the provider's reason.
     """
     if on_error not in ("skip", "raise"):
         raise ValueError(f"on_error must be 'skip' or 'raise', not {on_error!r}")
-    spark = table.spark
     decoded = ops.decode_fx_responses(responses)
     if on_error == "raise":
         failed = decoded.where(~F.col("accepted")).select("request_id", "reason").first()
         if failed:
             raise ValueError(f"rate request {failed['request_id']} failed: {failed['reason']}")
+    table.recover()
     loaded = table.read().where(F.col("request_id").isNotNull()).select("request_id").distinct()
     pending = decoded.join(loaded, "request_id", "left_anti")
-    batch_id = f"load-{uuid.uuid4().hex[:12]}"
-    rows = ops.normalize_decoded(pending, keep=["request_id"]).withColumn("_batch", F.lit(batch_id))
-    counts = table.load(rows, "_batch", [batch_id])
-    rejects = decoded.where(~F.col("accepted")).select("request_id", "status_code", "reason")
-    rejects.write.mode("overwrite").parquet(f"{table.path}/_rejects/{batch_id}")
-    return counts.get(batch_id, 0), spark.read.parquet(f"{table.path}/_rejects/{batch_id}")
+    batch = f"load-{uuid.uuid4().hex[:12]}"
+    rejects = BatchTable(table.spark, f"{table.path}_rejects", RATE_REJECTS, name=f"{table.name}_rejects")
+    failed = decoded.where(~F.col("accepted")).select("request_id", "status_code", "reason")
+    rejects.load(failed.withColumn("_batch", F.lit(batch)), "_batch", [batch])
+    rows = ops.normalize_decoded(pending, keep=["request_id"]).withColumn("_batch", F.lit(batch))
+    return table.load(rows, "_batch", [batch])[batch], rejects.read_batches([batch])
+
+
+def fx_replay_loads(
+    spark: SparkSession,
+    root: str,
+    base="EUR",
+    target="USD",
+    start="2021-03-20",
+    end="2021-11-26",
+    table_path: str | None = None,
+    name: str | None = None,
+    on_error: str = "skip",
+) -> DataFrame:
+    """Run the exchange-rate job once for every received response, in the order in
+    which they came, on one stored table. Returns a log line per run: what it added,
+    what the table held after it, and the mean rate of one pair at that moment.
+
+    All runs are appended in one pass; the state after each follows from running
+    sums. A response that the table holds already adds nothing. With
+    ``on_error="raise"`` the first failed run ends the replay: the runs before it
+    stay, and the error states its reason."""
+    table = rate_store(spark, table_path or work_dir(spark, "rate_store"), _stored(spark, root), name)
+    responses = _responses(spark, root)
+    runs = ops.decode_fx_responses(responses).select("request_id", "fetched_at", "accepted", "reason")
+    failed = None
+    if on_error == "raise":
+        failed = runs.where(~F.col("accepted")).orderBy("fetched_at", "request_id").first()
+    if failed:
+        earlier = F.struct("fetched_at", "request_id") < F.struct(F.lit(failed["fetched_at"]), F.lit(failed["request_id"]))
+        responses = responses.where(earlier)
+    sums = ops.pair_sums(base, target, start, end)
+    before = table.read().agg(*sums).first()
+    known = set(table.published_ids())
+    load_rate_responses(table, responses)
+    if failed:
+        raise ValueError(f"rate request {failed['request_id']} failed: {failed['reason']}")
+    added = table.read_batches(set(table.published_ids()) - known).groupBy("request_id").agg(*sums)
+    return ops.replay_log(runs, added, before.asDict())
 
 
 def fx_load_and_average(

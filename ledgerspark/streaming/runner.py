@@ -14,7 +14,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerspark.sinks.batches import BatchTable
 from ledgerspark.sources.tables import SCHEMAS
@@ -52,12 +51,7 @@ def publish_batch(table: BatchTable, df: DataFrame, batch_id: int) -> None:
 
 def latest_per_key(table: BatchTable, keys: list[str], spark: SparkSession) -> DataFrame:
     """For a change-log table, the row of the latest micro-batch per key."""
-    ids = table.published_ids()
-    schema = table.schema
-    if not ids:
-        return spark.createDataFrame([], schema)
-    full = T.StructType(schema.fields + [T.StructField("batch_id", T.StringType())])
-    data = spark.read.schema(full).parquet(f"{table.path}/batches").where(F.col("batch_id").isin(ids))
-    values = [f.name for f in schema.fields if f.name not in keys]
-    best = data.groupBy(*keys).agg(F.max(F.struct("batch_id", *values)).alias("_v"))
+    data = spark.table(table.name)
+    values = [f.name for f in table.schema.fields if f.name not in keys]
+    best = data.groupBy(*keys).agg(F.max(F.struct("batch", *values)).alias("_v"))
     return best.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])

@@ -3,11 +3,13 @@ and a stopped backfill resumes to the same table as one uninterrupted run."""
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerspark.operators import deliveries as ops
 from ledgerspark.plans import deliveries as plans
 from ledgerspark.session import work_dir
+from ledgerspark.sinks.batches import BatchTable
 from ledgerspark.sources.tables import DELIVERY_COLUMNS, read_table
 from support import assert_same_bag
 
@@ -65,3 +67,56 @@ def test_upsert_result_replaces_the_table_with_one_row_per_delivery(spark, sf001
     assert n == out.select("delivery_uuid").distinct().count()
     again = plans.delivery_upsert_latest(spark, sf001, table_path=path)
     assert_same_bag([tuple(r) for r in again.collect()], [tuple(r) for r in out.collect()])
+
+
+def test_a_second_merge_keeps_what_the_table_holds(spark, sf001, tmp_path):
+    """Deliveries merged earlier stay when later reports no longer have them."""
+    path = work_dir(spark, "test-merge")
+    first = {tuple(r) for r in plans.delivery_upsert_latest(spark, sf001, table_path=path).collect()}
+    later = str(tmp_path)
+    for name in ("delivery_reports", "delivery_dwh"):
+        read_table(spark, sf001, name).limit(0).write.parquet(f"{later}/{name}.parquet")
+    assert {tuple(r) for r in plans.delivery_upsert_latest(spark, later, table_path=path).collect()} == first
+
+
+def test_a_stop_before_publishing_shows_nothing_and_a_restart_completes(spark, sf001, monkeypatch):
+    dates = ("2016-03-01", "2016-03-06")
+    want = plans.delivery_warehouse_publish(spark, sf001, *dates).collect()
+    path, name = work_dir(spark, "test-publish"), "test_warehouse.deliveries"
+    publish = BatchTable._publish
+
+    def stopped(table, locations):
+        if table.name == name and locations and "base" not in locations:
+            raise RuntimeError("stopped")
+        publish(table, locations)
+
+    monkeypatch.setattr(BatchTable, "_publish", stopped)
+    with pytest.raises(RuntimeError):
+        plans.delivery_warehouse_publish(spark, sf001, *dates, table_path=path, name=name)
+    assert spark.table(name).where("as_of is not null").count() == 0
+    assert spark.table(name).count() == read_table(spark, sf001, "delivery_dwh").count()
+    table = plans.delivery_warehouse(spark, path, None, name)
+    assert plans.load_report(table).count() == 0
+    monkeypatch.undo()
+
+    # What was written is published, not loaded again.
+    monkeypatch.setattr(BatchTable, "write", None)
+    found = plans.delivery_warehouse_publish(spark, sf001, *dates, table_path=path, name=name)
+    assert_same_bag([tuple(r) for r in found.collect()], [tuple(r) for r in want])
+    assert spark.table(name).count() == len(want)
+
+    # The same holds for a catalog that has forgotten the table.
+    monkeypatch.undo()
+    report = sorted(map(tuple, plans.load_report(table).collect()))
+    spark.sql(f"DROP TABLE {name}")
+    again = plans.delivery_warehouse(spark, path, None, name)
+    assert again.read().count() == len(want)
+    assert sorted(map(tuple, plans.load_report(again).collect())) == report
+
+
+def test_load_report_equals_the_backfill(spark, sf001):
+    dates = ("2016-03-01", "2016-03-20")
+    path = work_dir(spark, "test-report")
+    loaded = plans.delivery_backfill(spark, sf001, *dates, table_path=path).where("status = 'loaded'").drop("status").collect()
+    report = plans.delivery_load_report(spark, sf001, *dates, table_path=path).collect()
+    assert sorted(map(tuple, report)) == sorted(map(tuple, loaded)) and any(r.rows_rejected for r in report)
