@@ -146,8 +146,8 @@ def delivery_timestamp_anomalies(current: DataFrame) -> DataFrame:
     ).select("delivery_uuid", "anomaly", "fleet")
 
 
-ZIPCODE = r"^[0-9]{5}$"
-PHONE = r"^\+[0-9]+( [0-9]+)*$"
+ZIPCODE = r"^[0-9]{5}\z"
+PHONE = r"^\+[0-9]+( [0-9]+)*\z"
 
 
 def delivery_invalid_fields(current: DataFrame) -> DataFrame:

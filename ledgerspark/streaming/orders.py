@@ -9,32 +9,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerspark.functions.columns import exact_status, safe_ratio
-from ledgerspark.operators import orders as ops
 from ledgerspark.session import work_dir
 from ledgerspark.sinks.batches import BatchTable
-from ledgerspark.streaming.runner import latest_per_key, publish_batch, run_until_drained, stream_table
+from ledgerspark.streaming.runner import merge, run_until_drained, stream_table
+from ledgerspark.streaming.running_totals import ThresholdCrossing
 
 SUM_TYPE = "decimal(38,2)"
 
-LEDGER = T.StructType([
-    T.StructField("customer_id", T.LongType()),
-    T.StructField("purchase_date", T.TimestampNTZType()),
-    T.StructField("purchase_revenue", T.DecimalType(38, 2)),
-])
 ALERTS = T.StructType([
     T.StructField("customer_id", T.LongType()),
     T.StructField("date", T.TimestampNTZType()),
-    T.StructField("present", T.BooleanType()),
 ])
-
-
-def _ledger_rows(ledger: BatchTable) -> DataFrame:
-    """Purchases collapsed to one row per (customer, purchase time) with the
-    sum of their revenues (NULL when all were NULL). Equal times are peers
-    in a running total, so this gives the same totals as the raw rows."""
-    return ledger.read().groupBy("customer_id", "purchase_date").agg(
-        F.sum("purchase_revenue").cast(SUM_TYPE).alias("purchase_revenue")
-    )
+CHANGES = T.StructType([*ALERTS.fields, T.StructField("present", T.BooleanType())])
 
 
 def purchase_stream_threshold_alerts(
@@ -47,39 +33,22 @@ def purchase_stream_threshold_alerts(
     """Stream ``purchases`` and keep one current alert per customer: the
     earliest time its running revenue exceeds ``threshold``.
 
-    Each micro-batch adds its per-(customer, time) revenue sums to a ledger
-    table, recomputes the crossing of the customers it touched from their
-    whole ledger (late rows can move an alert earlier or later or remove
-    it), and publishes those customers' new alerts or removals. The current
-    table is the latest entry per customer. Returns it after the stream is
-    drained.
+    The running totals are keyed state (:class:`ThresholdCrossing`), so late
+    purchases can move an alert or remove it, and a micro-batch costs what it
+    brings, however many purchases came before. Customers whose alert changed are
+    merged into the stored table, which has one row per customer. Returns it after
+    the stream is drained.
     """
     path = state_path or work_dir(spark, "purchase_alerts")
-    ledger = BatchTable(spark, f"{path}/ledger", LEDGER)
     alerts = BatchTable(spark, f"{path}/alerts", ALERTS)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        sums = batch.groupBy("customer_id", "purchase_date").agg(
-            F.sum("purchase_revenue").cast(SUM_TYPE).alias("purchase_revenue")
-        )
-        publish_batch(ledger, sums, batch_id)
-        touched = batch.select("customer_id").distinct()
-        history = _ledger_rows(ledger).join(touched, "customer_id", "left_semi")
-        crossed = ops.first_threshold_crossing(history, threshold)
-        hits = crossed.select("customer_id", "date", F.lit(True).alias("present"))
-        changes = touched.join(hits, "customer_id", "left").select(
-            "customer_id", "date", F.coalesce(F.col("present"), F.lit(False)).alias("present")
-        )
-        publish_batch(alerts, changes, batch_id)
-
-    stream = stream_table(spark, root, "purchases", max_files_per_trigger)
-    run_until_drained(stream, handle, f"{path}/_checkpoint")
-    return current_alerts(spark, path)
-
-
-def current_alerts(spark: SparkSession, state_path: str) -> DataFrame:
-    alerts = BatchTable(spark, f"{state_path}/alerts", ALERTS)
-    return latest_per_key(alerts, ["customer_id"], spark).where(F.col("present")).select("customer_id", "date")
+    changes = (
+        stream_table(spark, root, "purchases", max_files_per_trigger)
+        .select("customer_id", "purchase_date", "purchase_revenue")
+        .groupBy("customer_id")
+        .transformWithState(ThresholdCrossing(threshold), CHANGES, "Update", "None")
+    )
+    run_until_drained(changes, lambda batch, _: merge(alerts, batch, "customer_id", "present"), f"{path}/_checkpoint", "update")
+    return alerts.read()
 
 
 RETURNS_STATE = T.StructType([
@@ -98,8 +67,8 @@ def returns_impact_stream(
     A streaming aggregation keeps three running sums per customer in the
     state store (partial sums are combined map-side each micro-batch); in
     update mode each micro-batch emits the customers it changed, which are
-    published as a change-log. Returns the latest figures per customer with
-    the ratio, after the stream is drained.
+    merged into the stored table of one row per customer. Returns it with the
+    ratio, after the stream is drained.
     """
     path = state_path or work_dir(spark, "returns_impact_stream")
     table = BatchTable(spark, f"{path}/figures", RETURNS_STATE)
@@ -119,16 +88,5 @@ def returns_impact_stream(
         .alias("new_revenue"),
     )
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        publish_batch(table, batch, batch_id)
-
-    query = (
-        sums.writeStream.outputMode("update")
-        .foreachBatch(handle)
-        .option("checkpointLocation", f"{path}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    current = latest_per_key(table, ["customer_id"], spark)
-    return current.withColumn("percentage_increase", safe_ratio("new_revenue", "original_revenue"))
+    run_until_drained(sums, lambda batch, _: merge(table, batch, "customer_id"), f"{path}/_checkpoint", "update")
+    return table.read().withColumn("percentage_increase", safe_ratio("new_revenue", "original_revenue"))

@@ -30,16 +30,26 @@ def stream_table(
     return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
-def run_until_drained(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+def run_until_drained(
+    stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append"
+) -> None:
     """Process everything available now, micro-batch by micro-batch, then
-    stop. Re-running with the same checkpoint resumes where it stopped."""
-    query = (
-        stream.writeStream.foreachBatch(handler)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    stop. Re-running with the same checkpoint resumes where it stopped.
+    Keyed state is kept in RocksDB, on disk, so that it may outgrow memory."""
+    conf, provider = stream.sparkSession.conf, "spark.sql.streaming.stateStore.providerClass"
+    before = conf.get(provider)
+    conf.set(provider, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        query = (
+            stream.writeStream.foreachBatch(handler)
+            .outputMode(mode)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+    finally:
+        conf.set(provider, before)
 
 
 def publish_batch(table: BatchTable, df: DataFrame, batch_id: int) -> None:
@@ -49,9 +59,16 @@ def publish_batch(table: BatchTable, df: DataFrame, batch_id: int) -> None:
     table.load(df.withColumn("_micro_batch", F.lit(tag)), "_micro_batch", [tag])
 
 
-def latest_per_key(table: BatchTable, keys: list[str], spark: SparkSession) -> DataFrame:
-    """For a change-log table, the row of the latest micro-batch per key."""
-    data = spark.table(table.name)
-    values = [f.name for f in table.schema.fields if f.name not in keys]
-    best = data.groupBy(*keys).agg(F.max(F.struct("batch", *values)).alias("_v"))
-    return best.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+def merge(table: BatchTable, changes: DataFrame, key: str, present: str | None = None) -> None:
+    """Put the rows of ``changes`` in the place of those with the same ``key``, so
+    that ``table`` has one row per key. Where column ``present`` is false, the key
+    goes. Merging the same changes again changes nothing."""
+    changes = changes.persist()
+    try:
+        if changes.isEmpty():
+            return
+        kept = table.read().join(changes.select(key), key, "left_anti")
+        new = changes.where(F.col(present)) if present else changes
+        table.replace(kept.select(*table.columns).unionByName(new.select(*table.columns)))
+    finally:
+        changes.unpersist()
