@@ -23,6 +23,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,7 +33,7 @@ LONGEST = 5  # words
 LEAST_COUNT = 100
 CONTAINED = 100  # per cent of a phrase's occurrences that lie in a longer one
 TOP = 2000
-CHUNK_WORDS = 1 << 17
+CHUNK_WORDS = 1 << 18
 PART_BYTES = 1 << 20
 TILE = 1 << 9  # numbers on a tile's side
 DENSE = 8  # a tile with one occurrence for so many pairs is counted by direct address
@@ -45,6 +46,16 @@ CHUNKS = "chunk long, lang string, words array<string>, counts array<long>, ids
 PAIRS = "chunk long, lang string, a long, b long, n long"
 
 
+def packed(ids: np.ndarray) -> bytes:
+    """The numbers of a chunk for its table. Most are -1 once phrases are long, so a
+    chunk takes little room on the way to a task."""
+    return zstandard.compress(ids.astype(np.int32).tobytes(), 1)
+
+
+def unpacked(ids: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(ids), np.int32).astype(np.int64)
+
+
 def _chunk(partition: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Chunks of the texts in a partition, one per language and about CHUNK_WORDS
     words in all languages: the distinct words, their counts, and the text as
@@ -58,7 +69,7 @@ def _chunk(partition: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Rec
         for lang, words in vocabularies.items():
             ids = np.concatenate(texts[lang])
             counts = np.bincount(ids[ids > 0], minlength=len(words) + 1)[1:]
-            columns = [[(partition << 32) + made], [lang], [[w.decode() for w in words]], [counts.tolist()], [(ids - 1).astype(np.int32).tobytes()]]
+            columns = [[(partition << 32) + made], [lang], [[w.decode() for w in words]], [counts.tolist()], [packed(ids - 1)]]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, CHUNK_TYPES)], ["chunk", "lang", "words", "counts", "ids"])
             made += 1
         vocabularies.clear()
@@ -101,7 +112,6 @@ def chunked(docs: DataFrame) -> DataFrame:
 def count_pairs(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(a, b, n): how often each pair of neighbouring numbers occurs in ``ids``;
     pairs with a negative number don't count."""
-    ids = ids.astype(np.int64)
     both = (ids[:-1] >= 0) & (ids[1:] >= 0)
     a, b = ids[:-1][both], ids[1:][both]
     if not len(a):
@@ -131,9 +141,9 @@ def count_pairs(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for chunk, lang, ids in zip(*(batch.column(c).to_pylist() for c in ("chunk", "lang", "ids"))):
-            a, b, n = count_pairs(np.frombuffer(ids, np.int32))
-            same = [pa.repeat(pa.scalar(chunk, pa.int64()), len(a)), pa.repeat(pa.scalar(lang, pa.string()), len(a))]
+        for chunk, lang, ids in zip(*(batch.column(c) for c in ("chunk", "lang", "ids"))):
+            a, b, n = count_pairs(unpacked(ids.as_py()))
+            same = [pa.repeat(chunk, len(a)), pa.repeat(lang, len(a))]
             yield pa.RecordBatch.from_arrays([*same, *(pa.array(c, pa.int64()) for c in (a, b, n))], ["chunk", "lang", "a", "b", "n"])
 
 
@@ -143,7 +153,7 @@ def _renumber(chunks: pa.Table, known: pa.Table) -> pa.Table:
     words: these have a b of -1."""
     if not chunks.num_rows or not known.num_rows:
         return chunks.slice(0, 0)
-    ids = np.frombuffer(chunks.column("ids")[0].as_py(), np.int32).astype(np.int64)
+    ids = unpacked(chunks.column("ids")[0].as_py())
     a, b, number = (known.column(c).to_numpy() for c in ("a", "b", "id"))
     if b[0] < 0:
         lookup = np.full(max(int(ids.max()), int(a.max())) + 2, -1, np.int64)
@@ -157,7 +167,7 @@ def _renumber(chunks: pa.Table, known: pa.Table) -> pa.Table:
         keys, number = keys[order], number[order]
         at = np.minimum(np.searchsorted(keys, pairs), len(keys) - 1)
         ids = np.where(keys[at] == pairs, number[at], -1)
-    return chunks.set_column(2, "ids", pa.array([ids.astype(np.int32).tobytes()], pa.binary()))
+    return chunks.set_column(2, "ids", pa.array([packed(ids)], pa.binary()))
 
 
 def renumbered(chunks: DataFrame, known: DataFrame) -> DataFrame:

@@ -65,8 +65,8 @@ def test_long_texts_are_read_in_parts(monkeypatch):
 
 def test_dense_and_sparse_tiles_count_alike():
     draw = np.random.default_rng(2)
-    ids = np.concatenate([draw.integers(-1, 40, 60_000), draw.integers(-1, 5000, 20_000), [-1, 7]]).astype(np.int32)
+    ids = np.concatenate([draw.integers(-1, 40, 60_000), draw.integers(-1, 5000, 20_000), [-1, 7]])
     want = collections.Counter((a, b) for a, b in zip(ids[:-1].tolist(), ids[1:].tolist()) if a >= 0 and b >= 0)
     a, b, n = collocations.count_pairs(ids)
     assert dict(zip(zip(a.tolist(), b.tolist()), n.tolist())) == want and len(a) == len(want)
-    assert [len(c) for c in collocations.count_pairs(np.array([-1, 3], np.int32))] == [0, 0, 0]
+    assert [len(c) for c in collocations.count_pairs(np.array([-1, 3]))] == [0, 0, 0]
