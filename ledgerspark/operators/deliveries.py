@@ -40,8 +40,9 @@ def decode_pages(reports: DataFrame, max_bytes: int = MAX_BODY_BYTES) -> DataFra
     for an accepted page, else the first failed check in the order
     http_status, too_large, invalid_utf8, invalid_json, empty_report,
     header_mismatch. The size cap counts bytes and a body of exactly
-    ``max_bytes`` passes. The body is decoded and parsed once per page."""
-    fits = F.octet_length("body") <= F.lit(max_bytes)
+    ``max_bytes`` passes. The body is decoded and parsed once per page. Where
+    ``reports`` has the body's ``length``, a body over the cap may be null."""
+    fits = (F.col("length") if "length" in reports.columns else F.octet_length("body")) <= F.lit(max_bytes)
     text = F.when(fits, F.try_validate_utf8(F.col("body").cast("string")))
     step = with_computed(reports, _fits=fits, _text=text).drop("body")
     step = parse_whole_json(step, "_text", "doc").withColumn("_text_ok", F.col("_text").isNotNull()).drop("_text")

@@ -69,6 +69,12 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/ledgerspark/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def create_schema(spark: SparkSession, name: str) -> None:
+    """Create the catalog schema ``name`` in the shared folder, unless it exists."""
+    if not spark.catalog.databaseExists(name):
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION '{checkpoint_root(spark)}/{name}'")
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created earlier in the same run (for
     example a staging folder under :func:`work_dir`). Never call it on a

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ledgerspark.session import create_schema
+
 MONEY = T.DecimalType(18, 2)
 
 PURCHASES = T.StructType([
@@ -114,6 +116,20 @@ def spread(df: DataFrame) -> DataFrame:
     return df if partitions * 2 >= slots else df.repartition(slots)
 
 
+def save_order_tables(spark: SparkSession, root: str, schema: str, buckets: int) -> None:
+    """Store ``purchases`` and ``order_details`` of ``root`` as tables of the catalog
+    schema ``schema``, dealt into ``buckets`` by customer. Order jobs that read them
+    there group by customer without a shuffle. Choose about as many buckets as a
+    shuffle of the larger table would have partitions."""
+    create_schema(spark, schema)
+    for name in ("purchases", "order_details"):
+        rows = read_table(spark, root, name).repartition(buckets, "customer_id")
+        rows.write.mode("overwrite").bucketBy(buckets, "customer_id").saveAsTable(f"{schema}.{name}")
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one raw table from ``root`` with its declared schema."""
+    """Read one raw table with its declared schema. ``root`` is a folder of Parquet
+    tables, or a schema of the catalog."""
+    if "/" not in root and spark.catalog.databaseExists(root):
+        return spark.table(f"{root}.{name}").select(*[f.name for f in SCHEMAS[name].fields])
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
