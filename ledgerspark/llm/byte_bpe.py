@@ -243,7 +243,8 @@ def with_decoded(rows: DataFrame, vocabulary, ids: str = "token_ids", into: str
 def with_round_trip(docs: DataFrame, vocabulary, text: str = "text", cached_words: int = CACHED_WORDS) -> DataFrame:
     """``docs`` with ``token_ids`` and ``decoded`` as the two functions above
     give them, made in one pass. ``cached_words`` bounds the memory of a task,
-    about 500 bytes a word; fewer words cost time, never results."""
+    about 500 bytes a word; fewer words cost time, never results. Columns of ``docs``
+    that have these names are replaced."""
 
     @F.pandas_udf("token_ids binary, decoded binary")
     def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -253,7 +254,7 @@ def with_round_trip(docs: DataFrame, vocabulary, text: str = "text", cached_word
             yield pd.DataFrame({"token_ids": packed, "decoded": decoder.decode(packed)})
 
     # A generator keeps the optimizer from running the function once per field.
-    return docs.select("*", F.inline(F.array(both(F.coalesce(F.col(text), F.lit(""))))))
+    return docs.drop("token_ids", "decoded").select("*", F.inline(F.array(both(F.coalesce(F.col(text), F.lit(""))))))
 
 
 def document_token_ids(spark: SparkSession, root: str, vocabulary_path: str | None = None) -> DataFrame:

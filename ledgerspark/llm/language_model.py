@@ -271,10 +271,14 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``base_score`` is that of single smoothed word frequencies. Both give a
     word that training lacks the same probability, so their difference is what
     context adds. Null and empty texts consist of their end only. Ids may be
-    null or repeat; each row is scored by itself.
+    null or repeat; each row is scored by itself. A model trained on no text gives
+    every token a probability of 1, so both scores are 0.
     """
     if not model.tokens:
-        raise ValueError("the language model was trained on no text")
+        words = F.array_remove(F.split(F.coalesce(F.col("text").cast("string"), F.lit("")), "[ \\t-\\r]+"), "")
+        tokens = (F.size(words) + 1).cast("long").alias("n_tokens")
+        zero = F.lit(0.0)
+        return docs.select(F.col("doc_id").cast("long"), tokens, F.lit(0).cast("long").alias("n_known"), zero.alias("base_score"), zero.alias("score"))
     unknown = 0.5 / model.total
     shipped = {
         "classes": model.classes,

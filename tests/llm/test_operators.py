@@ -223,3 +223,18 @@ def test_quality_is_learned_from_labels(spark, sf001):
     assert sum(r.predicted == r.quality for r in found) >= 0.9 * len(found)
     model = quality.train(docs(spark, ODD), spark.createDataFrame([(1, 1), (None, 0)], "doc_id long, quality int"), [])
     assert all(0 <= r.quality_score <= 1 for r in quality.with_quality(docs(spark, ODD), model, []).collect())
+
+
+def test_a_model_without_training_text_scores_every_document(spark, tmp_path):
+    rows = docs(spark, [(1, "a b"), (2, None)])
+    for given, want in ((rows, {(1, 3, 0, 0.0, 0.0), (2, 1, 0, 0.0, 0.0)}), (rows.limit(0), set())):
+        model = language_model.train(rows.limit(0))
+        assert {tuple(r) for r in language_model.score_texts(given, model).collect()} == want
+    rows.limit(0).write.parquet(f"{tmp_path}/documents.parquet")
+    assert language_model.document_log_probabilities(spark, str(tmp_path)).count() == 0
+
+
+def test_round_trip_replaces_columns_of_the_same_name(spark):
+    vocabulary = byte_bpe.load_vocabulary(spark, f"{TOKENIZERS}/byte_bpe_multi_50k.tiktoken")
+    given = docs(spark, [(1, "a b")]).withColumns({"decoded": F.lit(3), "token_ids": F.lit("x")})
+    assert byte_bpe.with_round_trip(given, vocabulary).first().decoded == b"a b"
