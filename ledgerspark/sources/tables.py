@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from ledgerspark.session import create_schema
+from ledgerspark.session import create_schema, work_dir
 
 MONEY = T.DecimalType(18, 2)
 
@@ -124,7 +124,8 @@ def save_order_tables(spark: SparkSession, root: str, schema: str, buckets: int)
     create_schema(spark, schema)
     for name in ("purchases", "order_details"):
         rows = read_table(spark, root, name).repartition(buckets, "customer_id")
-        rows.write.mode("overwrite").bucketBy(buckets, "customer_id").saveAsTable(f"{schema}.{name}")
+        path = f"{work_dir(spark, name)}/rows"
+        rows.write.mode("overwrite").option("path", path).bucketBy(buckets, "customer_id").saveAsTable(f"{schema}.{name}")
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
