@@ -1,18 +1,18 @@
 """Log-probabilities of whole texts under a log-bilinear language model.
 
-Tokens are words (A-Z in lower case) and one end per text. The probability of
-a word is that of its class after the two classes before it, times the word's
-share of its class. Classes are the most frequent word endings, which tell
-languages and grammatical forms apart. So the network's output is small enough
-to be normalised exactly, while the vocabulary may be as large as the corpus.
-
-The log-bilinear network predicts a vector from the vectors of the two
-classes before, and scores each class by its product with that vector. It is
-trained in numpy by noise-contrastive estimation: told to tell the classes that
-follow a context in the corpus from classes drawn by frequency alone. The
-training data are the counts of class triples over all training texts, so every
-text counts, and the expected loss is followed instead of drawn samples. Batched
-matrix products then give normalised log-probabilities for all contexts.
+Tokens are words (A-Z in lower case) and one end per text. Every frequent word
+has vectors of its own; rarer words share those of their last letters. A word
+as context, one or two places before, predicts a vector, and the product with
+the vector of each possible next word says how much likelier than usual it is.
+The two places are mixed with fixed weights, so that both can be normalised
+exactly and the probabilities of all words sum to 1. Among rarer words with the
+same last letters, each has its share of their occurrences.
+
+The vectors are trained in numpy by noise-contrastive estimation: told to tell
+the words that follow a context in the corpus from words drawn by frequency
+alone. Every partition of the training texts goes through all its words in
+batches, then Spark averages what the partitions learned, each word's vector
+weighted by how often a partition saw it, and the next round begins from there.
 
 Word counts cover the whole corpus and are never gathered in one place. Words
 with at least one millionth of all tokens, of which there can be no more than a
@@ -35,8 +35,16 @@ from pyspark.sql import functions as F
 from ledgerspark.llm import tables
 from ledgerspark.llm.shingles import MARKS, mixed, words
 
-CLASSES = 48  # 0: end of text, 1: words of rarer endings
 FREQUENT_SHARE = 1_000_000
+# Words with at least this share of all tokens have vectors of their own.
+OWN_SHARE = 20_000
+ENDINGS = 2039  # Vectors for rarer words, dealt by a hash of their last letters.
+RANK = 24
+ROUNDS = 3
+BATCH = 4096
+NOISE = 64
+RATE = 0.15
+LAST_WEIGHT = 0.55
 CACHED_WORDS = 400_000
 PART_BYTES = 12_000_000
 END = b""
@@ -47,25 +55,43 @@ def ending(word: bytes) -> int:
     return 0 if word == END else 1 + int.from_bytes(word.strip(MARKS)[-3:], "big")
 
 
+def find(hashes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Places of ``wanted`` in the sorted ``hashes``, -1 where they are missing."""
+    if not len(hashes):
+        return np.full(len(wanted), -1)
+    at = np.minimum(np.searchsorted(hashes, wanted), len(hashes) - 1)
+    return np.where(hashes[at] == wanted, at, -1)
+
+
 class Words(dict):
-    """Places of the words seen so far; hashes, endings and classes by place."""
+    """Places of the words seen so far; hashes and endings by place.
+
+    ``own`` holds the hashes of the words with vectors of their own, in order."""
 
-    def __init__(self, classes: dict[int, int] | None = None):
-        self.classes = classes or {}
+    def __init__(self, own: np.ndarray | None = None):
+        self.own = np.zeros(0, np.int64) if own is None else own
         self.clear()
 
     def clear(self) -> None:
         super().clear()
-        self.hashes, self.endings, self.kinds = array("q"), array("q"), array("q")
+        self.hashes, self.endings, self.numbers = array("q"), array("q"), np.zeros(0, np.uint16)
 
     def __missing__(self, word: bytes) -> int:
         place = self[word] = len(self)
-        last = ending(word)
         self.hashes.append(xxhash.xxh3_64_intdigest(word) - (1 << 63))
-        self.endings.append(last)
-        self.kinds.append(self.classes.get(last, 1))
+        self.endings.append(ending(word))
         return place
 
+    def units(self) -> np.ndarray:
+        """Number of each word's vectors: 0 for the end of a text, then those of
+        endings, then those of single words."""
+        done = len(self.numbers)
+        if done < len(self):
+            endings, own = np.array(self.endings[done:]), find(self.own, np.array(self.hashes[done:]))
+            new = np.where(own >= 0, 1 + ENDINGS + own, 1 + endings % ENDINGS)
+            self.numbers = np.concatenate([self.numbers, np.where(endings == 0, 0, new).astype(np.uint16)])
+        return self.numbers
+
 
 def places(texts: list[bytes | None], known: Words) -> tuple[np.ndarray, np.ndarray]:
     """(places of all tokens, tokens per text)."""
@@ -74,15 +100,12 @@ def places(texts: list[bytes | None], known: Words) -> tuple[np.ndarray, np.ndar
     return np.fromiter((known[w] for ws in split for w in ws), np.int64, int(sizes.sum())), sizes
 
 
-def contexts(kinds: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Cell of every token in a (before last, last, this) table of classes;
-    before a text stands the end of another."""
-    starts = np.cumsum(sizes) - sizes
-    last = np.concatenate([[0], kinds[:-1]])[: len(kinds)]
-    before = np.concatenate([[0, 0], kinds[:-2]])[: len(kinds)]
-    last[starts] = before[starts] = 0
-    before[starts[sizes > 1] + 1] = 0
-    return (before * CLASSES + last) * CLASSES + kinds
+def contexts(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The units one and two places before each of whole texts in a row; before
+    a text stands the end of another."""
+    last = np.concatenate([units[:0], [0], units[:-1]]).astype(units.dtype)[: len(units)]
+    before = np.concatenate([[0], last[:-1]]).astype(units.dtype)[: len(units)]
+    return last, np.where(last == 0, 0, before).astype(units.dtype)
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,66 +128,112 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield out()
 
 
-def _triples(classes: dict[int, int]):
-    """(cell, n): class triples of a partition with their counts."""
+def _sequences(own: np.ndarray):
+    """The units of all tokens of a partition, two bytes each."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, total = Words(classes), np.zeros(CLASSES**3, np.int64)
+        known = Words(own)
         for texts in tables.text_parts(batches, PART_BYTES):
-            tokens, sizes = places(texts.column("text").to_pylist(), known)
-            total += np.bincount(contexts(np.array(known.kinds)[tokens], sizes), minlength=CLASSES**3)
+            tokens, _ = places(texts.column("text").to_pylist(), known)
+            yield pa.RecordBatch.from_arrays([pa.array([known.units()[tokens].astype("<u2").tobytes()], pa.binary())], names=["units"])
             if len(known) > CACHED_WORDS:
                 known.clear()
-        cells = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], names=["cell", "n"])
 
     return run
 
 
-def fit_classes(counts: np.ndarray, rank: int = 16, steps: int = 400, noise: int = 10, rate: float = 0.03) -> np.ndarray:
-    """log10 P(class | two classes before) for all contexts, from counts of
-    class triples (CLASSES x CLASSES x CLASSES)."""
-    k = counts.shape[0]
-    random = np.random.default_rng(11)
-    data = counts.reshape(k * k, k) / max(1, counts.sum())
-    seen = data.sum(axis=1, keepdims=True)
-    unigram = (counts.sum(axis=(0, 1)) + 0.5) / (counts.sum() + 0.5 * k)
-    # contexts, classes as context, position matrices (last, before last), classes as target, biases
-    weights = {
-        "context": random.normal(0, 0.3, (k, rank)),
-        "last": np.eye(rank) * 0.5,
-        "before": np.eye(rank) * 0.3,
-        "target": random.normal(0, 0.3, (k, rank)),
-        "bias": np.log(unigram),
-    }
-    mean = {name: np.zeros_like(w) for name, w in weights.items()}
-    square = {name: np.zeros_like(w) for name, w in weights.items()}
-
-    def scores() -> tuple[np.ndarray, np.ndarray]:
-        first, second = weights["context"] @ weights["before"], weights["context"] @ weights["last"]
-        predicted = (first[:, None, :] + second[None, :, :]).reshape(k * k, rank)
-        return predicted, predicted @ weights["target"].T + weights["bias"]
-
-    for step in range(1, steps + 1):
-        predicted, score = scores()
-        real = 1 / (1 + np.exp(np.clip(np.log(noise * unigram) - score, -50, 50)))  # P(from the corpus, not noise)
-        error = real * (data + noise * seen * unigram) - data
-        back = (error @ weights["target"]).reshape(k, k, rank)
-        by_first, by_second = back.sum(axis=1), back.sum(axis=0)
-        gradient = {
-            "context": by_first @ weights["before"].T + by_second @ weights["last"].T,
-            "before": weights["context"].T @ by_first,
-            "last": weights["context"].T @ by_second,
-            "target": error.T @ predicted,
-            "bias": error.sum(axis=0),
-        }
-        for name, g in gradient.items():
-            mean[name] = 0.9 * mean[name] + 0.1 * g
-            square[name] = 0.99 * square[name] + 0.01 * g * g
-            weights[name] -= rate * (mean[name] / (1 - 0.9**step)) / (np.sqrt(square[name] / (1 - 0.99**step)) + 1e-9)
-    score = scores()[1]
-    score -= score.max(axis=1, keepdims=True)
-    return ((score - np.log(np.exp(score).sum(axis=1, keepdims=True))) / math.log(10)).reshape(k, k, k)
+@dataclass
+class Vectors:
+    """Vectors of all units in three roles: context one place before, context
+    two places before, and target. ``squares`` are the sums of squared gradients
+    that set each vector's step width."""
+
+    values: np.ndarray  # role, unit, RANK
+    squares: np.ndarray  # role, unit
+
+    @classmethod
+    def start(cls, units: int) -> Vectors:
+        """Targets of zero: at first, context says nothing."""
+        values = np.random.default_rng(11).normal(0, 0.5, (3, units, RANK)).astype(np.float32)
+        values[2] = 0
+        return cls(values, np.full((3, units), 1e-3, np.float32))
+
+    def step(self, role: int, units: np.ndarray, gradient: np.ndarray) -> None:
+        """Move the vectors of ``units``, which may repeat, along their gradients."""
+        order = np.argsort(units, kind="stable")
+        units = units[order]
+        starts = np.flatnonzero(np.concatenate([[True], units[1:] != units[:-1]]))
+        total, units = np.add.reduceat(gradient[order], starts, axis=0), units[starts]
+        self.squares[role, units] += (total * total).mean(axis=1)
+        self.values[role, units] += RATE * total / np.sqrt(self.squares[role, units])[:, None]
+
+    def learn(self, units: np.ndarray, noise: np.ndarray) -> None:
+        """One batch of noise-contrastive estimation: raise the products of each
+        token with its contexts, lower those of the ``noise`` units, which were
+        drawn by frequency. All tokens share the noise."""
+        odds = np.float32(math.log(len(noise)))
+        real, unreal = self.values[2, units], self.values[2, noise]
+        up, down = np.zeros_like(real), np.zeros_like(unreal)
+        for role, context in enumerate(contexts(units)):
+            given = self.values[role, context]
+            missed = 1 / (1 + np.exp(np.einsum("ij,ij->i", given, real) - odds))[:, None]
+            fooled = 1 / (1 + np.exp(odds - given @ unreal.T))
+            up += missed * given
+            down -= fooled.T @ given
+            self.step(role, context, missed * real - fooled @ unreal)
+        self.step(2, np.concatenate([units, noise]), np.concatenate([up, down]))
+
+    def normalisers(self, share: np.ndarray) -> np.ndarray:
+        """Per context role and unit, the log of the sum over all units of their
+        share times e to the product."""
+        found = np.zeros(self.squares[:2].shape)
+        for role in range(2):
+            for start in range(0, found.shape[1], 1024):
+                product = self.values[role, start : start + 1024] @ self.values[2].T
+                found[role, start : start + 1024] = np.log(np.exp(product.astype(np.float64)) @ share)
+        return found
+
+
+def _round(number: int, vectors: Vectors, share: np.ndarray):
+    """What a partition learns from all its tokens, as one row per role and unit
+    that it saw: n, and the vector and squares times n."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        random, edges = np.random.default_rng(number), np.cumsum(share)
+        mine = Vectors(vectors.values.copy(), vectors.squares.copy())
+        seen = np.zeros(len(share), np.int64)
+        for batch in batches:
+            for data in batch.column("units"):
+                units = np.frombuffer(data.as_buffer(), "<u2")
+                seen += np.bincount(units, minlength=len(share))
+                for start in range(0, len(units), BATCH):
+                    noise = np.searchsorted(edges, random.random(NOISE) * edges[-1], "right").astype(np.uint16)
+                    mine.learn(units[start : start + BATCH], noise)
+        rows = np.flatnonzero(seen)
+        n = seen[rows].astype(np.float64)
+        for role in range(3):
+            columns = [np.full(len(rows), role), rows, n, mine.squares[role, rows] * n, *(mine.values[role, rows] * n[:, None]).T]
+            yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in columns], names=["role", "unit", "n", "squares", *VALUES])
+
+    return run
+
+
+VALUES = [f"v{i}" for i in range(RANK)]
+
+
+def fit_vectors(sequences: DataFrame, share: np.ndarray) -> Vectors:
+    """Train on all ``sequences`` (column units). A round ends with a sum in
+    Spark, so the driver gets one row per role and unit, whatever the number of
+    partitions."""
+    vectors = Vectors.start(len(share))
+    schema = "role long, unit long, n double, squares double, " + ", ".join(f"{v} double" for v in VALUES)
+    for number in range(ROUNDS):
+        learned = sequences.mapInArrow(_round(number, vectors, share), schema).groupBy("role", "unit")
+        met = learned.agg(*[F.sum(c).alias(c) for c in ["n", "squares", *VALUES]]).toPandas()
+        role, unit, n = met["role"].to_numpy(), met["unit"].to_numpy(), met["n"].to_numpy()
+        vectors.squares[role, unit] = met["squares"].to_numpy() / n
+        vectors.values[role, unit] = met[VALUES].to_numpy() / n[:, None]
+    return vectors
 
 
 @dataclass
@@ -173,17 +242,20 @@ class LanguageModel:
 
     ``counts`` has a row (word, ending, n) per distinct training token.
     ``frequent`` holds the hashes of frequent words in order, and ``logs`` the
-    log10 of their counts plus one half.
+    log10 of their counts plus one half; ``own`` are the hashes of those with
+    vectors of their own. ``share`` is the frequency of each unit, ``norms`` the
+    normalisers of its vectors.
     """
 
     counts: DataFrame
     tokens: int
     distinct: int
-    classes: dict[int, int]
-    context_logs: np.ndarray
-    class_logs: np.ndarray
     frequent: np.ndarray
     logs: np.ndarray
+    own: np.ndarray
+    share: np.ndarray
+    vectors: np.ndarray
+    norms: np.ndarray
 
     @property
     def total(self) -> float:
@@ -194,59 +266,70 @@ class LanguageModel:
         return self.tokens / FREQUENT_SHARE
 
 
+def gains(vectors: np.ndarray, norms: np.ndarray, units: np.ndarray, last: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """How many times likelier than by frequency alone the ``units`` are after their contexts."""
+    target = vectors[2, units]
+    product = lambda role, context: np.exp(np.einsum("ij,ij->i", vectors[role, context], target) - norms[role, context])
+    return LAST_WEIGHT * product(0, last) + (1 - LAST_WEIGHT) * product(1, before)
+
+
 def train(texts: DataFrame) -> LanguageModel:
     """Learn from all rows of ``texts`` (column text; null is an empty text)."""
     texts = texts.select(F.col("text").cast("string").cast("binary").alias("text"))
     counts = tables.stored(texts.mapInArrow(_counts, "word long, ending long, n long").groupBy("word", "ending").agg(F.sum("n").alias("n")), "word-counts")
-    by_ending = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("words"))
-    whole = by_ending.agg(F.sum("n").alias("n"), F.sum("words").alias("words")).first()
-    tokens, distinct = whole["n"] or 0, whole["words"] or 0
-    top = by_ending.where("ending > 0").orderBy(F.desc("n"), "ending").limit(CLASSES - 2).collect()
-    ends = by_ending.where("ending = 0").collect()
-    classes = {0: 0} | {r["ending"]: i + 2 for i, r in enumerate(top)}
-    sizes = np.zeros(CLASSES)
-    for r in [*top, *ends]:
-        sizes[classes[r["ending"]]] = r["n"] + 0.5 * r["words"]
-    sizes[1] = max(0.5, tokens + 0.5 * distinct - sizes.sum())
-    triples = texts.mapInArrow(_triples(classes), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    table = np.zeros(CLASSES**3)
-    table[triples["cell"].to_numpy(np.int64)] = triples["n"].to_numpy(np.float64)
-    frequent = counts.where(F.col("n") >= tokens / FREQUENT_SHARE).select("word", "n").toPandas().sort_values("word")
+    whole = counts.agg(F.sum("n").alias("n"), F.count("*").alias("words")).first()
+    tokens, distinct = whole["n"] or 0, whole["words"]
+    frequent = counts.where(F.col("n") >= tokens / FREQUENT_SHARE).toPandas().sort_values("word")
+    has_own = (F.col("ending") > 0) & (F.col("n") >= tokens / OWN_SHARE)
+    own = frequent[(frequent["ending"] > 0) & (frequent["n"] >= tokens / OWN_SHARE)]
+    unit = F.when(F.col("ending") == 0, 0).otherwise(1 + F.col("ending") % ENDINGS).alias("unit")
+    rest = counts.where(~has_own).groupBy(unit).agg(F.sum(F.col("n") + 0.5).alias("n")).toPandas()
+    share = np.zeros(1 + ENDINGS + len(own))
+    share[rest["unit"].to_numpy(np.int64)] = rest["n"].to_numpy(np.float64)
+    share[1 + ENDINGS :] = own["n"].to_numpy(np.float64) + 0.5
+    share /= max(1, share.sum())
+    hashes = own["word"].to_numpy(np.int64)
+    vectors = Vectors.start(len(share))
+    if tokens:
+        vectors = fit_vectors(tables.stored(texts.mapInArrow(_sequences(hashes), "units binary"), "word-sequences"), share)
     return LanguageModel(
         counts=counts,
         tokens=tokens,
         distinct=distinct,
-        classes=classes,
-        context_logs=fit_classes(table.reshape(CLASSES, CLASSES, CLASSES)),
-        class_logs=np.log10(np.maximum(sizes, 0.5)),
         frequent=frequent["word"].to_numpy(np.int64),
         logs=np.log10(frequent["n"].to_numpy(np.float64) + 0.5),
+        own=hashes,
+        share=share,
+        vectors=vectors.values,
+        norms=vectors.normalisers(share) if tokens else np.zeros((2, len(share))),
     )
 
 
+def slices(size: int, step: int = 65_536) -> list[tuple[int, int]]:
+    return [(i, min(size, i + step)) for i in range(0, size, step)]
+
+
 def _scores(model: dict):
     """Per text one row with the sums over its frequent words, and one row for
     each other distinct word, with the sum of its context scores."""
     names = ["row", "doc_id", "word", "n", "tokens", "known", "base", "score"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        context_logs = model["context_logs"].reshape(-1)
-        known, logs = Words(model["classes"]), np.zeros(0)
+        known, logs = Words(model["own"]), np.zeros(0)
         for texts in tables.text_parts(batches, PART_BYTES):
             if len(known) > CACHED_WORDS:
                 known.clear()
                 logs = np.zeros(0)
             tokens, sizes = places(texts.column("text").to_pylist(), known)
-            hashes, kinds = np.array(known.hashes), np.array(known.kinds)
-            new = hashes[len(logs) :]
-            if len(model["frequent"]):
-                at = np.minimum(np.searchsorted(model["frequent"], new), len(model["frequent"]) - 1)
-                new_logs = np.where(model["frequent"][at] == new, model["logs"][at], np.nan)
-            else:
-                new_logs = np.full(len(new), np.nan)
-            logs = np.concatenate([logs, new_logs])
-            kind, log = kinds[tokens], logs[tokens]
-            context = context_logs[contexts(kind, sizes)] - model["class_logs"][kind] + model["known_log"]
+            hashes = np.array(known.hashes)
+            at = find(model["frequent"], hashes[len(logs) :])
+            logs = np.concatenate([logs, np.where(at >= 0, np.append(model["logs"], np.nan)[at], np.nan)])
+            units, log = known.units()[tokens], logs[tokens]
+            around = contexts(units)
+            context = np.concatenate(
+                [np.log10(gains(model["vectors"], model["norms"], units[i:j], around[0][i:j], around[1][i:j])) for i, j in slices(len(units))]
+            )
+            context += model["known_log"]
             text = np.repeat(np.arange(len(sizes)), sizes)
             sure = ~np.isnan(log)
             add = lambda values: np.bincount(text[sure], values, len(sizes))
@@ -281,12 +364,13 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return docs.select(F.col("doc_id").cast("long"), tokens, F.lit(0).cast("long").alias("n_known"), zero.alias("base_score"), zero.alias("score"))
     unknown = 0.5 / model.total
     shipped = {
-        "classes": model.classes,
-        "context_logs": model.context_logs,
-        "class_logs": model.class_logs,
         "frequent": model.frequent,
         "logs": model.logs,
-        "known_log": math.log10(1 - unknown),
+        "own": model.own,
+        "vectors": model.vectors,
+        "norms": model.norms,
+        # The counts of all known words, with one half each, sum to this.
+        "known_log": math.log10(1 - unknown) - math.log10(model.tokens + 0.5 * model.distinct),
     }
     texts = docs.select(
         F.monotonically_increasing_id().alias("row"),

@@ -156,13 +156,26 @@ def test_language_model_beats_word_frequencies_on_held_out_texts(spark):
     tongues = [[a + b for a in "bdfgk" for b in ("ing", "the", "ors")], [a + b for a in "lmnpr" for b in ("eux", "ion", "que")]]
     rows = [(i, " ".join(draw.choice(tongues[i % 2]) for _ in range(40))) for i in range(200)]
     model = language_model.train(docs(spark, rows[:150]))
-    assert np.allclose((10**model.context_logs).sum(axis=-1), 1)
+    units = np.arange(len(model.share))
+    for last, before in ((0, 0), (len(units) - 1, 5), (7, len(units) - 2)):
+        context = [np.full(len(units), c) for c in (last, before)]
+        gains = language_model.gains(model.vectors, model.norms, units, *context)
+        assert np.isclose((model.share * gains).sum(), 1)
     held = language_model.score_texts(docs(spark, rows[150:]), model).collect()
     assert sum(r.score > r.base_score for r in held) >= 45
     odd = language_model.score_texts(docs(spark, ODD), model).collect()
     assert sorted(r.n_tokens for r in odd) == sorted(len((t or "").split()) + 1 for _, t in ODD)
 
 
+def test_the_word_before_decides_which_word_is_likely(spark):
+    draw = random.Random(4)
+    pairs = [("red", "apple"), ("old", "maple"), ("big", "purple"), ("wet", "people")]  # one ending for all second words
+    rows = [(i, " ".join(w for _ in range(30) for w in draw.choice(pairs))) for i in range(400)]
+    model = language_model.train(docs(spark, rows))
+    right, wrong = language_model.score_texts(docs(spark, [(1, "red apple old maple"), (2, "red maple old apple")]), model).orderBy("doc_id").collect()
+    assert np.isclose(right.base_score, wrong.base_score) and right.score > wrong.score + 1
+
+
 def test_nearest_neighbours_reach_the_recall_of_brute_force(spark):
     vectors = np.random.default_rng(2).normal(size=(400, 24))
     vectors[300:] = vectors[7]
