@@ -3,8 +3,10 @@
 Words around a mention of licensing terms form a block, whatever lines they are
 wrapped to. A block is compressed once by itself and once with each notice
 template as a Zstandard raw dictionary. Templates that save bytes are then
-compared word by word: a notice may lack no word that carries meaning, such as a
-version number or "NC". Every confirmed notice of a block counts.
+compared word by word, the largest saving first: a notice may neither lack nor add
+a word that carries meaning, such as a version number, "NC" or "Lesser". Every
+confirmed notice of a block counts, unless the text says that the license does not
+apply. Where two licenses open with the same words, what follows decides.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ TRIGGER = (
 BLOCK_WORDS = 80  # blocks overlap by half, which is more than any notice has
 LONGEST_LINE = 20_000
 
-# Usual wordings of license notices, by SPDX identifier.
+# Usual wordings of license notices, by SPDX identifier or by the name of an opening that licenses share.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."),
@@ -43,11 +45,15 @@ TEMPLATES = [
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-2.0", "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License"),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-3.0", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("LGPL-2.1", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License"),
     ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("AGPL-3.0", "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("BSD opening", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
-    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("ISC opening", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
@@ -55,10 +61,23 @@ TEMPLATES = [
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
+    ("CC-BY-ND-4.0", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
+    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
+    ("CC-BY-NC-SA-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."),
+    ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
+    ("CC-BY-NC-ND-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License."),
     ("LicenseRef-all-rights-reserved", "All rights reserved."),
 ]
 # Words that may be missing or replaced without changing the license.
 FILLERS = frozenset("a an and any are as by file form is it may of or project released licensed license licence source subject terms the this to under use version v work you".split())
+# Abbreviations that may follow a license's full name.
+ABBREVIATIONS = frozenset("agpl gpl lgpl mpl".split())
+NEGATIONS = frozenset("cannot never no not t".split())  # "isn't" is split into "isn" and "t".
+# A word before the disclaimer, the license that has it there, and the license that lacks it.
+SHARED_OPENINGS = {"BSD opening": ("endorse", "BSD-3-Clause", "BSD-2-Clause"), "ISC opening": ("provided", "ISC", "0BSD")}
+DISCLAIMER = re.compile(r"(?i)\bsoftware\W+is\W+provided\b")
+CONDITION_WORDS = 300  # Twice what stands between opening and disclaimer in either license.
 WORD = re.compile(r"\w+(?:\.\d+)*")
 
 
@@ -115,18 +134,42 @@ def classify(block: str, start: int = 0) -> list[Notice]:
     data, words = block.encode(), tokens(block)
     alone, *sizes = [len(c.compress(data)) for c in compressors()]
     found = []
-    for (name, _), (expected, telling), size in zip(TEMPLATES, wordings(), sizes):
+    ranked = sorted(zip(sizes, TEMPLATES, wordings()), key=lambda of: of[0])
+    for size, (name, _), (expected, telling) in ranked:
         if size >= alone:
-            continue
+            break
         for at in matches(expected, telling, words):
             missing = [w for i, w in enumerate(expected) if i not in at]
             share = len(at) / len(expected)
-            if share >= 0.6 and not set(missing) - FILLERS:
-                core = frozenset(start + place for i, place in at.items() if expected[i] not in FILLERS)
+            telling_places = [place for i, place in at.items() if expected[i] not in FILLERS]
+            given = set(range(min(telling_places), max(telling_places))) - set(at.values())
+            added = {words[place] for place in given} - ABBREVIATIONS
+            if share >= 0.6 and not (added | set(missing)) - FILLERS:
+                core = frozenset(start + place for place in telling_places)
                 found.append(Notice(name, alone - size, share, " ".join(missing), start + min(at.values()), start + max(at.values()), core))
     return found
 
 
+def denied(text: str, spans: list[tuple[int, int]], first: int) -> bool:
+    """Whether a sentence says "not" before the notice whose first telling word has number ``first``."""
+    place = first - 1
+    while place >= 0 and text[slice(*spans[place])].lower() in FILLERS | {"be", "been"}:
+        place -= 1
+    if place < 0 or text[slice(*spans[place])].lower() not in NEGATIONS:
+        return False
+    return not re.search(r"[.;:!?]\s|\n\s*\n", text[spans[place][1] : spans[first][0]])
+
+
+def license_name(name: str, rest: str) -> str:
+    """The license of a notice, given the text after it. An opening without its disclaimer
+    counts as that of the more usual license."""
+    if name not in SHARED_OPENINGS:
+        return name
+    word, having, lacking = SHARED_OPENINGS[name]
+    end = DISCLAIMER.search(rest)
+    return lacking if end and word not in rest[: end.start()].lower() else having
+
+
 def notices(text: str) -> list[tuple[int, str, int, float, str, str]]:
     """(line, license, bytes saved, share of the wording found, missing words,
     notice) for every notice of a text."""
@@ -149,13 +192,14 @@ def notices(text: str) -> list[tuple[int, str, int, float, str, str]]:
             holders[place].append(core)
     rows, line, counted = [], 0, 0
     for n in sorted(best.values(), key=lambda n: (n.first, n.last, n.license)):
-        if any(n.core < other for other in holders[min(n.core)]):
+        if any(n.core < other for other in holders[min(n.core)]) or denied(text, spans, min(n.core)):
             continue
         first, last = spans[n.first][0], spans[n.last][1]
         line, counted = line + text.count("\n", counted, first), first
         low, high = max(0, first - LONGEST_LINE // 2), min(len(text), last + LONGEST_LINE // 2)
         left, right = text.rfind("\n", low, first), text.find("\n", last, high)
-        rows.append((line, n.license, n.saved, n.share, n.missing, text[low if left < 0 else left + 1 : high if right < 0 else right]))
+        rest = text[last : spans[min(n.last + CONDITION_WORDS, len(spans) - 1)][1]]
+        rows.append((line, license_name(n.license, rest), n.saved, n.share, n.missing, text[low if left < 0 else left + 1 : high if right < 0 else right]))
     return rows
 
 

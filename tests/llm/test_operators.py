@@ -231,6 +231,33 @@ def test_wrapped_and_neighbouring_license_notices_are_all_found(spark):
     assert {r.notice for r in found if r.doc_id in (10, 11)} == {mit, bsd}
 
 
+def test_added_and_following_words_decide_which_license_a_notice_names():
+    gnu = "it under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+    bsd = (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:\n"
+        "1. Redistributions of source code must retain the above copyright notice.\n2. Redistributions in binary form must reproduce the above copyright notice.\n"
+        "{}THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AS IS"
+    )
+    isc = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted{}.\n\nTHE SOFTWARE IS PROVIDED AS IS"
+    cases = {
+        gnu.format(""): ["GPL-3.0"],
+        gnu.format("Lesser "): ["LGPL-3.0"],
+        gnu.format("Affero "): ["AGPL-3.0"],
+        "Licensed under the GNU General Public License (GPL), version 3.": ["GPL-3.0"],
+        bsd.format(""): ["BSD-2-Clause"],
+        bsd.format("3. Neither the name of the holder may be used to endorse products.\n"): ["BSD-3-Clause"],
+        "Licensed under the BSD 3-Clause License. This software is provided as is.": ["BSD-3-Clause"],
+        isc.format(""): ["0BSD"],
+        isc.format(", provided that the above copyright notice appears in all copies"): ["ISC"],
+        "Licensed under CC BY-ND 4.0.": ["CC-BY-ND-4.0"],
+        "Licensed under CC BY-NC-SA 4.0.": ["CC-BY-NC-SA-4.0"],
+        "This is not licensed under the MIT License.": [],
+        "It isn't released under the terms of the MIT License.": [],
+        "We do not. Licensed under the MIT License.": ["MIT"],
+    }
+    assert {text: [row[1] for row in licenses.notices(text)] for text in cases} == cases
+
+
 def test_quality_is_learned_from_labels(spark, sf001):
     found = quality.document_quality(spark, sf001).join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id").where("held_out").collect()
     assert sum(r.predicted == r.quality for r in found) >= 0.9 * len(found)
