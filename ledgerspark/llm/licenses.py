@@ -141,10 +141,12 @@ def classify(block: str, start: int = 0) -> list[Notice]:
         for at in matches(expected, telling, words):
             missing = [w for i, w in enumerate(expected) if i not in at]
             share = len(at) / len(expected)
+            if share < 0.6 or set(missing) - FILLERS:
+                continue
             telling_places = [place for i, place in at.items() if expected[i] not in FILLERS]
             given = set(range(min(telling_places), max(telling_places))) - set(at.values())
             added = {words[place] for place in given} - ABBREVIATIONS
-            if share >= 0.6 and not (added | set(missing)) - FILLERS:
+            if not added - FILLERS:
                 core = frozenset(start + place for place in telling_places)
                 found.append(Notice(name, alone - size, share, " ".join(missing), start + min(at.values()), start + max(at.values()), core))
     return found

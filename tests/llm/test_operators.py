@@ -253,6 +253,7 @@ def test_added_and_following_words_decide_which_license_a_notice_names():
         "Licensed under CC BY-NC-SA 4.0.": ["CC-BY-NC-SA-4.0"],
         "This is not licensed under the MIT License.": [],
         "It isn't released under the terms of the MIT License.": [],
+        "MIT: released under the license.": [],
         "We do not. Licensed under the MIT License.": ["MIT"],
     }
     assert {text: [row[1] for row in licenses.notices(text)] for text in cases} == cases
