@@ -41,7 +41,7 @@ OWN_SHARE = 20_000
 ENDINGS = 2039  # Vectors for rarer words, dealt by a hash of their last letters.
 RANK = 24
 ROUNDS = 3
-BATCH = 4096
+BATCH = 1024
 NOISE = 64
 RATE = 0.15
 LAST_WEIGHT = 0.55
@@ -167,14 +167,14 @@ class Vectors:
         self.squares[role, units] += (total * total).mean(axis=1)
         self.values[role, units] += RATE * total / np.sqrt(self.squares[role, units])[:, None]
 
-    def learn(self, units: np.ndarray, noise: np.ndarray) -> None:
+    def learn(self, units: np.ndarray, around: list[np.ndarray], noise: np.ndarray) -> None:
         """One batch of noise-contrastive estimation: raise the products of each
-        token with its contexts, lower those of the ``noise`` units, which were
+        token with its contexts ``around``, lower those of the ``noise`` units, which were
         drawn by frequency. All tokens share the noise."""
         odds = np.float32(math.log(len(noise)))
         real, unreal = self.values[2, units], self.values[2, noise]
         up, down = np.zeros_like(real), np.zeros_like(unreal)
-        for role, context in enumerate(contexts(units)):
+        for role, context in enumerate(around):
             given = self.values[role, context]
             missed = 1 / (1 + np.exp(np.einsum("ij,ij->i", given, real) - odds))[:, None]
             fooled = 1 / (1 + np.exp(odds - given @ unreal.T))
@@ -205,10 +205,11 @@ def _round(number: int, vectors: Vectors, share: np.ndarray):
         for batch in batches:
             for data in batch.column("units"):
                 units = np.frombuffer(data.as_buffer(), "<u2")
+                around = contexts(units)
                 seen += np.bincount(units, minlength=len(share))
                 for start in range(0, len(units), BATCH):
                     noise = np.searchsorted(edges, random.random(NOISE) * edges[-1], "right").astype(np.uint16)
-                    mine.learn(units[start : start + BATCH], noise)
+                    mine.learn(units[start : start + BATCH], [a[start : start + BATCH] for a in around], noise)
         rows = np.flatnonzero(seen)
         n = seen[rows].astype(np.float64)
         for role in range(3):
