@@ -10,9 +10,10 @@ same last letters, each has its share of their occurrences.
 
 The vectors are trained in numpy by noise-contrastive estimation: told to tell
 the words that follow a context in the corpus from words drawn by frequency
-alone. Every partition of the training texts goes through all its words in
-batches, then Spark averages what the partitions learned, each word's vector
-weighted by how often a partition saw it, and the next round begins from there.
+alone. Every partition of the training texts goes through a third of its words
+in batches, then Spark averages what the partitions learned, each word's vector
+weighted by how often a partition saw it, and the next third begins from there.
+So every word of the training texts is learned from once.
 
 Word counts cover the whole corpus and are never gathered in one place. Words
 with at least one millionth of all tokens, of which there can be no more than a
@@ -25,6 +26,7 @@ import math
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +45,8 @@ RANK = 24
 ROUNDS = 3
 BATCH = 1024
 NOISE = 64
+TASK_TOKENS = 500_000  # A task learns from at least so many words, so that averages are of vectors that have moved.
+UNIT_BLOCK = 1024  # Units whose vectors travel together.
 RATE = 0.15
 LAST_WEIGHT = 0.55
 CACHED_WORDS = 400_000
@@ -97,7 +101,7 @@ def places(texts: list[bytes | None], known: Words) -> tuple[np.ndarray, np.ndar
     """(places of all tokens, tokens per text)."""
     split = [[*words(t), END] for t in texts]
     sizes = np.fromiter(map(len, split), np.int64, len(split))
-    return np.fromiter((known[w] for ws in split for w in ws), np.int64, int(sizes.sum())), sizes
+    return np.fromiter(map(known.__getitem__, chain.from_iterable(split)), np.int64, int(sizes.sum())), sizes
 
 
 def contexts(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -142,6 +146,14 @@ def _sequences(own: np.ndarray):
     return run
 
 
+def grouped(units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(order that puts equal units together, where each group starts, the distinct units)."""
+    order = np.argsort(units, kind="stable")
+    ordered = units[order]
+    starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+    return order, starts, ordered[starts]
+
+
 @dataclass
 class Vectors:
     """Vectors of all units in three roles: context one place before, context
@@ -154,49 +166,49 @@ class Vectors:
     @classmethod
     def start(cls, units: int) -> Vectors:
         """Targets of zero: at first, context says nothing."""
-        values = np.random.default_rng(11).normal(0, 0.5, (3, units, RANK)).astype(np.float32)
+        values = np.random.default_rng(11).normal(0, 0.25, (3, units, RANK)).astype(np.float32)
         values[2] = 0
         return cls(values, np.full((3, units), 1e-3, np.float32))
 
     def step(self, role: int, units: np.ndarray, gradient: np.ndarray) -> None:
-        """Move the vectors of ``units``, which may repeat, along their gradients."""
-        order = np.argsort(units, kind="stable")
-        units = units[order]
-        starts = np.flatnonzero(np.concatenate([[True], units[1:] != units[:-1]]))
-        total, units = np.add.reduceat(gradient[order], starts, axis=0), units[starts]
-        self.squares[role, units] += (total * total).mean(axis=1)
-        self.values[role, units] += RATE * total / np.sqrt(self.squares[role, units])[:, None]
+        """Move the vectors of the distinct ``units`` along their gradients."""
+        self.squares[role, units] += np.einsum("ij,ij->i", gradient, gradient) / RANK
+        self.values[role, units] += RATE * gradient / np.sqrt(self.squares[role, units])[:, None]
 
     def learn(self, units: np.ndarray, around: list[np.ndarray], noise: np.ndarray) -> None:
         """One batch of noise-contrastive estimation: raise the products of each
         token with its contexts ``around``, lower those of the ``noise`` units, which were
-        drawn by frequency. All tokens share the noise."""
+        drawn by frequency. All tokens share the noise, so equal contexts meet it once,
+        with the weight of their number."""
         odds = np.float32(math.log(len(noise)))
         real, unreal = self.values[2, units], self.values[2, noise]
         up, down = np.zeros_like(real), np.zeros_like(unreal)
         for role, context in enumerate(around):
-            given = self.values[role, context]
-            missed = 1 / (1 + np.exp(np.einsum("ij,ij->i", given, real) - odds))[:, None]
-            fooled = 1 / (1 + np.exp(odds - given @ unreal.T))
-            up += missed * given
+            order, starts, distinct = grouped(context)
+            n = np.diff(starts, append=len(order))
+            given = self.values[role, distinct]
+            fooled = n[:, None].astype(np.float32) / (1 + np.exp(odds - given @ unreal.T))
+            each, after = np.repeat(given, n, axis=0), real[order]
+            missed = 1 / (1 + np.exp(np.einsum("ij,ij->i", each, after) - odds))[:, None]
+            up[order] += missed * each
             down -= fooled.T @ given
-            self.step(role, context, missed * real - fooled @ unreal)
-        self.step(2, np.concatenate([units, noise]), np.concatenate([up, down]))
+            self.step(role, distinct, np.add.reduceat(missed * after, starts, axis=0) - fooled @ unreal)
+        order, starts, distinct = grouped(np.concatenate([units, noise]))
+        self.step(2, distinct, np.add.reduceat(np.concatenate([up, down])[order], starts, axis=0))
 
     def normalisers(self, share: np.ndarray) -> np.ndarray:
         """Per context role and unit, the log of the sum over all units of their
         share times e to the product."""
-        found = np.zeros(self.squares[:2].shape)
+        found, weights = np.zeros(self.squares[:2].shape), share.astype(np.float32)
         for role in range(2):
             for start in range(0, found.shape[1], 1024):
-                product = self.values[role, start : start + 1024] @ self.values[2].T
-                found[role, start : start + 1024] = np.log(np.exp(product.astype(np.float64)) @ share)
+                found[role, start : start + 1024] = np.log(np.exp(self.values[role, start : start + 1024] @ self.values[2].T) @ weights)
         return found
 
 
 def _round(number: int, vectors: Vectors, share: np.ndarray):
-    """What a partition learns from all its tokens, as one row per role and unit
-    that it saw: n, and the vector and squares times n."""
+    """What a partition learns from one part of its tokens: per block of units, the
+    ``units`` that it saw, how often, and their vectors and squares in all roles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         random, edges = np.random.default_rng(number), np.cumsum(share)
@@ -206,34 +218,58 @@ def _round(number: int, vectors: Vectors, share: np.ndarray):
             for data in batch.column("units"):
                 units = np.frombuffer(data.as_buffer(), "<u2")
                 around = contexts(units)
-                seen += np.bincount(units, minlength=len(share))
-                for start in range(0, len(units), BATCH):
+                first, end = len(units) * number // ROUNDS, len(units) * (number + 1) // ROUNDS
+                seen += np.bincount(units[first:end], minlength=len(share))
+                for start in range(first, end, BATCH):
+                    now = slice(start, min(end, start + BATCH))
                     noise = np.searchsorted(edges, random.random(NOISE) * edges[-1], "right").astype(np.uint16)
-                    mine.learn(units[start : start + BATCH], [a[start : start + BATCH] for a in around], noise)
-        rows = np.flatnonzero(seen)
-        n = seen[rows].astype(np.float64)
-        for role in range(3):
-            columns = [np.full(len(rows), role), rows, n, mine.squares[role, rows] * n, *(mine.values[role, rows] * n[:, None]).T]
-            yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in columns], names=["role", "unit", "n", "squares", *VALUES])
+                    mine.learn(units[now], [a[now] for a in around], noise)
+        for block in range(0, len(share), UNIT_BLOCK):
+            rows = block + np.flatnonzero(seen[block : block + UNIT_BLOCK])
+            learned = np.concatenate([mine.values[:, rows], mine.squares[:, rows, None]], axis=2)
+            yield _packed(block, rows, seen[rows].astype(np.float64), learned)
 
     return run
 
 
-VALUES = [f"v{i}" for i in range(RANK)]
+LEARNED = "block long, units binary, n binary, learned binary"
+
+
+def _packed(block: int, units: np.ndarray, n: np.ndarray, learned: np.ndarray) -> pa.RecordBatch:
+    binary = [pa.array([a.tobytes()], pa.binary()) for a in (units.astype(np.int64), n, learned.astype(np.float32))]
+    return pa.RecordBatch.from_arrays([pa.array([block]), *binary], names=["block", "units", "n", "learned"])
+
+
+def _unpacked(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    units, n = np.frombuffer(row["units"], np.int64), np.frombuffer(row["n"])
+    return units, n, np.frombuffer(row["learned"], np.float32).reshape(3, len(units), RANK + 1)
+
+
+def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per block, of all that partitions learned about its units. Rows are
+    added up as they come, so memory depends on the number of units alone."""
+    sums: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+    for batch in batches:
+        for row in batch.to_pylist():
+            units, n, learned = _unpacked(row)
+            count, total = sums.setdefault(row["block"], (np.zeros(UNIT_BLOCK), np.zeros((3, UNIT_BLOCK, RANK + 1))))
+            count[units - row["block"]] += n
+            total[:, units - row["block"]] += learned * n[:, None]
+    for block, (count, total) in sums.items():
+        rows = np.flatnonzero(count)
+        yield _packed(block, block + rows, count[rows], total[:, rows] / count[rows, None])
 
 
 def fit_vectors(sequences: DataFrame, share: np.ndarray) -> Vectors:
-    """Train on all ``sequences`` (column units). A round ends with a sum in
-    Spark, so the driver gets one row per role and unit, whatever the number of
-    partitions."""
+    """Train on all ``sequences`` (column units), a part of each per round. A round
+    ends with an average made in Spark, so the driver gets one set of vectors,
+    whatever the number of partitions."""
     vectors = Vectors.start(len(share))
-    schema = "role long, unit long, n double, squares double, " + ", ".join(f"{v} double" for v in VALUES)
     for number in range(ROUNDS):
-        learned = sequences.mapInArrow(_round(number, vectors, share), schema).groupBy("role", "unit")
-        met = learned.agg(*[F.sum(c).alias(c) for c in ["n", "squares", *VALUES]]).toPandas()
-        role, unit, n = met["role"].to_numpy(), met["unit"].to_numpy(), met["n"].to_numpy()
-        vectors.squares[role, unit] = met["squares"].to_numpy() / n
-        vectors.values[role, unit] = met[VALUES].to_numpy() / n[:, None]
+        learned = sequences.mapInArrow(_round(number, vectors, share), LEARNED)
+        for row in learned.repartition("block").mapInArrow(_average, LEARNED).collect():
+            units, _, met = _unpacked(row.asDict())
+            vectors.values[:, units], vectors.squares[:, units] = met[:, :, :RANK], met[:, :, RANK]
     return vectors
 
 
@@ -292,7 +328,8 @@ def train(texts: DataFrame) -> LanguageModel:
     hashes = own["word"].to_numpy(np.int64)
     vectors = Vectors.start(len(share))
     if tokens:
-        vectors = fit_vectors(tables.stored(texts.mapInArrow(_sequences(hashes), "units binary"), "word-sequences"), share)
+        sequences = tables.stored(texts.mapInArrow(_sequences(hashes), "units binary"), "word-sequences")
+        vectors = fit_vectors(sequences.coalesce(1 + tokens // TASK_TOKENS), share)
     return LanguageModel(
         counts=counts,
         tokens=tokens,
