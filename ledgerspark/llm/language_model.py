@@ -43,7 +43,7 @@ OWN_SHARE = 20_000
 ENDINGS = 2039  # Vectors for rarer words, dealt by a hash of their last letters.
 RANK = 24
 ROUNDS = 3
-BATCH = 1024
+BATCH = 2048
 NOISE = 64
 TASK_TOKENS = 500_000  # A task learns from at least so many words, so that averages are of vectors that have moved.
 UNIT_BLOCK = 1024  # Units whose vectors travel together.
@@ -181,20 +181,20 @@ class Vectors:
         drawn by frequency. All tokens share the noise, so equal contexts meet it once,
         with the weight of their number."""
         odds = np.float32(math.log(len(noise)))
-        real, unreal = self.values[2, units], self.values[2, noise]
+        real, unreal = self.values[2].take(units, axis=0), self.values[2].take(noise, axis=0)
         up, down = np.zeros_like(real), np.zeros_like(unreal)
         for role, context in enumerate(around):
             order, starts, distinct = grouped(context)
             n = np.diff(starts, append=len(order))
             given = self.values[role, distinct]
             fooled = n[:, None].astype(np.float32) / (1 + np.exp(odds - given @ unreal.T))
-            each, after = np.repeat(given, n, axis=0), real[order]
+            each, after = np.repeat(given, n, axis=0), real.take(order, axis=0)
             missed = 1 / (1 + np.exp(np.einsum("ij,ij->i", each, after) - odds))[:, None]
-            up[order] += missed * each
+            up += (missed * each).take(np.argsort(order), axis=0)
             down -= fooled.T @ given
             self.step(role, distinct, np.add.reduceat(missed * after, starts, axis=0) - fooled @ unreal)
         order, starts, distinct = grouped(np.concatenate([units, noise]))
-        self.step(2, distinct, np.add.reduceat(np.concatenate([up, down])[order], starts, axis=0))
+        self.step(2, distinct, np.add.reduceat(np.concatenate([up, down]).take(order, axis=0), starts, axis=0))
 
     def normalisers(self, share: np.ndarray) -> np.ndarray:
         """Per context role and unit, the log of the sum over all units of their
