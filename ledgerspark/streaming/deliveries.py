@@ -13,6 +13,7 @@ from ledgerspark.operators import deliveries as ops
 from ledgerspark.session import work_dir
 from ledgerspark.sinks.batches import BatchTable
 from ledgerspark.sources.tables import DELIVERY, DELIVERY_COLUMNS
+from ledgerspark.streaming.first_rows import CHANGES, FirstRow
 from ledgerspark.streaming.runner import publish_batch, run_until_drained, stream_table
 
 REJECTS = T.StructType([
@@ -26,47 +27,41 @@ VERSION_KEYS = [
     T.StructField("row_number", T.IntegerType()),
 ]
 VERSIONS = T.StructType(DELIVERY.fields + VERSION_KEYS)
-FIRSTS = T.StructType([
-    T.StructField("delivery_uuid", T.StringType()),
+COUNTS = T.StructType([
     T.StructField("fleet", T.StringType()),
     T.StructField("window_start", T.TimestampType()),
+    T.StructField("deliveries", T.LongType()),
+    T.StructField("micro_batch", T.LongType()),
 ])
 
 
-def _parse_batch(batch: DataFrame, rejects: BatchTable, batch_id: int) -> tuple[DataFrame, DataFrame]:
-    """Decode and type one micro-batch of pages in one pass and publish its
-    rejects. Returns (entries, rows with ``row_reason``); ``entries`` is
-    persisted and the caller unpersists it."""
-    entries = ops.report_entries(ops.decode_pages(batch)).persist()
-    publish_batch(rejects, entries.where(F.col("reason").isNotNull()).select("request_id", "row_number", "reason"), batch_id)
-    return entries, entries.where(F.col("row_number").isNotNull()).withColumnRenamed("reason", "row_reason")
-
-
 def delivery_stream_upsert(
     spark: SparkSession, root: str, state_path: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Stream ``delivery_reports`` and keep one latest version per delivery.
 
-    Each micro-batch publishes the best version per delivery among its own
-    good rows; the current table is the best of all published versions by
-    the same order as the batch merge, so an older version arriving later
-    never replaces a newer one. Returns the current table after the stream
-    is drained."""
+    The stored table has one row per delivery. Each micro-batch merges its good
+    rows into it, by the same order as the batch merge, so an older version
+    arriving later never replaces a newer one, and merging the same rows again
+    changes nothing. Rejects go to a table of their own. Returns the current
+    table after the stream is drained."""
     path = state_path or work_dir(spark, "delivery_stream")
-    versions = BatchTable(spark, f"{path}/versions", VERSIONS)
+    current = BatchTable(spark, f"{path}/current", VERSIONS)
     rejects = BatchTable(spark, f"{path}/rejects", REJECTS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        entries, rows = _parse_batch(batch, rejects, batch_id)
+        entries = ops.report_entries(ops.decode_pages(batch)).persist()
         try:
-            good = rows.where(F.col("row_reason").isNull())
-            keyed = good.select(*DELIVERY_COLUMNS, "fetched_at", F.col("request_id").alias("request_id_v"), "row_number")
-            publish_batch(versions, _pick(keyed), batch_id)
+            publish_batch(rejects, entries.where(F.col("reason").isNotNull()).select("request_id", "row_number", "reason"), batch_id)
+            good = entries.where(F.col("row_number").isNotNull() & F.col("reason").isNull())
+            if not good.isEmpty():
+                keyed = good.select(*DELIVERY_COLUMNS, "fetched_at", F.col("request_id").alias("request_id_v"), "row_number")
+                current.replace(_pick(current.read().unionByName(keyed)))
         finally:
             entries.unpersist()
 
     run_until_drained(stream_table(spark, root, "delivery_reports", max_files_per_trigger), handle, f"{path}/_checkpoint")
-    return current_versions(spark, path)
+    return current.read().select(*DELIVERY_COLUMNS)
 
 
 def _pick(keyed: DataFrame) -> DataFrame:
@@ -83,11 +78,6 @@ def _pick(keyed: DataFrame) -> DataFrame:
     return best.select("pick.v.*", "pick.fetched_at", "pick.request_id_v", "pick.row_number")
 
 
-def current_versions(spark: SparkSession, state_path: str) -> DataFrame:
-    versions = BatchTable(spark, f"{state_path}/versions", VERSIONS)
-    return _pick(versions.read()).select(*DELIVERY_COLUMNS)
-
-
 def delivery_hourly_counts_stream(
     spark: SparkSession, root: str, state_path: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -95,35 +85,46 @@ def delivery_hourly_counts_stream(
     and UTC creation hour of its first good row (by fetched_at, then page,
     then row order).
 
-    Each micro-batch finds the first row of every delivery it carries,
-    drops deliveries already counted by earlier micro-batches (an anti-join
-    against the published first rows), and publishes the new ones. Counts
-    per (fleet, window_start) are aggregated from all first rows, so late
-    rows update earlier hours and none is dropped. Returns the counts after
-    the stream is drained."""
+    The first row of every delivery is keyed state (:class:`FirstRow`), so a
+    micro-batch costs what it brings, however many deliveries came before. What
+    it changes is added to the stored counts, which have one row per (fleet,
+    window_start); late rows update earlier hours and none is dropped. A count
+    keeps the number of the last micro-batch that changed it, so one that is
+    repeated after a failure is not added twice. Returns the counts after the
+    stream is drained."""
     path = state_path or work_dir(spark, "delivery_hourly")
-    firsts = BatchTable(spark, f"{path}/firsts", FIRSTS)
+    counts = BatchTable(spark, f"{path}/counts", COUNTS)
     rejects = BatchTable(spark, f"{path}/rejects", REJECTS)
+    rejected = F.col("reason").isNotNull()
+    entries = ops.report_entries(ops.decode_pages(stream_table(spark, root, "delivery_reports", max_files_per_trigger)))
+    rows = entries.where(rejected | F.col("delivery_uuid").isNotNull()).select(
+        F.when(~rejected, F.col("delivery_uuid")).alias("delivery"),
+        F.when(rejected, F.hash("request_id", "row_number")).alias("reject"),
+        F.unix_micros("fetched_at").alias("fetched"),
+        "page",
+        "row_number",
+        "fleet",
+        F.unix_micros(utc_hour_start("created_at_timestamp")).alias("hour"),
+        "request_id",
+        "reason",
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        entries, rows = _parse_batch(batch, rejects, batch_id)
+        batch = batch.persist()
         try:
-            good = rows.where(F.col("row_reason").isNull() & F.col("delivery_uuid").isNotNull())
-            order = F.struct("fetched_at", "page", "row_number", "fleet", "created_at_timestamp")
-            first = good.groupBy("delivery_uuid").agg(F.min(order).alias("f")).select(
-                "delivery_uuid",
-                F.col("f.fleet").alias("fleet"),
-                utc_hour_start(F.col("f.created_at_timestamp")).alias("window_start"),
-            )
-            seen = firsts.read().select("delivery_uuid")
-            publish_batch(firsts, first.join(seen, "delivery_uuid", "left_anti"), batch_id)
+            publish_batch(rejects, batch.where(rejected).select("request_id", "row_number", "reason"), batch_id)
+            stored = counts.read()
+            if batch.where(~rejected).isEmpty() or not stored.where(F.col("micro_batch") >= batch_id).isEmpty():
+                return
+            window = F.timestamp_micros("hour").alias("window_start")
+            changes = batch.where(~rejected).groupBy("fleet", window).agg(F.sum("change").alias("deliveries"))
+            changes = changes.where(F.col("deliveries") != 0).withColumn("micro_batch", F.lit(batch_id).cast("long"))
+            merged = stored.unionByName(changes).groupBy("fleet", "window_start")
+            merged = merged.agg(F.sum("deliveries").alias("deliveries"), F.max("micro_batch").alias("micro_batch"))
+            counts.replace(merged.where(F.col("deliveries") > 0))
         finally:
-            entries.unpersist()
-
-    run_until_drained(stream_table(spark, root, "delivery_reports", max_files_per_trigger), handle, f"{path}/_checkpoint")
-    return hourly_counts(spark, path)
-
+            batch.unpersist()
 
-def hourly_counts(spark: SparkSession, state_path: str) -> DataFrame:
-    firsts = BatchTable(spark, f"{state_path}/firsts", FIRSTS)
-    return firsts.read().groupBy("fleet", "window_start").agg(F.count(F.lit(1)).alias("deliveries"))
+    changes = rows.groupBy("delivery", "reject").transformWithState(FirstRow(), CHANGES, "Update", "None")
+    run_until_drained(changes, handle, f"{path}/_checkpoint", "update")
+    return counts.read().select("fleet", "window_start", "deliveries")

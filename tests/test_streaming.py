@@ -6,14 +6,17 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Row
 
 from ledgerspark.operators import deliveries as dops
 from ledgerspark.operators import orders as oops
 from ledgerspark.operators import rates as rops
+from ledgerspark.sinks.batches import table_name
 from ledgerspark.sources.tables import read_table
 from ledgerspark.streaming import deliveries as sd
 from ledgerspark.streaming import orders as so
 from ledgerspark.streaming import rates as sr
+from ledgerspark.streaming.first_rows import FirstRow
 from support import assert_same_bag
 
 
@@ -113,3 +116,47 @@ def test_replaying_the_same_files_adds_nothing(spark, sf001, landing):
     first = sr.fx_stream_normalize(spark, folder, state_path=state).count()
     again = sr.fx_stream_normalize(spark, folder, state_path=state).count()
     assert first == again
+
+
+def test_an_earlier_row_that_arrives_late_moves_the_count():
+    class Kept:
+        """State of one delivery."""
+
+        value = None
+
+        def exists(self):
+            return self.value is not None
+
+        def get(self):
+            return self.value
+
+        def update(self, value):
+            self.value = value
+
+    counter = FirstRow()
+    counter.first = Kept()
+    row = lambda fetched, fleet, hour: Row(fetched=fetched, page=1, row_number=1, fleet=fleet, hour=hour, request_id="r", reason=None)
+    changes = lambda *rows: [(r.fleet, r.hour, r.change) for r in counter.handleInputRows(("d", None), iter(rows), None)]
+    assert changes(row(5, "b", 50), row(4, "a", None)) == [("a", None, 1)]
+    assert changes(row(6, "c", 60)) == []
+    assert changes(row(3, None, 30)) == [("a", None, -1), (None, 30, 1)]
+    assert changes(row(3, None, 30)) == []
+
+
+def test_stored_deliveries_have_one_row_each_and_replays_change_nothing(spark, sf0001, landing):
+    folder, state = landing
+    land(f"{sf0001}/delivery_reports.parquet", folder, "delivery_reports", 3, 0, 3)
+    latest = rows(sd.delivery_stream_upsert(spark, folder, f"{state}/latest", 1))
+    counts = rows(sd.delivery_hourly_counts_stream(spark, folder, f"{state}/counts", 1))
+    stored = spark.table(table_name(f"{state}/latest/current"))
+    assert stored.count() == stored.select("delivery_uuid").distinct().count() == len(latest)
+    assert len({c[:2] for c in counts}) == len(counts)
+    # The last micro-batch is repeated when its commit is lost.
+    for name in ("latest", "counts"):
+        commits = f"{state}/{name}/_checkpoint/commits"
+        last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+        for f in (f"{last}", f".{last}.crc"):
+            if os.path.exists(f"{commits}/{f}"):
+                os.remove(f"{commits}/{f}")
+    assert_same_bag(rows(sd.delivery_stream_upsert(spark, folder, f"{state}/latest", 1)), latest)
+    assert_same_bag(rows(sd.delivery_hourly_counts_stream(spark, folder, f"{state}/counts", 1)), counts)
