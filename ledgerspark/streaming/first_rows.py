@@ -48,7 +48,7 @@ class FirstRow(StatefulProcessor):
                 yield Row(fleet=None, hour=None, change=0, request_id=r.request_id, row_number=r.row_number, reason=r.reason)
             return
         new = min(((r.fetched, r.page, r.row_number, r.fleet, r.hour) for r in rows), key=place)
-        old = tuple(self.first.get()) if self.first.exists() else None
+        old = self.first.get()
         if old is None or place(new) < place(old):
             self.first.update(new)
             for row, change in ((old, -1), (new, 1)):

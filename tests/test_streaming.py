@@ -124,9 +124,6 @@ def test_an_earlier_row_that_arrives_late_moves_the_count():
 
         value = None
 
-        def exists(self):
-            return self.value is not None
-
         def get(self):
             return self.value
 
