@@ -36,9 +36,14 @@ COUNTS = T.StructType([
 
 
 def delivery_stream_upsert(
-    spark: SparkSession, root: str, state_path: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    root: str,
+    state_path: str | None = None,
+    max_files_per_trigger: int | None = None,
+    reports: DataFrame | None = None,
 ) -> DataFrame:
-    """Stream ``delivery_reports`` and keep one latest version per delivery.
+    """Stream ``delivery_reports``, or the stream ``reports`` of landed files, and
+    keep one latest version per delivery.
 
     The stored table has one row per delivery. Each micro-batch merges its good
     rows into it, by the same order as the batch merge, so an older version
@@ -60,7 +65,8 @@ def delivery_stream_upsert(
         finally:
             entries.unpersist()
 
-    run_until_drained(stream_table(spark, root, "delivery_reports", max_files_per_trigger), handle, f"{path}/_checkpoint")
+    pages = reports if reports is not None else stream_table(spark, root, "delivery_reports", max_files_per_trigger)
+    run_until_drained(pages, handle, f"{path}/_checkpoint")
     return current.read().select(*DELIVERY_COLUMNS)
 
 
@@ -79,11 +85,15 @@ def _pick(keyed: DataFrame) -> DataFrame:
 
 
 def delivery_hourly_counts_stream(
-    spark: SparkSession, root: str, state_path: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    root: str,
+    state_path: str | None = None,
+    max_files_per_trigger: int | None = None,
+    reports: DataFrame | None = None,
 ) -> DataFrame:
-    """Stream ``delivery_reports`` and count each delivery once, in the fleet
-    and UTC creation hour of its first good row (by fetched_at, then page,
-    then row order).
+    """Stream ``delivery_reports``, or the stream ``reports`` of landed files, and
+    count each delivery once, in the fleet and UTC creation hour of its first good
+    row (by fetched_at, then page, then row order).
 
     The first row of every delivery is keyed state (:class:`FirstRow`), so a
     micro-batch costs what it brings, however many deliveries came before. What
@@ -96,7 +106,8 @@ def delivery_hourly_counts_stream(
     counts = BatchTable(spark, f"{path}/counts", COUNTS)
     rejects = BatchTable(spark, f"{path}/rejects", REJECTS)
     rejected = F.col("reason").isNotNull()
-    entries = ops.report_entries(ops.decode_pages(stream_table(spark, root, "delivery_reports", max_files_per_trigger)))
+    pages = reports if reports is not None else stream_table(spark, root, "delivery_reports", max_files_per_trigger)
+    entries = ops.report_entries(ops.decode_pages(pages))
     rows = entries.where(rejected | F.col("delivery_uuid").isNotNull()).select(
         F.when(~rejected, F.col("delivery_uuid")).alias("delivery"),
         F.when(rejected, F.hash("request_id", "row_number")).alias("reject"),

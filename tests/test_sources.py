@@ -3,11 +3,13 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerspark.operators import deliveries, rates
 from ledgerspark.plans import orders
-from ledgerspark.sources.landed import landed_responses
+from ledgerspark.sources.landed import landed_responses, landed_stream
 from ledgerspark.sources.tables import read_table, save_order_tables
+from ledgerspark.streaming.deliveries import delivery_stream_upsert
 from support import assert_same_bag
 from test_plans import plan_of
 
@@ -57,6 +59,25 @@ def test_bodies_over_the_cap_are_rejected_unread(spark, sf0001, tmp_path):
     assert any(r.page_reason == "too_large" for r in found)
 
 
+def test_landed_files_stream_in_the_order_they_came(spark, sf0001, tmp_path):
+    folder, state = f"{tmp_path}/landed", f"{tmp_path}/state"
+    land(spark, sf0001, "delivery_reports", folder)
+    files = sorted(f"{at}/{name}" for at, _, names in os.walk(folder) for name in names)
+    for i, file in enumerate(reversed(files)):
+        os.utime(file, (1_700_000_000 + i, 1_700_000_000 + i))
+    cap = sorted(map(os.path.getsize, files))[-2]
+    step = -(-len(files) // 3)
+    seen = []
+    stream = landed_stream(spark, folder, "delivery_reports", cap, step)
+    look = stream.writeStream.foreachBatch(lambda batch, _: seen.append(rows(batch, "fetched_at", "request_id", F.isnull("body"))))
+    look.option("checkpointLocation", f"{tmp_path}/look").trigger(availableNow=True).start().awaitTermination()
+    assert [len(batch) for batch in seen] == [len(files[i : i + step]) for i in range(0, len(files), step)]
+    assert all(max(a)[0] < min(b)[0] for a, b in zip(seen, seen[1:]))
+    assert sum(unread for batch in seen for *_, unread in batch) == 1
+    found = delivery_stream_upsert(spark, folder, state, reports=landed_stream(spark, folder, "delivery_reports"))
+    assert_same_bag(rows(found, "*"), rows(deliveries.delivery_upsert_latest(landed_responses(spark, folder, "delivery_reports"), None), "*"))
+
+
 def test_tables_bucketed_by_customer_are_not_shuffled(spark, sf0001):
     save_order_tables(spark, sf0001, "shop", 8)
     jobs = {orders.customers_over_threshold: 0, orders.customer_revenue_per_day: 0, orders.returns_impact: 0}
