@@ -12,7 +12,7 @@ from ledgerspark.functions.columns import exact_status, safe_ratio
 from ledgerspark.session import work_dir
 from ledgerspark.sinks.batches import BatchTable
 from ledgerspark.streaming.runner import merge, run_until_drained, stream_table
-from ledgerspark.streaming.running_totals import ThresholdCrossing
+from ledgerspark.streaming.running_totals import ThresholdCrossing, wall_micros
 
 SUM_TYPE = "decimal(38,2)"
 
@@ -43,7 +43,7 @@ def purchase_stream_threshold_alerts(
     alerts = BatchTable(spark, f"{path}/alerts", ALERTS)
     changes = (
         stream_table(spark, root, "purchases", max_files_per_trigger)
-        .select("customer_id", "purchase_date", "purchase_revenue")
+        .select("customer_id", wall_micros(F.col("purchase_date")).alias("time"), (F.col("purchase_revenue") * 100).cast("long").alias("cents"))
         .groupBy("customer_id")
         .transformWithState(ThresholdCrossing(threshold), CHANGES, "Update", "None")
     )

@@ -2,7 +2,9 @@
 land the rest, restart from the same state, and compare the final output
 with the batch job over the whole table."""
 
+import datetime as dt
 import os
+import random
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,6 +18,7 @@ from ledgerspark.sources.tables import read_table
 from ledgerspark.streaming import deliveries as sd
 from ledgerspark.streaming import orders as so
 from ledgerspark.streaming import rates as sr
+from ledgerspark.streaming import running_totals
 from ledgerspark.streaming.first_rows import FirstRow
 from support import assert_same_bag
 
@@ -60,6 +63,55 @@ def test_purchase_alerts_match_batch_after_restart(spark, sf001, landing):
     assert_same_bag(rows(out), rows(expected))
 
 
+@pytest.mark.parametrize("few", [500, 2])
+def test_alerts_follow_purchases_in_any_order(few, monkeypatch):
+    """Made-up purchases, in micro-batches, against the running total of all so far. Each
+    access to state is slow, so a customer with few times has two per micro-batch."""
+    calls = []
+
+    class Value:
+        value = None
+
+        def get(self):
+            calls.append("get")
+            return self.value
+
+        def update(self, value):
+            calls.append("update")
+            self.value = value
+
+    class Days(dict):
+        def containsKey(self, key):
+            calls.append("day")
+            return key in self
+
+        getValue, updateValue = dict.__getitem__, dict.__setitem__
+
+        def iterator(self):
+            return iter(self.items())
+
+    monkeypatch.setattr(running_totals, "FEW", few)
+    draw = random.Random(5)
+    for _ in range(200):
+        crossing = running_totals.ThresholdCrossing(1)
+        crossing.customer, crossing.days, crossing.times = Value(), Days(), Days()
+        held, answer = [], (None, False)
+        for _ in range(4):
+            new = [(draw.choice([None, *range(0, 40)]), draw.choice([None, -90, 30, 60])) for _ in range(draw.randrange(1, 5))]
+            new = [(None if t is None else (t - 20) * running_totals.DAY_MICROS // 4, cents) for t, cents in new]
+            held += new
+            calls.clear()
+            for row in crossing.handleInputRows((7,), iter([Row(time=t, cents=c) for t, c in new]), None):
+                answer = row.date, row.present
+            assert few == 2 or calls == ["get", "update"]
+            times = sorted({t for t, c in held if t is not None})
+            total = lambda last: sum(c or 0 for t, c in held if last is None or t is not None and t <= last)
+            crossed = [t for t in times if total(t) > 100]
+            date = running_totals.EPOCH + dt.timedelta(microseconds=crossed[0]) if crossed else None
+            undated = any(t is None for t, _ in held) and total(None) > 100
+            assert answer == (date, bool(crossed or undated))
+
+
 def test_returns_stream_matches_batch_after_restart(spark, sf001, landing):
     def job(**kw):
         return so.returns_impact_stream(spark, **kw)
