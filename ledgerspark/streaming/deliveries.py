@@ -13,7 +13,7 @@ from ledgerspark.operators import deliveries as ops
 from ledgerspark.session import work_dir
 from ledgerspark.sinks.batches import BatchTable
 from ledgerspark.sources.tables import DELIVERY, DELIVERY_COLUMNS
-from ledgerspark.streaming.first_rows import CHANGES, FirstRow
+from ledgerspark.streaming.first_rows import CHANGES, FirstRows
 from ledgerspark.streaming.runner import publish_batch, run_until_drained, stream_table
 
 REJECTS = T.StructType([
@@ -33,6 +33,7 @@ COUNTS = T.StructType([
     T.StructField("deliveries", T.LongType()),
     T.StructField("micro_batch", T.LongType()),
 ])
+GROUPS = 1 << 12  # deliveries are dealt into so many keys of the stream
 
 
 def delivery_stream_upsert(
@@ -95,7 +96,7 @@ def delivery_hourly_counts_stream(
     count each delivery once, in the fleet and UTC creation hour of its first good
     row (by fetched_at, then page, then row order).
 
-    The first row of every delivery is keyed state (:class:`FirstRow`), so a
+    The first row of every delivery is keyed state (:class:`FirstRows`), so a
     micro-batch costs what it brings, however many deliveries came before. What
     it changes is added to the stored counts, which have one row per (fleet,
     window_start); late rows update earlier hours and none is dropped. A count
@@ -110,7 +111,7 @@ def delivery_hourly_counts_stream(
     entries = ops.report_entries(ops.decode_pages(pages))
     rows = entries.where(rejected | F.col("delivery_uuid").isNotNull()).select(
         F.when(~rejected, F.col("delivery_uuid")).alias("delivery"),
-        F.when(rejected, F.hash("request_id", "row_number")).alias("reject"),
+        F.pmod(F.when(rejected, F.hash("request_id", "row_number")).otherwise(F.hash("delivery_uuid")), F.lit(GROUPS)).alias("group"),
         F.unix_micros("fetched_at").alias("fetched"),
         "page",
         "row_number",
@@ -136,6 +137,6 @@ def delivery_hourly_counts_stream(
         finally:
             batch.unpersist()
 
-    changes = rows.groupBy("delivery", "reject").transformWithState(FirstRow(), CHANGES, "Update", "None")
+    changes = rows.groupBy("group").transformWithState(FirstRows(), CHANGES, "Update", "None")
     run_until_drained(changes, handle, f"{path}/_checkpoint", "update")
     return counts.read().select("fleet", "window_start", "deliveries")

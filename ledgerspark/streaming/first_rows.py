@@ -16,6 +16,7 @@ FIRST = T.StructType([
     T.StructField("fleet", T.StringType()),
     T.StructField("hour", T.LongType()),
 ])
+DELIVERY = T.StructType([T.StructField("delivery", T.StringType())])
 CHANGES = T.StructType([
     T.StructField("fleet", T.StringType()),
     T.StructField("hour", T.LongType()),
@@ -57,3 +58,43 @@ class FirstRow(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+class Entry:
+    """What a map state holds for one delivery, as a state of its own."""
+
+    def __init__(self, states, delivery: str):
+        self.states, self.key = states, (delivery,)
+
+    def get(self) -> tuple | None:
+        return self.states.getValue(self.key) if self.states.containsKey(self.key) else None
+
+    def update(self, value: tuple) -> None:
+        self.states.updateValue(self.key, value)
+
+
+class FirstRows(StatefulProcessor):
+    """:class:`FirstRow` for groups of deliveries.
+
+    What a key of a stream costs by itself is far more than what a delivery needs, so
+    many deliveries share a key. Each still has a state of its own, and only those that
+    the micro-batch brings are read. Input rows have ``delivery``, null for rejects."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.states = handle.getMapState("first", DELIVERY, FIRST)
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        counter, first = FirstRow(), {}
+        for row in rows:
+            if row.delivery is None:
+                yield from counter.handleInputRows((None,), iter([row]), timerValues)
+                continue
+            at = place((row.fetched, row.page, row.row_number, row.fleet, row.hour))
+            if row.delivery not in first or at < first[row.delivery][0]:
+                first[row.delivery] = at, row
+        for delivery, (_, row) in first.items():
+            counter.first = Entry(self.states, delivery)
+            yield from counter.handleInputRows((delivery,), iter([row]), timerValues)
+
+    def close(self) -> None:
+        pass

@@ -19,7 +19,7 @@ from ledgerspark.streaming import deliveries as sd
 from ledgerspark.streaming import orders as so
 from ledgerspark.streaming import rates as sr
 from ledgerspark.streaming import running_totals
-from ledgerspark.streaming.first_rows import FirstRow
+from ledgerspark.streaming.first_rows import FirstRow, FirstRows
 from support import assert_same_bag
 
 
@@ -192,6 +192,22 @@ def test_an_earlier_row_that_arrives_late_moves_the_count():
     assert changes(row(3, None, 30)) == []
 
 
+def test_deliveries_that_share_a_key_are_counted_one_by_one():
+    class States(dict):
+        containsKey, getValue, updateValue = dict.__contains__, dict.__getitem__, dict.__setitem__
+
+    counter = FirstRows()
+    counter.states = States()
+    row = lambda delivery, fetched, fleet, reason=None: Row(
+        delivery=delivery, fetched=fetched, page=1, row_number=1, fleet=fleet, hour=0, request_id="r", reason=reason
+    )
+    changes = lambda *rows: [(r.fleet, r.change, r.reason) for r in counter.handleInputRows((7,), iter(rows), None)]
+    assert changes(row("d", 5, "b"), row("e", 9, "c"), row(None, 1, None, "bad_value"), row("d", 4, "a")) == [
+        (None, 0, "bad_value"), ("a", 1, None), ("c", 1, None)
+    ]
+    assert changes(row("d", 6, "b"), row("e", 8, None)) == [("c", -1, None), (None, 1, None)]
+
+
 def test_stored_deliveries_have_one_row_each_and_replays_change_nothing(spark, sf0001, landing):
     folder, state = landing
     land(f"{sf0001}/delivery_reports.parquet", folder, "delivery_reports", 3, 0, 3)
