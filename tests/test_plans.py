@@ -38,3 +38,14 @@ def test_run_audit_reads_the_report_bodies_once(spark, sf001):
     plan = plan_of(deliveries.delivery_run_audit(spark, sf001))
     scans = [line for line in plan.splitlines() if "ReadSchema" in line]
     assert sum("body:binary" in line for line in scans) == 1
+
+
+def test_sampling_leaves_the_deliveries_of_a_fleet_where_they_are(spark, sf001):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")  # as for tables of unknown size
+    try:
+        plan = plan_of(deliveries.delivery_stratified_sample(spark, sf001))
+    finally:
+        spark.conf.set(name, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
