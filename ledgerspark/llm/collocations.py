@@ -6,23 +6,27 @@ and its last k - 1 words, both frequent phrases themselves. So every round does
 same: count pairs of neighbouring numbers, keep the frequent pairs, number them by
 frequency, and write the chunks again with these numbers.
 
-Numbers are by frequency, so frequent pairs lie close together in the square of all
-pairs. The square is cut into tiles. In a chunk, tiles with many occurrences are
-counted by direct address, with one counter per pair (numpy's bincount); the
-occurrences in sparse tiles are sorted as coordinates and counted in runs. Spark
-adds up the counts of the chunks.
-
-A chunk only ever gets the numbers of its own words and pairs, so no task holds the
-vocabulary, and the tables of frequent phrases are broadcast only while small.
+Numbers are roughly by frequency, so frequent pairs lie close together in the square
+of all pairs. The square is cut into tiles. In a chunk, tiles with many occurrences
+are counted by direct address, with one counter per pair (numpy's bincount); the
+occurrences in sparse tiles are sorted as coordinates and counted in runs.
+
+The words or pairs of a language are dealt by hash into parts of bounded size. A chunk
+sends each part one packed block with its own ones and their counts. The part adds them
+up, numbers the frequent ones and answers every chunk with the numbers it needs, packed
+again. So no task holds the vocabulary or all pairs, a pair reaches its part at most once
+from each chunk, and what travels is a few bytes for each distinct pair of a chunk.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,27 +37,44 @@ LONGEST = 5  # words
 LEAST_COUNT = 100
 CONTAINED = 100  # per cent of a phrase's occurrences that lie in a longer one
 TOP = 2000
-CHUNK_WORDS = 1 << 18
+CHUNK_WORDS = 1 << 20
+PART_WORDS = 1 << 21  # a language has one part for so many words of text
 PART_BYTES = 1 << 20
 TILE = 1 << 9  # numbers on a tile's side
 DENSE = 8  # a tile with one occurrence for so many pairs is counted by direct address
-NUMBERED = 500_000  # so many frequent phrases are broadcast at most
 
 # A-Z to lower case; punctuation and line ends to full stops.
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 NORMAL = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ" + BREAKS, b"abcdefghijklmnopqrstuvwxyz" + b"." * len(BREAKS))
 CHUNKS = "chunk long, lang string, words array<string>, counts array<long>, ids binary"
-PAIRS = "chunk long, lang string, a long, b long, n long"
+NUMBERS = "chunk long, lang string, parts long, ids binary"
+BLOCKS = "lang string, part long, parts long, chunk long, pairs binary, words binary"
+ANSWERS = "lang string, chunk long, pairs binary, often array<struct<phrase: string, a: long, b: long, id: long, n: long>>"
 
 
-def packed(ids: np.ndarray) -> bytes:
-    """The numbers of a chunk for its table. Most are -1 once phrases are long, so a
-    chunk takes little room on the way to a task."""
-    return zstandard.compress(ids.astype(np.int32).tobytes(), 1)
+def packed(*columns: np.ndarray) -> bytes:
+    """Columns of numbers from -1, all of one length, in few bytes: most numbers are
+    small, so the first bytes of all come first, then the second ones and so on."""
+    numbers = (np.stack(columns) + 1).astype("<i4")
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
 
 
-def unpacked(ids: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(ids), np.int32).astype(np.int64)
+def unpacked(data: bytes, columns: int = 1) -> np.ndarray:
+    """The ``columns`` of ``packed``, one in each row."""
+    numbers = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1).T
+    return np.ascontiguousarray(numbers).view("<i4").reshape(columns, -1).astype(np.int64) - 1
+
+
+def packed_pairs(a: np.ndarray, b: np.ndarray, value: np.ndarray) -> bytes:
+    """Pairs in the order of ``a``, each with a value."""
+    return packed(np.diff(a, prepend=0), b, value)
+
+
+def unpacked_pairs(blocks: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(a, b, value, sizes): the pairs of all ``blocks``, and how many each has."""
+    found = [unpacked(block, 3) for block in blocks.to_pylist()]
+    a = np.concatenate([np.cumsum(block[0]) for block in found])
+    return a, *np.concatenate([block[1:] for block in found], axis=1), np.array([block.shape[1] for block in found])
 
 
 def _chunk(partition: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,22 +160,92 @@ def count_pairs(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tuple(np.concatenate(parts) for parts in zip(*found))
 
 
-def _pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _dealt(chunk: dict, part: np.ndarray, a: np.ndarray, b: np.ndarray, n: np.ndarray, words: list[str] | None = None) -> pa.RecordBatch:
+    """The pairs of a chunk with their counts, one block for each part."""
+    order = np.lexsort((b, a, part))
+    a, b, n, part = a[order], b[order], n[order], part[order]
+    starts = np.flatnonzero(np.diff(part, prepend=-1))
+    blocks = list(zip(starts, [*starts[1:], len(a)]))
+    texts = [zstandard.compress(" ".join([words[k] for k in a[i:j]]).encode(), 1) if words else None for i, j in blocks]
+    lang, parts, number = (pa.repeat(pa.scalar(chunk[c], t), len(blocks)) for c, t in (("lang", pa.string()), ("parts", pa.int64()), ("chunk", pa.int64())))
+    pairs = pa.array([packed_pairs(a[i:j], b[i:j], n[i:j]) for i, j in blocks], pa.binary())
+    columns = [lang, pa.array(part[starts], pa.int64()), parts, number, pairs, pa.array(texts, pa.binary())]
+    return pa.RecordBatch.from_arrays(columns, ["lang", "part", "parts", "chunk", "pairs", "words"])
+
+
+def _word_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct words of every chunk. As pairs, they have a b of -1."""
     for batch in batches:
-        for chunk, lang, ids in zip(*(batch.column(c) for c in ("chunk", "lang", "ids"))):
-            a, b, n = count_pairs(unpacked(ids.as_py()))
-            same = [pa.repeat(chunk, len(a)), pa.repeat(lang, len(a))]
-            yield pa.RecordBatch.from_arrays([*same, *(pa.array(c, pa.int64()) for c in (a, b, n))], ["chunk", "lang", "a", "b", "n"])
+        for i in range(batch.num_rows):
+            chunk = batch.slice(i, 1).to_pylist()[0]
+            words = chunk["words"]
+            part = np.fromiter((zlib.crc32(w.encode()) for w in words), np.int64, len(words)) % chunk["parts"]
+            yield _dealt(chunk, part, np.arange(len(words)), np.full(len(words), -1), np.array(chunk["counts"], np.int64), words)
+
+
+def _pair_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs of neighbouring numbers in every chunk."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            chunk = batch.slice(i, 1).to_pylist()[0]
+            a, b, n = count_pairs(unpacked(chunk["ids"])[0])
+            mixed = (a.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + b.astype(np.uint64)) * np.uint64(0xBF58476D1CE4E5B9)
+            yield _dealt(chunk, ((mixed >> np.uint64(33)) % np.uint64(chunk["parts"])).astype(np.int64), a, b, n)
+
+
+def frequent(blocks: DataFrame, count: int, answer: bool = True) -> DataFrame:
+    """What occurs at least ``count`` times in a language, from the ``blocks`` of its chunks.
+
+    A row without ``chunk`` lists frequent words or pairs in ``often``, with their
+    number id and their count n. The others, only there with ``answer``, hold those
+    of a chunk with their numbers."""
+
+    def add_up(blocks: pa.Table) -> pa.Table:
+        lang, part, parts = (blocks.column(c)[0].as_py() for c in ("lang", "part", "parts"))
+        a, b, n, sizes = unpacked_pairs(blocks.column("pairs"))
+        first, words = a, None
+        if not blocks.column("words").null_count:
+            # A word has another place in every chunk.
+            texts = pa.array([zstandard.decompress(w) for w in blocks.column("words").to_pylist()], pa.large_binary())
+            places = pc.split_pattern(texts.cast(pa.large_string()), " ").flatten().dictionary_encode()
+            first, words = places.indices.to_numpy().astype(np.int64), places.dictionary
+        order = np.lexsort((b, first))
+        x, y = first[order], b[order]
+        starts = np.flatnonzero(np.r_[True, (x[1:] != x[:-1]) | (y[1:] != y[:-1])])
+        totals = np.add.reduceat(n[order], starts)
+        often = np.flatnonzero(totals >= count)
+        often = often[np.argsort(-totals[often], kind="stable")]
+        number = np.full(len(starts), -1)
+        number[often] = np.arange(len(often)) * parts + part
+        x, y = x[starts[often]], y[starts[often]]
+        phrases = pa.nulls(len(x), pa.string())
+        if words is not None:
+            phrases, x = words.take(pa.array(x)).cast(pa.string()), y
+        listed = pa.StructArray.from_arrays([phrases, *map(pa.array, (x, y, number[often], totals[often]))], ["phrase", "a", "b", "id", "n"])
+        found = [(None, None)] if len(often) else []
+        if answer and found:
+            ids = np.empty(len(a), np.int64)
+            ids[order] = np.repeat(number, np.diff(np.r_[starts, len(a)]))
+            ends = np.cumsum(sizes)
+            for chunk, i, j in zip(blocks.column("chunk").to_pylist(), ends - sizes, ends):
+                known = i + np.flatnonzero(ids[i:j] >= 0)
+                if len(known):
+                    found.append((chunk, packed_pairs(a[known], b[known], ids[known])))
+        lists = pa.ListArray.from_arrays(pa.array([0] + [len(often)] * len(found), pa.int32()), listed)
+        columns = [pa.array([lang] * len(found), pa.string()), pa.array([c for c, _ in found], pa.int64()), pa.array([p for _, p in found], pa.binary()), lists]
+        return pa.Table.from_arrays(columns, ["lang", "chunk", "pairs", "often"])
+
+    return tables.stored(blocks.groupBy("lang", "part").applyInArrow(add_up, ANSWERS), "frequent")
 
 
 def _renumber(chunks: pa.Table, known: pa.Table) -> pa.Table:
     """A chunk with each pair of neighbours replaced by its number, -1 if it has
-    none. ``known`` lists the pairs of the chunk that have one, or the single
-    words: these have a b of -1."""
+    none. ``known`` has blocks with the pairs of the chunk that have one, or with the
+    single words: these have a b of -1."""
     if not chunks.num_rows or not known.num_rows:
         return chunks.slice(0, 0)
-    ids = unpacked(chunks.column("ids")[0].as_py())
-    a, b, number = (known.column(c).to_numpy() for c in ("a", "b", "id"))
+    ids = unpacked(chunks.column("ids")[0].as_py())[0]
+    a, b, number, _ = unpacked_pairs(known.column("pairs"))
     if b[0] < 0:
         lookup = np.full(max(int(ids.max()), int(a.max())) + 2, -1, np.int64)
         lookup[a] = number
@@ -167,24 +258,15 @@ def _renumber(chunks: pa.Table, known: pa.Table) -> pa.Table:
         keys, number = keys[order], number[order]
         at = np.minimum(np.searchsorted(keys, pairs), len(keys) - 1)
         ids = np.where(keys[at] == pairs, number[at], -1)
-    return chunks.set_column(2, "ids", pa.array([packed(ids)], pa.binary()))
-
-
-def renumbered(chunks: DataFrame, known: DataFrame) -> DataFrame:
-    """``chunks`` written anew with the numbers in ``known`` (chunk, a, b, id).
-    Chunks in which nothing is numbered go."""
-    known = known.select(F.col("chunk").alias("chunk_known"), "a", "b", "id")
-    rows = chunks.select("chunk", "lang", "ids").groupBy("chunk").cogroup(known.groupBy("chunk_known"))
-    return tables.stored(rows.applyInArrow(_renumber, "chunk long, lang string, ids binary"), "numbered-chunks")
+    return chunks.set_column(3, "ids", pa.array([packed(ids)], pa.binary()))
 
 
-def numbered(phrases: DataFrame) -> DataFrame:
-    """``phrases`` with ``id``: their place by frequency within a language, from 0.
-    Frequencies that differ by less than a sixteenth of a doubling may swap."""
-    most = 16 * 64
-    by_count = (most - F.floor(F.log2("n") * 16)) * 64 + F.pmod(F.xxhash64("phrase"), F.lit(64))
-    placed = phrases.withColumn("_bucket", by_count.cast("long"))
-    return tables.running_total(placed, "lang", "_bucket", ["phrase"], F.lit(1), "id").drop("_bucket")
+def renumbered(chunks: DataFrame, found: DataFrame) -> DataFrame:
+    """``chunks`` written anew with the numbers that ``frequent`` answered. Chunks in
+    which nothing is numbered go."""
+    known = found.where(F.col("chunk").isNotNull()).select(F.col("chunk").alias("chunk_known"), "pairs")
+    rows = chunks.select("chunk", "lang", "parts", "ids").groupBy("chunk").cogroup(known.groupBy("chunk_known"))
+    return tables.stored(rows.applyInArrow(_renumber, NUMBERS), "numbered-chunks")
 
 
 def frequent_phrases(docs: DataFrame, longest: int = LONGEST, count: int = LEAST_COUNT) -> tuple[list[DataFrame], DataFrame]:
@@ -197,29 +279,23 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, count: int = LEAST
     counts all words of each language."""
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     chunks = chunked(texts)
-    words = chunks.select("chunk", "lang", F.posexplode(F.arrays_zip("words", "counts"))).select(
-        "chunk", "lang", F.col("pos").cast("long").alias("a"), F.col("col.words").alias("phrase"), F.col("col.counts").alias("n")
-    )
-    totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
-    often = words.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= count)
-    none = F.lit(-1).cast("long")
-    level = numbered(often).select("lang", "id", "phrase", "n", none.alias("a"), none.alias("b"), F.array("n").alias("firsts"), F.array("n").alias("lasts"))
-    levels = [tables.stored(level, "phrases")]
-    ids = tables.small(levels[0].select("lang", "phrase", "id"), NUMBERED)
-    known = words.select("chunk", "lang", "a", "phrase").join(ids, ["lang", "phrase"]).select("chunk", "a", none.alias("b"), "id")
-    for _ in range(longest - 1):
-        chunks = renumbered(chunks, known)
-        pairs = chunks.mapInArrow(_pairs, PAIRS)
-        often = tables.stored(pairs.groupBy("lang", "a", "b").agg(F.sum("n").alias("n")).where(F.col("n") >= count), "pairs")
+    size = F.aggregate("counts", F.lit(0).cast("long"), lambda total, n: total + n)
+    totals = tables.stored(chunks.groupBy("lang").agg(F.sum(size).alias("total")), "totals")
+    chunks = chunks.join(totals.select("lang", (F.floor(F.col("total") / PART_WORDS) + 1).alias("parts")), "lang")
+    found = frequent(chunks.select("chunk", "lang", "parts", "words", "counts").mapInArrow(_word_blocks, BLOCKS), count)
+    listed = found.where(F.col("chunk").isNull()).select("lang", F.inline("often"))
+    levels = [tables.stored(listed.withColumns({"firsts": F.array("n"), "lasts": F.array("n")}), "phrases")]
+    for words in range(2, longest + 1):
+        chunks = renumbered(chunks, found)
+        found = frequent(chunks.mapInArrow(_pair_blocks, BLOCKS), count, answer=words < longest)
+        often = found.where(F.col("chunk").isNull()).select("lang", F.inline("often")).drop("phrase")
         first = levels[-1].select("lang", F.col("id").alias("a"), F.col("phrase").alias("first"), "firsts")
         last = levels[-1].select("lang", F.col("id").alias("b"), F.col("phrase").alias("last"), "lasts")
         phrase = F.concat_ws(" ", "first", F.substring_index("last", " ", -1))
         named = often.join(first, ["lang", "a"]).join(last, ["lang", "b"]).withColumn("phrase", phrase)
         own = F.array("n")
-        level = numbered(named).select("lang", "id", "phrase", "n", "a", "b", F.concat("firsts", own).alias("firsts"), F.concat("lasts", own).alias("lasts"))
+        level = named.select("lang", "id", "phrase", "n", "a", "b", F.concat("firsts", own).alias("firsts"), F.concat("lasts", own).alias("lasts"))
         levels.append(tables.stored(level, "phrases"))
-        ids = tables.small(levels[-1].select("lang", "a", "b", "id"), NUMBERED)
-        known = pairs.select("chunk", "lang", "a", "b").join(ids, ["lang", "a", "b"]).select("chunk", "a", "b", "id")
     return levels, totals
 
 

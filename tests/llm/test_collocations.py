@@ -70,3 +70,24 @@ def test_dense_and_sparse_tiles_count_alike():
     a, b, n = collocations.count_pairs(ids)
     assert dict(zip(zip(a.tolist(), b.tolist()), n.tolist())) == want and len(a) == len(want)
     assert [len(c) for c in collocations.count_pairs(np.array([-1, 3]))] == [0, 0, 0]
+
+
+def test_parts_of_a_language_add_up(spark, monkeypatch):
+    """Words and pairs keep apart when a language is dealt into many parts."""
+    monkeypatch.setattr(collocations, "PART_WORDS", 150)
+    rows = texts()
+    found = collocations.collocations(spark.createDataFrame(rows, "lang string, text string").repartition(5), count=12).collect()
+    assert sorted(map(tuple, found)) == expected(rows, 5, 12, 100, 2000)
+
+
+def test_pairs_of_a_chunk_travel_in_one_small_block_for_each_part():
+    import pyarrow as pa
+
+    ids = np.minimum(np.random.default_rng(4).zipf(1.3, 200_000), 20_000) - 2
+    batch = pa.RecordBatch.from_pydict({"chunk": [7], "lang": ["en"], "parts": [4], "ids": [collocations.packed(ids)]})
+    blocks = next(collocations._pair_blocks([batch]))
+    assert blocks.column("part").to_pylist() == [0, 1, 2, 3]
+    a, b, n, sizes = collocations.unpacked_pairs(blocks.column("pairs"))
+    want = collections.Counter((a, b) for a, b in zip(ids[:-1].tolist(), ids[1:].tolist()) if a >= 0 and b >= 0)
+    assert dict(zip(zip(a.tolist(), b.tolist()), n.tolist())) == want and sum(sizes) == len(want)
+    assert sum(map(len, blocks.column("pairs").to_pylist())) < 4 * len(want)
